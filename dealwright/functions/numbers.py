@@ -1,5 +1,7 @@
 """Arithmetic shared by features, scores and reports."""
 
+from dealwright.functions.sql import literal
+
 
 def log_scale(value: str) -> str:
     """ln(1 + value), with a negative or null value taken as 0."""
@@ -8,7 +10,7 @@ def log_scale(value: str) -> str:
 
 def clamped(value: str, low: float, high: float) -> str:
     """A non-null `value` held between two bounds."""
-    return f"least(greatest({value}, {low!r}), {high!r})"
+    return f"least(greatest({value}, {literal(low)}), {literal(high)})"
 
 
 def percent(share: str) -> str:

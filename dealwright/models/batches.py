@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dealwright.session import ship_code_with_tasks
+
 # Partial sums are added up in a tree, about this many at a time.
 FAN_IN = 64
 
@@ -44,6 +46,7 @@ def cached_batches(rows: DataFrame) -> Iterator[Batches]:
 
     The cache keeps its lineage, so the share of a lost executor is simply computed again.
     """
+    ship_code_with_tasks()
     packed = rows.mapInArrow(_pack, "payload binary").persist()
     try:
         yield Batches(packed, packed.rdd.getNumPartitions())

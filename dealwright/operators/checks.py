@@ -1,11 +1,11 @@
 """Data checks: those that decide whether a run may go on, and counts of mess that is known and tolerated."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealwright.functions.crm import CLOSED_STAGES, SILENT_DAYS
@@ -42,6 +42,15 @@ LINKS = (
     Link("deals", "owner_rep_id", "sales_reps"),
 )
 
+# Every column that names a rep. Only the deals' owner is part of the gate.
+REP_LINKS = (
+    Link("accounts", "owner_rep_id", "sales_reps"),
+    Link("leads", "owner_rep_id", "sales_reps"),
+    Link("deals", "owner_rep_id", "sales_reps"),
+    Link("deal_stage_history", "owner_rep_id", "sales_reps"),
+    Link("activities", "rep_id", "sales_reps"),
+)
+
 
 class DataChecksFailedError(RuntimeError):
     """At least one data check found bad rows."""
@@ -54,9 +63,9 @@ class Verdict:
     bad_rows: Mapping[str, int]
 
     @classmethod
-    def of(cls, checks: DataFrame) -> "Verdict":
-        """Evaluate all the rows of `gate_checks`."""
-        return cls(dict(sorted(checks.select("check_name", "bad_rows").collect())))
+    def of(cls, checks: Iterable[Row]) -> "Verdict":
+        """The verdict of the collected rows of `gate_checks`."""
+        return cls({check.check_name: check.bad_rows for check in checks})
 
     @property
     def failures(self) -> dict[str, int]:

@@ -20,6 +20,9 @@ from dealwright.operators.joins import lookup
 # A deal is stuck once it has been in its stage for longer than on this share of the days of won deals.
 STUCK_QUANTILE = 0.9
 
+CALIBRATION_EDGES = (0.0, 0.1, 0.2, 0.3, 0.45, 0.7, 0.9, 1.0)
+REP_CALIBRATION_EDGES = (0.0, 0.15, 0.3, 0.5, 0.7, 1.0)
+
 # The rep's own probability is left out on purpose, so that the model can be held against it.
 INPUTS = Inputs(
     categories=("deal_type", "source", "product_tier", "industry", "size_band", "region", "stage"),
@@ -44,9 +47,6 @@ INPUTS = Inputs(
     },
 )
 
-# The rep's own probability as a chance. It is kept off 0 and 1, where one miss would swamp the log loss.
-REP_CHANCE = clamped("probability_pct / 100", 0.01, 0.99)
-
 FACTORS = (
     Factor("stage", ["stage", "stage_order"], phrase("has reached {}", "stage")),
     Factor(
@@ -98,6 +98,9 @@ FACTORS = (
     ),
 )
 
+TOP_REASONS = """transform(
+    reasons, it -> struct(it.factor, it.effect, bround(abs(it.contribution), 2) AS strength, it.detail))"""
+
 RISKS = {
     "overdue": "is_close_date_past",
     "slipping": f"close_date_pushes >= {SLIPPING_PUSHES}",
@@ -119,6 +122,13 @@ def with_probabilities(chances: DataFrame) -> DataFrame:
     )
 
 
+def rep_test_chances(backtest: DataFrame) -> DataFrame:
+    """The 'test' split with the rep's probability as `chance`, kept off 0 and 1, where one miss swamps a log loss."""
+    return backtest.where("split = 'test'").selectExpr(
+        "deal_id", "label", "weight", f"{clamped('probability_pct / 100', 0.01, 0.99)} AS chance"
+    )
+
+
 def stuck_thresholds(training: DataFrame) -> DataFrame:
     """Per stage, the time in it that the won deals among the labelled snapshots rarely exceeded.
 
@@ -155,7 +165,6 @@ def score_table(
     named = explained.join(deals.select("deal_id", "deal_name"), "deal_id", "left")
     named = lookup(named, accounts.select("account_id", "account_name"), "account_id")
     named = lookup(named, reps.selectExpr("rep_id AS owner_rep_id", "name AS owner_name"), "owner_rep_id")
-    reason = "struct(it.factor, it.effect, bround(abs(it.contribution), 2) AS strength, it.detail)"
     return named.selectExpr(
         f"{literal(as_of)} AS as_of_date",
         "deal_id",
@@ -170,6 +179,6 @@ def score_table(
         "rep_probability_pct",
         "win_probability_pct",
         "risk_flags",
-        f"transform(reasons, it -> {reason}) AS top_reasons",
+        f"{TOP_REASONS} AS top_reasons",
         f"{literal(model_kind)} AS model",
     )

@@ -45,15 +45,19 @@ def daily_counts_by_object(facts: DataFrame) -> DataFrame:
     return daily_counts(per_object.where("object_id IS NOT NULL"), "object_type", "object_id")
 
 
+def is_recent(as_of: date) -> str:
+    """Whether an activity lies in the 90 days up to `as_of`, or after it."""
+    return f"activity_date > {days_before(as_of, RECENT_DAYS)}"
+
+
 def totals(facts: DataFrame, key: str, as_of: date) -> DataFrame:
-    """Per key, the counts of all time and of the last 90 days (future ones included) and the latest days."""
-    is_recent = f"activity_date > {days_before(as_of, RECENT_DAYS)}"
+    """Per key, the counts of all and of the recent activities, and the latest days."""
     return facts.groupBy(key).agg(
         *exprs(
             "count(*) AS activity_count",
             "count_if(is_response) AS buyer_responses",
-            f"count_if({is_recent}) AS activities_90d",
-            f"count_if({is_recent} AND is_response) AS buyer_responses_90d",
+            f"count_if({is_recent(as_of)}) AS activities_90d",
+            f"count_if({is_recent(as_of)} AND is_response) AS buyer_responses_90d",
             "max(activity_date) AS last_activity_date",
             "max(activity_date) FILTER (WHERE is_response) AS last_buyer_response_date",
         )

@@ -51,3 +51,9 @@ def _bucket(day: str) -> str:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """Several one-row results with different column names as one row."""
+    stacked = union_all(single_rows)
+    return stacked.selectExpr(*(f"max({column}) AS {column}" for column in stacked.columns))

@@ -15,6 +15,8 @@ from dealwright.operators.ordering import top
 # The lowest score of each grade; anything below is a D.
 GRADES = {"A": 40, "B": 25, "C": 12}
 
+CALIBRATION_EDGES = (0.0, 0.1, 0.2, 0.3, 0.45, 1.0)
+
 TOP_LEADS = 15
 HIGHLIGHTS_PER_SIDE = 6
 

@@ -1,6 +1,6 @@
 """One export and everything that has been derived from it so far."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial, wraps
 from threading import Lock
@@ -23,13 +23,16 @@ class Analysis:
     it. Where its table is among the `stored` ones it does not run at all and the warehouse's copy is read.
     The same plans thus answer a single question straight from the export and make up the steps of the daily
     run, which hand over through written tables.
+
+    Where `export` is a loaded copy, `delivery` is the folder it came from, which may also hold briefings.
     """
 
-    def __init__(self, export: Export, warehouse: Warehouse, stored: Iterable[str] = ()):
+    def __init__(self, export: Export, warehouse: Warehouse, delivery: Export | None = None):
         self.spark = export.spark
         self.export = export
+        self.delivery = delivery or export
         self.warehouse = warehouse
-        self.stored = set(stored)
+        self.stored: set[str] = set()
         self._results: dict[Any, Any] = {}
         self._locks: dict[Any, Lock] = {}
 
@@ -59,6 +62,11 @@ class Analysis:
         self.stored.add(table)
         return self.read(table)
 
+    def publish_all(self, plans: Mapping[str, Plan[DataFrame]]) -> None:
+        """Publish the results of several plans, by table name, side by side."""
+        results = zip(plans, self.together(*plans.values()), strict=True)
+        concurrently(self.spark, [partial(self.publish, table, rows) for table, rows in results])
+
     def together(self, *plans: Plan) -> list:
         """The results of several plans, worked out side by side."""
         return concurrently(self.spark, (partial(plan, self) for plan in plans))

@@ -1,0 +1,2 @@
+-- uses: clean_activities
+SELECT * FROM clean_activities

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwright.sources import files
@@ -41,6 +41,10 @@ class Table:
         """The partitions in which `rows` belong."""
         return [row[0] for row in rows.selectExpr(f"string({self.partition_by})").distinct().collect()]
 
+    def belongs_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of the partitions."""
+        return F.expr(f"string({self.partition_by})").isin(list(partitions))
+
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the content of the table, or of the given partitions, which must hold all of them."""
         earlier_files = {
