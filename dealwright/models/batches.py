@@ -4,12 +4,14 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dealwright.session import ship_code_with_tasks
+from dealwright.sources.scratch import ship_package
 
 # Partial sums are added up in a tree, about this many at a time.
 FAN_IN = 64
@@ -46,8 +48,9 @@ def cached_batches(rows: DataFrame) -> Iterator[Batches]:
 
     The cache keeps its lineage, so the share of a lost executor is simply computed again.
     """
-    ship_code_with_tasks()
-    packed = rows.mapInArrow(_pack, "payload binary").persist()
+    ship_package(rows.sparkSession)
+    # Spark would share one cache between plans that differ only in column names; the token keeps this one apart.
+    packed = rows.mapInArrow(_pack, "payload binary").withColumn("token", F.lit(uuid4().hex)).persist()
     try:
         yield Batches(packed, packed.rdd.getNumPartitions())
     finally:

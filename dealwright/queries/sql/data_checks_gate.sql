@@ -11,23 +11,25 @@ WITH keys(parent, id) AS (
 tables(name) AS (
     VALUES ('sales_reps'), ('accounts'), ('contacts'), ('leads'), ('deals'), ('deal_stage_history'), ('activities')
 ),
-links(name, parent, ids) AS (
-    SELECT 'contacts.account_id', 'accounts', list(account_id) FROM clean_contacts
-    UNION ALL SELECT 'leads.account_id', 'accounts', list(account_id) FROM clean_leads
-    UNION ALL SELECT 'deals.account_id', 'accounts', list(account_id) FROM clean_deals
-    UNION ALL SELECT 'leads.contact_id', 'contacts', list(contact_id) FROM clean_leads
-    UNION ALL SELECT 'deals.primary_contact_id', 'contacts', list(primary_contact_id) FROM clean_deals
-    UNION ALL SELECT 'activities.contact_id', 'contacts', list(contact_id) FROM clean_activities
-    UNION ALL SELECT 'leads.converted_deal_id', 'deals', list(converted_deal_id) FROM clean_leads
-    UNION ALL SELECT 'activities.deal_id', 'deals', list(deal_id) FROM clean_activities
-    UNION ALL SELECT 'deal_stage_history.deal_id', 'deals', list(deal_id) FROM clean_deal_history
-    UNION ALL SELECT 'activities.lead_id', 'leads', list(lead_id) FROM clean_activities
-    UNION ALL SELECT 'deals.owner_rep_id', 'sales_reps', list(owner_rep_id) FROM clean_deals
+pointers(name, parent, id) AS (
+    SELECT 'contacts.account_id', 'accounts', account_id FROM clean_contacts
+    UNION ALL SELECT 'leads.account_id', 'accounts', account_id FROM clean_leads
+    UNION ALL SELECT 'deals.account_id', 'accounts', account_id FROM clean_deals
+    UNION ALL SELECT 'leads.contact_id', 'contacts', contact_id FROM clean_leads
+    UNION ALL SELECT 'deals.primary_contact_id', 'contacts', primary_contact_id FROM clean_deals
+    UNION ALL SELECT 'activities.contact_id', 'contacts', contact_id FROM clean_activities
+    UNION ALL SELECT 'leads.converted_deal_id', 'deals', converted_deal_id FROM clean_leads
+    UNION ALL SELECT 'activities.deal_id', 'deals', deal_id FROM clean_activities
+    UNION ALL SELECT 'deal_stage_history.deal_id', 'deals', deal_id FROM clean_deal_history
+    UNION ALL SELECT 'activities.lead_id', 'leads', lead_id FROM clean_activities
+    UNION ALL SELECT 'deals.owner_rep_id', 'sales_reps', owner_rep_id FROM clean_deals
 ),
-broken AS (
-    SELECT name FROM (SELECT name, parent, unnest(ids) AS id FROM links) ANTI JOIN keys USING (parent, id)
-    WHERE id IS NOT NULL
+links(name) AS (
+    VALUES ('contacts.account_id'), ('leads.account_id'), ('deals.account_id'), ('leads.contact_id'),
+        ('deals.primary_contact_id'), ('activities.contact_id'), ('leads.converted_deal_id'), ('activities.deal_id'),
+        ('deal_stage_history.deal_id'), ('activities.lead_id'), ('deals.owner_rep_id')
 ),
+broken AS (SELECT name, id FROM pointers ANTI JOIN keys USING (parent, id) WHERE id IS NOT NULL),
 dated(day) AS (
     SELECT activity_date FROM clean_activities
     UNION ALL SELECT change_date FROM clean_deal_history
@@ -36,7 +38,7 @@ dated(day) AS (
 findings(check_name, bad_rows) AS (
     SELECT 'key:' || name, 2 * count(parent) - count(id) - count(DISTINCT id)
         FROM tables LEFT JOIN keys ON parent = name GROUP BY name
-    UNION ALL SELECT 'link:' || name, (SELECT count(*) FROM broken WHERE broken.name = links.name) FROM links
+    UNION ALL SELECT 'link:' || name, count(id) FROM links LEFT JOIN broken USING (name) GROUP BY name
     UNION ALL SELECT 'future', count(*) FROM dated WHERE day > (FROM export_info)
     UNION ALL SELECT 'change_log', count(*) FROM change_log_reconciliation
     UNION ALL SELECT 'deal_snapshots_unique', coalesce(sum(copies - 1), 0)

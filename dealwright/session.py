@@ -1,15 +1,12 @@
-"""The Spark session that the command line uses, and helpers for running work in any session."""
+"""The Spark session that the command line uses, and a way to overlap independent jobs in any session."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from types import ModuleType
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-import dealwright
-
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
@@ -45,8 +42,3 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
-
-
-def ship_code_with_tasks(package: ModuleType = dealwright) -> None:
-    """Send a package's Python task functions along with their tasks, so that executors need no copy of it."""
-    cloudpickle.register_pickle_by_value(package)

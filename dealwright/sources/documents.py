@@ -37,7 +37,7 @@ def _plain(value: Any) -> Any:
 
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Write `content` as one UTF-8 JSON file, replacing the earlier one."""
-    files.write_text(spark, path, to_json(content))
+    files.write_file(spark, path, to_json(content).encode("utf-8"))
 
 
 def read_document(spark: SparkSession, path: str) -> Any:

@@ -45,12 +45,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file. Readers see the earlier content until the new one is complete."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file. Readers see the earlier content until the new one is complete."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.tmp")
     with closing(file_system.create(draft)) as stream:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     rename_option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename_option, 1)
     options[0] = rename_option.OVERWRITE

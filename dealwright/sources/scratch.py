@@ -1,16 +1,21 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import io
 import re
 import tempfile
 from collections.abc import Iterable, Sequence
 from functools import cache
+from pathlib import Path
+from types import ModuleType
 from uuid import uuid4
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import dealwright
 from dealwright.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,3 +57,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+@cache
+def ship_package(spark: SparkSession, package: ModuleType = dealwright) -> None:
+    """Make a package importable in Python tasks, so that it need not be installed on the executors."""
+    root = Path(package.__file__).parent
+    archive = io.BytesIO()
+    with ZipFile(archive, "w") as zipped:
+        for module in root.rglob("*.py"):
+            zipped.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_folder(spark, package.__name__)}.zip"
+    files.write_file(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(path)

@@ -47,7 +47,7 @@ class Target:
         """Add `finish` of each batch to the table. A batch is a partition, so a repeated one replaces itself."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self.table(str(batch_id)).replace(finish(self._stage(batch)), partitions=[])
+            self.table(str(batch_id)).replace(finish(batch), partitions=[])
 
         return self._start(new_rows, "append", write)
 
@@ -59,36 +59,28 @@ class Target:
         Only the partitions of changed keys are rewritten. Their new content is staged in full before the
         first one is touched, so a batch that is cut off halfway is completed from that copy on restart.
         """
-        table, marker = self.table(partition_by), f"{self.folder}/staged_batch"
+        table, staged, marker = self.table(partition_by), f"{self.folder}/staged", f"{self.folder}/staged_batch"
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                partitions = table.partitions_of(batch)
-                rows = finish(batch)
-                if files.exists(self.spark, marker) and files.read_text(self.spark, marker) == str(batch_id):
-                    staged = self._staged(rows)
-                else:
-                    if table.exists():
-                        rows = table.read(partitions).join(batch, list(key), "left_anti").unionByName(rows)
-                    staged = self._stage(rows)
-                    files.write_text(self.spark, marker, str(batch_id))
-            finally:
-                batch.unpersist()
-            table.replace(staged, partitions)
+            partitions, rows = table.partitions_of(batch), finish(batch)
+            is_staged = files.exists(self.spark, marker) and files.read_text(self.spark, marker) == str(batch_id)
+            if not is_staged:
+                if table.exists():
+                    rows = rows.unionByName(table.read(partitions).join(batch, list(key), "left_anti"))
+                rows.write.parquet(staged, mode="overwrite")
+                files.write_file(self.spark, marker, str(batch_id).encode())
+            table.replace(self.spark.read.schema(rows.schema).parquet(staged), partitions)
 
         return self._start(changes, "update", write)
 
-    def _stage(self, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{self.folder}/staged", mode="overwrite")
-        return self._staged(rows)
-
-    def _staged(self, like: DataFrame) -> DataFrame:
-        """The staged rows. Read outside the stream's own session, they are joined with adaptive execution on."""
-        return self.spark.read.schema(like.schema).parquet(f"{self.folder}/staged")
-
     def _start(self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        writer = rows.writeStream.outputMode(mode).foreachBatch(write)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            # Writing the batch runs its stateful plan exactly once. The copy is read outside the stream's own
+            # session, in which adaptive execution, and with it the splitting of hot keys, is turned off.
+            batch.write.parquet(f"{self.folder}/batch", mode="overwrite")
+            write(self.spark.read.schema(batch.schema).parquet(f"{self.folder}/batch"), batch_id)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         if self.until_drained:
             writer = writer.trigger(availableNow=True)
         unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]

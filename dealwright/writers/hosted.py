@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dealwright.session import ship_code_with_tasks
+from dealwright.sources.scratch import ship_package
 from dealwright.writers import DRAFT_SCHEMA
 
 SENTENCES = ("situation", "why", "action")
@@ -81,7 +81,7 @@ class HostedWriter:
 
     def write(self, requests: DataFrame) -> DataFrame:
         """One draft or failure per request. The budget starts now, so a repeated task doesn't get a new one."""
-        ship_code_with_tasks()
+        ship_package(requests.sparkSession)
         deadline = self.clock.now() + self.budget_seconds
         schema = to_arrow_schema(StructType.fromDDL(DRAFT_SCHEMA))
 
