@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,6 +139,15 @@ def run_daily(
     return list(run_steps(Export(spark, export_dir), Warehouse(spark, output_dir), options, only))
 
 
+def before_step(spark: SparkSession, export_dir: str, output_dir: str, name: str) -> Analysis:
+    """The analysis as the named step would find it, reading what an earlier run's preceding steps wrote."""
+    warehouse = Warehouse(spark, output_dir)
+    analysis = Analysis(warehouse.raw, warehouse, delivery=Export(spark, export_dir))
+    for step in takewhile(lambda step: step.name != name, STEPS):
+        analysis.stored.update(step.hands_over)
+    return analysis
+
+
 def exit_status(reports: Iterable[StepReport]) -> int:
     """1 if a required step failed, else 0."""
     return int(any(report.status == "failed" for report in reports))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from dealwright.functions.sql import literal
 from dealwright.operators import change_log, cleaning, contacts, deal_snapshots, engagement, lead_snapshots
 from dealwright.plans.analysis import Analysis, derived
+from dealwright.sources.scratch import materialize
 
 
 def on_export_day(analysis: Analysis, snapshots: DataFrame) -> DataFrame:
@@ -31,6 +32,12 @@ def contact_master_map(analysis: Analysis) -> DataFrame:
     return contacts.master_map(analysis.raw("contacts"))
 
 
+@derived(stored_in="contact_master_map")
+def kept_master_map(analysis: Analysis) -> DataFrame:
+    """The contact map, computed once for a job that joins it again and again."""
+    return materialize(contact_master_map(analysis))
+
+
 @derived(stored_in="clean_contacts")
 def clean_contacts(analysis: Analysis) -> DataFrame:
     """One contact per person."""

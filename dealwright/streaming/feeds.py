@@ -1,33 +1,29 @@
 """Feeds: folders in which new Parquet files of one exported table keep arriving."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from dealwright.sources.export import Export
+from dealwright.plans.analysis import Analysis
 from dealwright.sources.schemas import key_of, schema_of
 from dealwright.sources.scratch import scratch_folder
+from dealwright.streaming.jobs import Job
 from dealwright.streaming.target import Target
 
-Job = Callable[[DataFrame, Target], StreamingQuery]
-
 
-def read_feed(spark: SparkSession, table: str, folder: str, max_bytes_per_batch: str | None = None) -> DataFrame:
-    """The feed as a stream with the table's declared schema. A size such as '100g' keeps catch-up batches small."""
+def read_feed(spark: SparkSession, table: str, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """The feed as a stream with the table's declared schema. A limit splits a backlog into several batches."""
     reader = spark.readStream.schema(schema_of(table))
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(folder)
 
 
-def replay(export: Export, table: str, job: Job, deliveries: int = 3) -> DataFrame:
+def replay(analysis: Analysis, job: Job, deliveries: int = 3) -> DataFrame:
     """Play an exported table through a streaming job in order of logging, and return the table it has built.
 
     The job runs as it would on a schedule: after each delivery it resumes from its checkpoint, catches up
     and stops.
     """
-    spark, rows, key = export.spark, export.table(table), key_of(table)
+    spark, rows, key = analysis.spark, analysis.raw(job.table), key_of(job.table)
     feed = scratch_folder(spark, "feed")
     target = Target(spark, scratch_folder(spark, "stream"), until_drained=True)
     first, last = rows.selectExpr(f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
@@ -35,5 +31,5 @@ def replay(export: Export, table: str, job: Job, deliveries: int = 3) -> DataFra
     for start in range(first, last + 1, ids_per_delivery):
         delivery = rows.where(rows[key].between(start, min(start + ids_per_delivery - 1, last)))
         delivery.write.parquet(feed, mode="append")
-        job(read_feed(spark, table, feed), target).awaitTermination()
+        job.start(read_feed(spark, job.table, feed), target, analysis).awaitTermination()
     return target.read()

@@ -1,18 +1,22 @@
-"""The streaming jobs. Each takes a stream of exported rows and keeps a target's table up to date.
+"""The streaming jobs. Each takes a stream of one exported log and keeps a target's table up to date.
 
 Rows may be repeated and may be late by any length of time, so there is no watermark: nothing is dropped for
 its date, and the result does not depend on arrival order or batch boundaries. Repeats are removed by id,
 which spreads evenly, and what remains is aggregated within each task before it is shuffled by key.
+
+Contacts, accounts, deals and the export day are static and come from an `Analysis` of the latest export.
 """
 
-from datetime import date
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealwright.functions.dates import month_start
 from dealwright.operators import change_log, cleaning, engagement, silences
+from dealwright.plans import base
+from dealwright.plans.analysis import Analysis
 from dealwright.streaming.target import Target
 
 # Ids rise over time and recent records change most, so ranges of ids keep a batch to few partitions.
@@ -20,46 +24,69 @@ IDS_PER_PARTITION = 5_000_000
 MAX_PARTITIONS = 4096
 
 
-def _id_range(key: str) -> str:
-    return f"pmod({key} DIV {IDS_PER_PARTITION}, {MAX_PARTITIONS})"
+class Job(NamedTuple):
+    """The exported table whose feed a job reads, and the function that starts it."""
 
+    table: str
+    start: Callable[[DataFrame, Target, Analysis], StreamingQuery]
 
-def append_clean_activities(activities: DataFrame, target: Target, masters: DataFrame) -> StreamingQuery:
-    """Append each activity once, cleaned and pointed at its master contact in the static map `masters`."""
-    return target.append(activities.dropDuplicates(["activity_id"]), lambda new: cleaning.clean_activities(new, masters))
 
+def append_clean_activities(activities: DataFrame, target: Target, static: Analysis) -> StreamingQuery:
+    """Append each activity once, cleaned and pointed at its master contact."""
+    masters = base.kept_master_map(static)
+    first_copies = activities.dropDuplicates(["activity_id"])
+    return target.append(first_copies, lambda new: cleaning.clean_activities(new, masters))
 
-def track_daily_activity(activities: DataFrame, target: Target) -> StreamingQuery:
+
+def track_daily_activity(activities: DataFrame, target: Target, _static: Analysis) -> StreamingQuery:
     """Keep the activity counts of every lead and deal per day. A late row corrects its own day."""
     facts = engagement.activity_facts(activities, "lead_id", "deal_id").dropDuplicates(["activity_id"])
     key = ("object_type", "object_id", "activity_date")
     return target.upsert(engagement.daily_counts_by_object(facts), key, month_start("activity_date"))
 
 
-def track_deal_state(history: DataFrame, target: Target) -> StreamingQuery:
+def track_deal_state(history: DataFrame, target: Target, _static: Analysis) -> StreamingQuery:
     """Keep each deal's state after its last log row. A lower id that arrives later doesn't replace it."""
-    return target.upsert(change_log.current_state(history.dropDuplicates(["history_id"])), ["deal_id"], _id_range("deal_id"))
+    states = change_log.current_state(history.dropDuplicates(["history_id"]))
+    return target.upsert(states, ["deal_id"], _id_range("deal_id"))
 
 
-def track_account_engagement(activities: DataFrame, target: Target, accounts: DataFrame, as_of: date) -> StreamingQuery:
-    """Keep the engagement since 90 days before `as_of`, and the last contact, of each of the static `accounts`."""
+def track_account_engagement(activities: DataFrame, target: Target, static: Analysis) -> StreamingQuery:
+    """Keep each known account's last contact and its engagement since 90 days before the export day."""
     facts = engagement.activity_facts(activities, "account_id").dropDuplicates(["activity_id"])
-    totals = engagement.totals(facts, "account_id", as_of).drop("activity_count", "buyer_responses")
     return target.upsert(
-        totals, ["account_id"], _id_range("account_id"), lambda changed: changed.join(accounts, "account_id", "left_semi")
+        engagement.totals(facts, "account_id", static.as_of).drop("activity_count", "buyer_responses"),
+        ["account_id"],
+        _id_range("account_id"),
+        lambda changed: changed.join(static.raw("accounts"), "account_id", "left_semi"),
     )
 
 
-def track_silent_deals(activities: DataFrame, target: Target, lifetimes: DataFrame) -> StreamingQuery:
-    """Keep an alert for every long silence of the deals in the static `lifetimes`.
+def track_silent_deals(activities: DataFrame, target: Target, static: Analysis) -> StreamingQuery:
+    """Keep an alert for every long silence of a deal's buyer.
 
     The state is each deal's set of response days, which the calendar bounds and repeats don't change. The
     table starts out as if no buyer had ever responded; every response then redoes the alerts of its deal.
     """
-    responses = silences.response_days(engagement.activity_facts(activities, "deal_id"))
-    table = target.table(_id_range("deal_id"))
+    lifetimes, table = base.deal_lifetimes(static), target.table(_id_range("deal_id"))
     if not target.has_started():
-        table.replace(silences.alerts(lifetimes.withColumn("response_days", F.expr("CAST(array() AS ARRAY<DATE>)"))))
+        table.replace(silences.alerts(lifetimes.selectExpr("*", "CAST(array() AS ARRAY<DATE>) AS response_days")))
     return target.upsert(
-        responses, ["deal_id"], table.partition_by, lambda changed: silences.alerts(lifetimes.join(changed, "deal_id"))
+        silences.response_days(engagement.activity_facts(activities, "deal_id")),
+        ["deal_id"],
+        table.partition_by,
+        lambda changed: silences.alerts(lifetimes.join(changed, "deal_id")),
     )
+
+
+def _id_range(key: str) -> str:
+    return f"pmod({key} DIV {IDS_PER_PARTITION}, {MAX_PARTITIONS})"
+
+
+JOBS = {
+    "clean_activities": Job("activities", append_clean_activities),
+    "daily_activity": Job("activities", track_daily_activity),
+    "deal_state": Job("deal_stage_history", track_deal_state),
+    "account_engagement": Job("activities", track_account_engagement),
+    "silent_deals": Job("activities", track_silent_deals),
+}

@@ -1,0 +1 @@
+"""The library's tests. TEST_DATA_DIR must name the folder that holds the sample exports."""
