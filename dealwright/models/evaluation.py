@@ -122,7 +122,7 @@ def top_band_audit(rows: DataFrame) -> DataFrame:
 
 def against_benchmark(rows: DataFrame, benchmark: DataFrame, key: str) -> DataFrame:
     """One row that sets the chances' AUC against that of an outside `probability`, on the rows that have one."""
-    rated = rows.join(benchmark.select(key, "probability"), key).selectExpr(
+    rated = rows.join(benchmark.select(key, "probability").dropna(), key).selectExpr(
         "label", "weight", "stack(2, 'model', chance, 'benchmark', double(probability)) AS (rater, chance)"
     )
     sizes = rated.where("rater = 'model'").selectExpr("count(*) AS cases", "count_if(label = 1) AS successes")

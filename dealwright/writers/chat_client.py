@@ -29,12 +29,13 @@ class ChatClient:
     """Posts to `url`. The key is read from the executor's environment, so it never travels with a task."""
 
     url: str
+    key_variable: str = KEY_VARIABLE
 
     def ask(self, model: str, instructions: str, message: str, timeout: float) -> Reply:
         """The model's complete answer, or the `ServiceError` that says how to go on."""
-        key = os.environ.get(KEY_VARIABLE)
+        key = os.environ.get(self.key_variable)
         if not key:
-            raise AccessDeniedError(f"{KEY_VARIABLE} is not set")
+            raise AccessDeniedError(f"{self.key_variable} is not set")
         body = {
             "model": model,
             "messages": [{"role": "system", "content": instructions}, {"role": "user", "content": message}],

@@ -1,11 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from dealwright.plans.analysis import Analysis
 from dealwright.session import build_session
+from tests.support.compare import PlainSql
 from tests.support.exports import awkward_tables, write_export
 
 SETTINGS = {
@@ -59,3 +62,25 @@ def awkward_export(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def plain(awkward_export: str) -> PlainSql:
+    """Plain SQL over the awkward export."""
+    return PlainSql(awkward_export)
+
+
+@pytest.fixture(scope="session")
+def shared_analysis(spark: SparkSession, awkward_export: str) -> Analysis:
+    return Analysis.of(spark, awkward_export)
+
+
+@pytest.fixture(scope="session")
+def ask(spark: SparkSession, awkward_export: str, shared_analysis: Analysis) -> Callable[[Callable], DataFrame]:
+    """Runs a query on the awkward export. All such queries share one analysis, so each model is fitted once."""
+
+    def run(query: Callable) -> DataFrame:
+        with patch.object(Analysis, "of", return_value=shared_analysis):
+            return query(spark, awkward_export)
+
+    return run
