@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 import dealwright
 from dealwright import queries
 from dealwright.jobs import briefing, daily, transform
-from dealwright.operators.checks import Verdict
 from dealwright.plans import quality
 from dealwright.plans.analysis import Analysis
 from dealwright.session import build_session
@@ -42,8 +41,8 @@ def run(spark: SparkSession, arguments: Namespace) -> int:
 
 def check(spark: SparkSession, arguments: Namespace) -> int:
     """Run the data checks on an export without writing any table."""
-    verdict = Verdict.of(quality.gate_checks(Analysis.of(spark, arguments.export)).collect())
-    for name, bad_rows in sorted(verdict.bad_rows.items()):
+    verdict = quality.verdict(Analysis.of(spark, arguments.export))
+    for name, bad_rows in verdict.bad_rows.items():
         print(f"{name:<36} {f'{bad_rows} bad rows' if bad_rows else 'passed'}")
     return int(bool(verdict.failures))
 

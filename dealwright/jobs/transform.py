@@ -45,16 +45,16 @@ def transform_export(analysis: Analysis) -> Transformed:
     for wave in WAVES:
         analysis.publish_all(wave)
     month_ends = month_end_totals(base.deal_daily_snapshots(analysis), analysis.as_of)
-    checks, mess, month_end_rows, *sizes = concurrently(
+    _, mess, month_end_rows, *sizes = concurrently(
         analysis.spark,
         [
-            lambda: report(analysis, "data_checks", quality.gate_checks(analysis)),
+            lambda: report(analysis, "data_checks", quality.verdict(analysis).table(analysis.spark)),
             lambda: report(analysis, "quality_report", quality.known_mess(analysis)),
             lambda: report(analysis, "month_end_open_deals", month_ends),
             *(analysis.read(table).count for table in TABLES),
         ],
     )
-    verdict = Verdict.of(checks)
+    verdict = quality.verdict(analysis)
     rows = [(table, size, len(verdict.failures)) for table, size in zip(TABLES, sizes, strict=True)]
     manifest = small_table(analysis.spark, rows, "table_name string, row_count bigint, failed_checks int")
     return Transformed(manifest, verdict, mess, month_end_rows)

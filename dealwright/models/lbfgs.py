@@ -1,0 +1,63 @@
+"""MLlib's logistic regression on sparse vectors, for designs too wide for a Hessian."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealwright.functions.sql import exprs, literal
+from dealwright.models.design import Design, Solution, Target
+from dealwright.session import concurrently
+
+MAX_ITERATIONS = 2000
+TOLERANCE = 1e-10
+
+
+def solve(rows: DataFrame, design: Design, targets: Sequence[Target]) -> list[Solution]:
+    """One solution per target. `rows` come from `Design.select`, and each target's label is one of their columns."""
+    level_columns = [str(column) for column in range(design.number_columns.stop, design.width)]
+    one_hot = CountVectorizerModel.from_vocabulary(level_columns, inputCol="_set", outputCol="_levels")
+    assembler = VectorAssembler(inputCols=[*design.inputs.numbers, "_levels"], outputCol="_encoded")
+    listed = rows.selectExpr("*", f"CAST(array({', '.join(design.inputs.categories)}) AS ARRAY<STRING>) AS _set")
+    encoded = assembler.transform(one_hot.transform(listed))
+    return concurrently(rows.sparkSession, [partial(_solve_one, encoded, design, target) for target in targets])
+
+
+def _solve_one(encoded: DataFrame, design: Design, target: Target) -> Solution:
+    rows = encoded.where(f"snapshot_date <= {literal(target.through)}")
+    moments = _moments(rows, design, target)
+    start = Solution.initial(design, moments)
+    if start.is_constant:
+        return start
+    scaler = ElementwiseProduct(scalingVec=1 / start.scales[1:], inputCol="_encoded", outputCol="features")
+    # MLlib minimises the mean loss plus half of regParam times the squared coefficients.
+    fitted = LogisticRegression(
+        labelCol=target.label,
+        weightCol="weight",
+        regParam=2 / moments[2, 0],
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    ).fit(scaler.transform(rows))
+    return replace(start, coefficients=np.r_[fitted.intercept, fitted.coefficients.toArray()] / start.scales)
+
+
+def _moments(rows: DataFrame, design: Design, target: Target) -> np.ndarray:
+    moments = np.zeros((4, design.width))
+    if not rows.isEmpty():
+        vector = F.col("_encoded")
+        *of_constant, sums, lengths, weighted_sums = rows.select(
+            *exprs("count(*)", "count(*)", "sum(weight)", f"sum({target.label})"),
+            Summarizer.sum(vector),
+            Summarizer.normL2(vector),
+            Summarizer.sum(vector, F.col("weight")),
+        ).first()
+        moments[:, 0] = of_constant
+        moments[:3, 1:] = sums.toArray(), lengths.toArray() ** 2, weighted_sums.toArray()
+    return moments

@@ -1,96 +1,33 @@
 """Logistic regression, the model whose scores can be explained.
 
 Numbers are standardised and each category value gets a 0/1 input. The coefficients minimise the weighted
-log loss plus the sum of their squares; the intercept is free.
-
-With a few dozen inputs, Newton's method reaches the optimum in under ten passes over the rows, where
-MLlib's L-BFGS takes a hundred or more on such nearly collinear inputs. A pass also serves any number of
-models at once, so that a walk-forward backtest reads its rows no more often than a single fit does.
+log loss plus the sum of their squares; the intercept is free. Scores and reasons are plain SQL expressions.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.functions.sql import literal
-from dealwright.models.batches import Batches, cached_batches, matrix
+from dealwright.functions.sql import literal, nested_constant
+from dealwright.models import lbfgs, newton
+from dealwright.models.design import Design, Solution, Target
 from dealwright.models.inputs import Factor, Inputs
 from dealwright.sources.scratch import small_table
 
-# A Newton step below this size, in standardised log-odds, leaves an error of about its square.
-STEP_TOLERANCE = 5e-3
-MAX_PASSES = 100
-
-# Log-odds beyond which the chance is exactly 0 or 1 in floating point.
-CERTAINTY = 1000.0
+# A Hessian grows with the square of the design's width. Only free text in a category column gets beyond this.
+MAX_NEWTON_WIDTH = 256
 
 REASONS_SHOWN = 3
 
 
-@dataclass(frozen=True)
-class Target:
-    """What one model learns: SQL for a label of 0 or 1, on the rows whose `snapshot_date` is at most `through`."""
-
-    label: str = "label"
-    through: date = date.max
-
-
-@dataclass(frozen=True)
-class Design:
-    """The encoded inputs, in order: a constant 1, the numbers, then each (category, value) of `levels`."""
-
-    inputs: Inputs
-    levels: Sequence[tuple[str, str]]
-
-    @classmethod
-    def of(cls, rows: DataFrame, inputs: Inputs) -> "Design":
-        """The design with the category values that occur in `rows`."""
-        pairs = ", ".join(f"{literal(category)}, {category}" for category in inputs.categories)
-        seen = rows.selectExpr(f"stack({len(inputs.categories)}, {pairs})").distinct()
-        return cls(inputs, sorted(map(tuple, seen.collect())))
-
-    @property
-    def sources(self) -> list[str | None]:
-        """The input that each encoded column comes from."""
-        return [None, *self.inputs.numbers, *(category for category, _ in self.levels)]
-
-    @property
-    def number_columns(self) -> slice:
-        """Where the numbers lie among the encoded columns."""
-        return slice(1, 1 + len(self.inputs.numbers))
-
-    def column_of(self, category: str) -> Column:
-        """The encoded column that a row's value of `category` sets."""
-        values = [value for name, value in self.levels if name == category]
-        first = self.sources.index(category) if values else 0
-        return (F.array_position(_constant(values, "array<string>"), F.col(category)) + (first - 1)).cast("int")
-
-    def encode(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The design matrix of a batch whose categories are given by `column_of`."""
-        encoded = np.zeros((batch.num_rows, len(self.sources)))
-        encoded[:, 0] = 1
-        encoded[:, self.number_columns] = matrix(batch, self.inputs.numbers)
-        for category in self.inputs.categories:
-            encoded[np.arange(batch.num_rows), batch.column(category).to_numpy()] = 1
-        return encoded
-
-
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model. Each array has one value per encoded column; `coefficients` are per unstandardised unit."""
+    """A fitted model."""
 
     design: Design
-    coefficients: np.ndarray
-    scales: np.ndarray
-    means: np.ndarray
-    weighted_means: np.ndarray
+    solution: Solution
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `chance`. The coefficients become constants of a plain SQL expression."""
@@ -99,7 +36,7 @@ class LogisticModel:
     def effects(self) -> dict[str, float]:
         """Log-odds per standard deviation of each number, and for each category value, as in 'source_referral'."""
         names = [*self.design.inputs.numbers, *(f"{category}_{value}" for category, value in self.design.levels)]
-        return dict(zip(names, (self.coefficients * self.scales)[1:].tolist(), strict=True))
+        return dict(zip(names, (self.solution.coefficients * self.solution.scales)[1:].tolist(), strict=True))
 
     def explain(self, rows: DataFrame, factors: Sequence[Factor], weighted: bool) -> DataFrame:
         """Add `reasons`: the three factors that move a row's log-odds furthest from the average training row's.
@@ -107,7 +44,7 @@ class LogisticModel:
         Each has `factor`, `contribution`, `effect` and `detail`. Ties go to the factor that is listed first.
         """
         terms = _terms(self.design.inputs)
-        average = self.coefficients * (self.weighted_means if weighted else self.means)
+        average = self.solution.coefficients * (self.solution.weighted_means if weighted else self.solution.means)
         contributions = []
         for factor in factors:
             usual = average[[source in factor.inputs for source in self.design.sources]].sum()
@@ -129,7 +66,7 @@ class LogisticModel:
 
     def parameters(self) -> dict:
         """The coefficients as a value of the `_model` column."""
-        intercept, *rest = self.coefficients.tolist()
+        intercept, *rest = self.solution.coefficients.tolist()
         inputs, count = self.design.inputs, len(self.design.inputs.numbers)
         by_value = {category: {} for category in inputs.categories}
         for (category, value), coefficient in zip(self.design.levels, rest[count:], strict=True):
@@ -137,7 +74,7 @@ class LogisticModel:
         return {"_intercept": intercept, **dict(zip(inputs.numbers, rest[:count], strict=True)), **by_value}
 
     def _attached_to(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_model", _constant(self.parameters(), _parameter_type(self.design.inputs)))
+        return rows.withColumn("_model", nested_constant(self.parameters(), _parameter_type(self.design.inputs)))
 
 
 def fit_logistic(rows: DataFrame, inputs: Inputs) -> LogisticModel:
@@ -154,16 +91,14 @@ def fit_logistic_models(
     """
     design = Design.of(rows, inputs)
     label_columns = {target.label: f"_label_{number}" for number, target in enumerate(targets)}
-    encoded = inputs.select(
-        rows, "snapshot_date", f"double({weight}) AS weight", *(f"{sql} AS {name}" for sql, name in label_columns.items())
-    ).withColumns({category: design.column_of(category) for category in inputs.categories})
-    targets = [Target(label_columns[target.label], target.through) for target in targets]
-
-    with cached_batches(encoded) as batches:
-        moments = batches.add_up(partial(_moments, design, targets), (len(targets), 4, len(design.sources)))
-        searches = [_NewtonSearch(design, target, *sums) for target, sums in zip(targets, moments, strict=True)]
-        _run_to_optimum(batches, design, searches)
-    return [search.model() for search in searches]
+    labels = (f"{label} AS {column}" for label, column in label_columns.items())
+    solver = newton if design.width <= MAX_NEWTON_WIDTH else lbfgs
+    solutions = solver.solve(
+        design.select(rows, "snapshot_date", f"double({weight}) AS weight", *labels),
+        design,
+        [Target(label_columns[target.label], target.through) for target in targets],
+    )
+    return [LogisticModel(design, solution) for solution in solutions]
 
 
 def score_by_key(rows: DataFrame, models: Mapping[tuple, LogisticModel], key_schema: Mapping[str, str]) -> DataFrame:
@@ -174,120 +109,6 @@ def score_by_key(rows: DataFrame, models: Mapping[tuple, LogisticModel], key_sch
     return _with_chance(rows.join(F.broadcast(table), list(key_schema)), inputs)
 
 
-class _NewtonSearch:
-    """One model's way to its optimum.
-
-    The rows are never standardised. Penalising a coefficient by its column's variance has the same effect,
-    and lets models with different training rows share one design matrix.
-    """
-
-    def __init__(
-        self,
-        design: Design,
-        target: Target,
-        sums: np.ndarray,
-        squares: np.ndarray,
-        weighted_sums: np.ndarray,
-        positive_sums: np.ndarray,
-    ):
-        self.design, self.target = design, target
-        rows, positives = sums[0], positive_sums[0]
-        self.means = sums / (rows or 1)
-        self.weighted_means = weighted_sums / (weighted_sums[0] or 1)
-
-        numbers = design.number_columns
-        variances = (squares / (rows or 1) - self.means**2)[numbers]
-        is_constant = variances <= 1e-12 * self.means[numbers] ** 2
-        self.scales = np.ones_like(sums)
-        self.scales[numbers] = np.sqrt(np.where(is_constant, 1, variances))
-
-        self.coefficients = np.zeros_like(sums)
-        self.step = np.zeros_like(sums)
-        self.objective = np.inf
-        self.is_done = positives in (0, rows)
-        if self.is_done:
-            self.coefficients[0] = CERTAINTY if positives else -CERTAINTY
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Step on from the current coefficients, or halfway back if the last step overshot."""
-        penalty = np.r_[0, self.scales[1:] ** 2]
-        objective = loss + penalty @ self.coefficients**2
-        if objective > self.objective * (1 + 1e-12):
-            self.step = self.step / 2
-            self.coefficients = self.coefficients - self.step
-            return
-        self.objective = objective
-        self.step = -np.linalg.solve(hessian + np.diag(2 * penalty), gradient + 2 * penalty * self.coefficients)
-        self.coefficients = self.coefficients + self.step
-        change = np.r_[self.step @ self.means, (self.step * self.scales)[1:]]
-        self.is_done = np.abs(change).max() < STEP_TOLERANCE
-
-    def model(self) -> LogisticModel:
-        """The model at the current coefficients."""
-        return LogisticModel(self.design, self.coefficients, self.scales, self.means, self.weighted_means)
-
-
-def _run_to_optimum(batches: Batches, design: Design, searches: Sequence[_NewtonSearch]) -> None:
-    width = len(design.sources)
-    for _ in range(MAX_PASSES):
-        running = [search for search in searches if not search.is_done]
-        if not running:
-            return
-        points = [(search.target, search.coefficients) for search in running]
-        totals = batches.add_up(partial(_derivatives, design, points), (len(running), width + 2, width))
-        for search, total in zip(running, totals, strict=True):
-            search.advance(total[0, 0], total[1], total[2:])
-    raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
-
-
-class _TrainingBatch:
-    """A batch in date order, so that the rows of every target are a leading part of one design matrix."""
-
-    def __init__(self, design: Design, batch: pa.RecordBatch):
-        self.batch = batch.sort_by("snapshot_date")
-        self.days = self.batch.column("snapshot_date").to_numpy(zero_copy_only=False)
-        self.encoded = design.encode(self.batch)
-
-    def rows_of(self, target: Target) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The encoded inputs, labels and weights that a target learns from."""
-        count = np.searchsorted(self.days, np.datetime64(target.through), side="right")
-        labels, weights = (self.batch.column(name).to_numpy()[:count] for name in (target.label, "weight"))
-        return self.encoded[:count], labels, weights
-
-
-def _moments(design: Design, targets: Sequence[Target], batch: pa.RecordBatch) -> np.ndarray:
-    """Per target and encoded column: the sum, the sum of squares, the weighted sum and the sum over label 1."""
-    training = _TrainingBatch(design, batch)
-    return np.array(
-        [
-            [x.sum(axis=0), np.einsum("ij,ij->j", x, x), weights @ x, labels @ x]
-            for x, labels, weights in map(training.rows_of, targets)
-        ]
-    )
-
-
-def _derivatives(design: Design, points: Sequence[tuple[Target, np.ndarray]], batch: pa.RecordBatch) -> np.ndarray:
-    """Per target and its coefficients: the log loss in the first cell, its gradient in the next row, its Hessian."""
-    training = _TrainingBatch(design, batch)
-    width = len(design.sources)
-    results = np.zeros((len(points), width + 2, width))
-    for result, (target, coefficients) in zip(results, points, strict=True):
-        x, labels, weights = training.rows_of(target)
-        log_odds = x @ coefficients
-        loss_if_negative = np.logaddexp(0, log_odds)
-        chances = np.exp(log_odds - loss_if_negative)
-        scaled = x * np.sqrt(weights * chances * (1 - chances))[:, None]
-        result[0, 0] = weights @ (loss_if_negative - labels * log_odds)
-        result[1] = (weights * (chances - labels)) @ x
-        result[2:] = scaled.T @ scaled
-    return results
-
-
-def _constant(value: dict | list, data_type: str) -> Column:
-    """A nested constant. Category values come from the data, so they travel as JSON and never as SQL text."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def _parameter_type(inputs: Inputs) -> str:
     fields = [f"{name}: double" for name in ("_intercept", *inputs.numbers)]
     fields += [f"{category}: map<string, double>" for category in inputs.categories]

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from dealwright.functions.numbers import weighted_mean
 from dealwright.functions.sql import literal
 from dealwright.models import evaluation
-from dealwright.models.boosting import BoostedModel, ConstantModel, fit_boosting
+from dealwright.models.boosting import ConstantModel, fit_boosting
 from dealwright.models.inputs import Inputs
-from dealwright.models.logistic import LogisticModel, fit_logistic
+from dealwright.models.logistic import fit_logistic
 from dealwright.operators.joins import union_all
 from dealwright.session import concurrently
 from dealwright.sources.scratch import small_table
 
-Model = LogisticModel | BoostedModel | ConstantModel
-
 BASELINE = "baseline"
 LOGISTIC = "logistic regression"
 BOOSTING = "gradient boosting"

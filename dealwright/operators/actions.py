@@ -19,6 +19,7 @@ from dealwright.functions.crm import (
     SLIPPING_PUSHES,
 )
 from dealwright.functions.dates import days_before
+from dealwright.functions.numbers import percent
 from dealwright.functions.sql import exprs, first_match, is_in, literal, mapped, switch
 from dealwright.functions.text import counted, dollars, phrase
 from dealwright.operators.deal_scores import has_risk
@@ -90,8 +91,8 @@ DEAL_RULES = (
         phrase("its close date has been changed {}", counted("close_date_pushes", "time")),
     ),
     Rule("requalify", f"{_GAP} >= {OPTIMISM_GAP}", _BOTH_VIEWS),
-    Rule("push_to_close", "p_won_30d >= 0.6", phrase("{}% likely to be won in 30 days", "int(bround(100 * p_won_30d))")),
-    Rule("unstick", "is_stuck", phrase("{} in {} is longer than won deals take", counted("days_in_stage", "day"), "stage")),
+    Rule("push_to_close", "p_won_30d >= 0.6", phrase("{}% likely to be won in 30 days", percent("p_won_30d"))),
+    Rule("unstick", "is_stuck", phrase("{} in {} is unusually long", counted("days_in_stage", "day"), "stage")),
     Rule(
         "follow_up",
         "days_since_activity >= 14",
@@ -147,7 +148,8 @@ def lead_actions(scores: DataFrame, open_leads: DataFrame, leads: DataFrame, ben
         "*", "coalesce(new_business_win_rate * typical_first_deal_usd, 0) AS converted_value_usd"
     )
     shown = ("score", "grade", "is_stale", "days_since_response", "converted_value_usd")
-    return _decide(valued, LEAD_RULES, "score / 100 * converted_value_usd", ["lead_id", "account_id", "owner_rep_id", *shown])
+    value = "score / 100 * converted_value_usd"
+    return _decide(valued, LEAD_RULES, value, ["lead_id", "account_id", "owner_rep_id", *shown])
 
 
 def with_close_forecast(rated: DataFrame, close_forecast: DataFrame) -> DataFrame:
@@ -291,7 +293,9 @@ def summary(actions: DataFrame) -> DataFrame:
 def todo_lists(actions: DataFrame) -> DataFrame:
     """Each active rep's first few revenue actions, with the totals of all of theirs and the busiest rep marked."""
     workload = actions.where("category = 'revenue' AND owner_is_active")
-    totals = workload.groupBy("owner_rep_id").agg(*exprs("count(*) AS owner_actions", "sum(value_usd) AS owner_value_usd"))
+    totals = workload.groupBy("owner_rep_id").agg(
+        *exprs("count(*) AS owner_actions", "sum(value_usd) AS owner_value_usd")
+    )
     busiest = totals.selectExpr("min_by(owner_rep_id, struct(-owner_value_usd, owner_rep_id))").scalar()
     return (
         workload.where(f"rank_for_rep <= {TODO_LIST_LENGTH}")

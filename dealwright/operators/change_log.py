@@ -13,7 +13,7 @@ STATE_COLUMNS = ("stage", "amount_usd", "probability_pct", "expected_close_date"
 IS_PUSH = "change_type = 'close_date_change'"
 ENTERS_STAGE = "change_type IN ('created', 'stage_change')"
 
-LOG_BLOCK_IDS = 1_000_000
+LOG_BLOCK_IDS = 100_000
 
 
 def push_counts(history: DataFrame) -> DataFrame:

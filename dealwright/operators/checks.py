@@ -1,11 +1,11 @@
 """Data checks: those that decide whether a run may go on, and counts of mess that is known and tolerated."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwright.functions.crm import CLOSED_STAGES, SILENT_DAYS
@@ -14,7 +14,8 @@ from dealwright.functions.sql import exprs, first_match, is_in, literal, mapped,
 from dealwright.operators.change_log import STATE_COLUMNS, current_state
 from dealwright.operators.cleaning import NO_REASON
 from dealwright.operators.joins import lookup, union_all
-from dealwright.sources.schemas import key_of
+from dealwright.session import concurrently
+from dealwright.sources.schemas import CRM_TABLES, key_of
 from dealwright.sources.scratch import small_table
 
 Tables = Mapping[str, DataFrame]
@@ -51,6 +52,16 @@ REP_LINKS = (
     Link("activities", "rep_id", "sales_reps"),
 )
 
+DATED_BY = {"activities": "activity_date", "deal_stage_history": "change_date", "leads": "created_date"}
+
+GATE_CHECKS = (
+    *(f"key:{table}" for table in CRM_TABLES),
+    *(f"link:{link.child}.{link.column}" for link in LINKS),
+    "future",
+    "change_log",
+    *(f"{noun}_snapshots_{aspect}" for noun in ("deal", "lead") for aspect in ("unique", "open", "latest")),
+)
+
 
 class DataChecksFailedError(RuntimeError):
     """At least one data check found bad rows."""
@@ -62,10 +73,10 @@ class Verdict:
 
     bad_rows: Mapping[str, int]
 
-    @classmethod
-    def of(cls, checks: Iterable[Row]) -> "Verdict":
-        """The verdict of the collected rows of `gate_checks`."""
-        return cls({check.check_name: check.bad_rows for check in checks})
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per check."""
+        rows = [(name, found, found == 0) for name, found in self.bad_rows.items()]
+        return small_table(spark, rows, "check_name string, bad_rows bigint, passed boolean")
 
     @property
     def failures(self) -> dict[str, int]:
@@ -103,21 +114,23 @@ def key_checks(tables: Tables) -> DataFrame:
 
 def broken_links(tables: Tables, links: Sequence[Link] = LINKS) -> DataFrame:
     """One row per link and row whose value is neither null nor a key of the parent. Repeated rows appear once."""
-    broken = []
-    for parent in dict.fromkeys(link.parent for link in links):
-        pointers = union_all(_pointers(tables[link.child], link) for link in links if link.parent == parent)
-        keys = tables[parent].selectExpr(f"{key_of(parent)} AS missing_id")
-        broken.append(lookup(pointers, keys, "missing_id", "left_anti"))
-    return union_all(broken).distinct()
-
-
-def _pointers(child: DataFrame, link: Link) -> DataFrame:
-    return child.where(f"{link.column} IS NOT NULL").selectExpr(
-        f"{literal(link.child)} AS child_table",
-        f"{literal(link.column)} AS child_column",
-        f"{key_of(link.child)} AS child_id",
-        f"{literal(link.parent)} AS parent_table",
-        f"{link.column} AS missing_id",
+    children, parents = dict.fromkeys(link.child for link in links), dict.fromkeys(link.parent for link in links)
+    pointers = union_all(_pointers(tables, child, links) for child in children)
+    keys = union_all(
+        tables[parent].selectExpr(f"{literal(parent)} AS parent_table", f"{key_of(parent)} AS missing_id")
+        for parent in parents
+    )
+    return lookup(pointers.dropna(subset="missing_id"), keys, ["missing_id", "parent_table"], "left_anti").distinct()
+
+
+def _pointers(tables: Tables, child: str, links: Sequence[Link]) -> DataFrame:
+    """One row per row of `child` and link that starts there, from a single pass over it."""
+    own = [f"{literal(link.column)}, {literal(link.parent)}, {link.column}" for link in links if link.child == child]
+    stacked = f"stack({len(own)}, {', '.join(own)}) AS (child_column, parent_table, missing_id)"
+    return (
+        tables[child]
+        .selectExpr(f"{literal(child)} AS child_table", f"{key_of(child)} AS child_id", stacked)
+        .select("child_table", "child_column", "child_id", "parent_table", "missing_id")
     )
 
 
@@ -163,44 +176,31 @@ def _disagreements(object_type: str, records: DataFrame, snapshots: DataFrame, c
     )
 
 
-def gate_checks(clean: Tables, deal_snapshots: DataFrame, lead_snapshots: DataFrame, as_of: date) -> DataFrame:
-    """The 26 checks with their bad rows. `clean` holds the clean tables under the names of the exported ones."""
+def gate_checks(clean: Tables, deal_snapshots: DataFrame, lead_snapshots: DataFrame, as_of: date) -> Verdict:
+    """Run all 26 checks. `clean` holds the clean tables under the names of the exported ones."""
     deals, leads, history = clean["deals"], clean["leads"], clean["deal_stage_history"]
     after_export = f"> {literal(as_of)}"
+    days = (clean[table].selectExpr(f"{day} AS day") for table, day in DATED_BY.items())
     deal_is_over = f"{is_in('stage', CLOSED_STAGES)} OR snapshot_date >= outcome_closed_date"
+    lead_is_over = "snapshot_date >= outcome_resolved_date"
+    open_set = open_set_mismatches(deals, deal_snapshots, leads, lead_snapshots, as_of)
     findings = [
-        key_checks(clean).selectExpr("concat('key:', table_name) AS name", "bad_rows AS found"),
-        _each_row(broken_links(clean), "concat('link:', child_table, '.', child_column)"),
-        _each_row(clean["activities"].where(f"activity_date {after_export}"), "'future'"),
-        _each_row(history.where(f"change_date {after_export}"), "'future'"),
-        _each_row(leads.where(f"created_date {after_export}"), "'future'"),
-        _each_row(change_log_mismatches(deals, history), "'change_log'"),
+        _count_by(broken_links(clean), "concat('link:', child_table, '.', child_column)"),
+        key_checks(clean).selectExpr("concat('key:', table_name)", "bad_rows"),
         _snapshot_findings("deal", deal_snapshots, f"snapshot_date {after_export} OR {deal_is_over}"),
-        _snapshot_findings(
-            "lead", lead_snapshots, f"snapshot_date {after_export} OR snapshot_date >= outcome_resolved_date"
-        ),
-        _each_row(
-            open_set_mismatches(deals, deal_snapshots, leads, lead_snapshots, as_of),
-            "concat(object_type, '_snapshots_latest')",
-        ),
-    ]
-    silent_when_sound = [
-        *(f"link:{link.child}.{link.column}" for link in LINKS),
-        "future",
-        "change_log",
-        "deal_snapshots_latest",
-        "lead_snapshots_latest",
+        _snapshot_findings("lead", lead_snapshots, f"snapshot_date {after_export} OR {lead_is_over}"),
+        _count_by(open_set, "concat(object_type, '_snapshots_latest')"),
+        _count_by(change_log_mismatches(deals, history), "'change_log'"),
+        _count_by(union_all(days).where(f"day {after_export}"), "'future'"),
     ]
-    zeros = small_table(deals.sparkSession, [(name, 0) for name in silent_when_sound], "name string, found bigint")
-    return (
-        union_all([*findings, zeros])
-        .groupBy(F.col("name").alias("check_name"))
-        .agg(*exprs("sum(found) AS bad_rows", "sum(found) = 0 AS passed"))
-    )
+    bad_rows = dict.fromkeys(GATE_CHECKS, 0)
+    for counts in concurrently(deals.sparkSession, [finding.collect for finding in findings]):
+        bad_rows.update(counts)
+    return Verdict(bad_rows)
 
 
-def _each_row(bad_rows: DataFrame, name: str) -> DataFrame:
-    return bad_rows.selectExpr(f"{name} AS name", "1L AS found")
+def _count_by(bad_rows: DataFrame, check_name: str) -> DataFrame:
+    return bad_rows.groupBy(F.expr(check_name)).count()
 
 
 def _snapshot_findings(object_type: str, snapshots: DataFrame, is_not_open: str) -> DataFrame:
@@ -216,7 +216,9 @@ def _snapshot_findings(object_type: str, snapshots: DataFrame, is_not_open: str)
     )
 
 
-def quality_report(contacts: DataFrame, accounts: DataFrame, leads: DataFrame, deals: DataFrame, as_of: date) -> DataFrame:
+def quality_report(
+    contacts: DataFrame, accounts: DataFrame, leads: DataFrame, deals: DataFrame, as_of: date
+) -> DataFrame:
     """Eight counts of mess in the clean tables that is handled or flagged and does not stop a run."""
     is_silent = f"coalesce(last_buyer_response_date, created_date) < {days_before(as_of, SILENT_DAYS)}"
     of_accounts = {

@@ -14,7 +14,7 @@ from dealwright.functions.dates import days_before, days_between
 from dealwright.functions.sql import first_match, is_in, literal
 from dealwright.functions.text import folded, trimmed
 from dealwright.operators import change_log, engagement
-from dealwright.operators.contacts import with_master
+from dealwright.operators.contacts import pointed_at_master
 from dealwright.sources.scratch import small_table
 
 STALE_LEAD_DAYS = 30
@@ -65,7 +65,7 @@ def clean_accounts(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 
 def clean_activities(distinct_activities: DataFrame, masters: DataFrame) -> DataFrame:
     """Activities, already without repeats, with their day, master contact and whether the buyer responded."""
-    return with_master(distinct_activities, masters).selectExpr(
+    return pointed_at_master(distinct_activities, masters).selectExpr(
         "activity_id",
         "activity_at",
         "date(activity_at) AS activity_date",
@@ -74,7 +74,7 @@ def clean_activities(distinct_activities: DataFrame, masters: DataFrame) -> Data
         "outcome",
         "duration_min",
         "rep_id",
-        "master_contact_id AS contact_id",
+        "contact_id",
         "account_id",
         "lead_id",
         "deal_id",
@@ -119,7 +119,7 @@ def with_lead_engagement(tidy: DataFrame, facts: DataFrame, as_of: date) -> Data
 
 def clean_leads(leads: DataFrame, masters: DataFrame, facts: DataFrame, as_of: date) -> DataFrame:
     """Tidy leads that point at master contacts and carry their engagement."""
-    return with_lead_engagement(_pointed_at_master(tidy_leads(leads), masters, "contact_id"), facts, as_of)
+    return with_lead_engagement(pointed_at_master(tidy_leads(leads), masters), facts, as_of)
 
 
 def tidy_deals(deals: DataFrame) -> DataFrame:
@@ -163,12 +163,8 @@ def with_deal_engagement(tidy: DataFrame, facts: DataFrame, as_of: date) -> Data
 def clean_deals(deals: DataFrame, masters: DataFrame, history: DataFrame, facts: DataFrame, as_of: date) -> DataFrame:
     """Tidy deals that point at master contacts and carry their close-date pushes and engagement."""
     pushed = (
-        _pointed_at_master(tidy_deals(deals), masters, "primary_contact_id")
+        pointed_at_master(tidy_deals(deals), masters, "primary_contact_id")
         .join(change_log.push_counts(history), "deal_id", "left")
         .fillna({"close_date_pushes": 0})
     )
     return with_deal_engagement(pushed, facts, as_of)
-
-
-def _pointed_at_master(rows: DataFrame, masters: DataFrame, column: str) -> DataFrame:
-    return with_master(rows, masters, column).withColumn(column, F.col("master_contact_id")).drop("master_contact_id")

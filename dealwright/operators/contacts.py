@@ -13,6 +13,7 @@ from dealwright.operators.joins import lookup
 
 PERSON = ("account_id", "first_key", "last_key")
 OLDEST_FIRST = "struct(created_at, contact_id)"
+SALTS = 4096
 
 
 def _with_person(contacts: DataFrame) -> DataFrame:
@@ -20,15 +21,22 @@ def _with_person(contacts: DataFrame) -> DataFrame:
 
 
 def master_map(contacts: DataFrame) -> DataFrame:
-    """Each `contact_id` with its `master_contact_id`; a master maps to itself."""
-    records = _with_person(contacts)
+    """Each `contact_id` with its `master_contact_id`; a master maps to itself.
+
+    Records meet their master by person and salt. A master is repeated only for the salts that its records
+    have, so a huge person is spread over many tasks and an ordinary one costs nothing extra.
+    """
+    records = _with_person(contacts).selectExpr("*", f"pmod(hash(contact_id), {SALTS}) AS salt")
     duplicated = (
         records.groupBy(*PERSON)
-        .agg(*exprs(f"min_by(contact_id, {OLDEST_FIRST}) AS master_contact_id", "count(*) AS records"))
+        .agg(
+            *exprs(f"min_by(contact_id, {OLDEST_FIRST}) AS master", "count(*) AS records", "collect_set(salt) AS salts")
+        )
         .where("records > 1")
+        .selectExpr(*PERSON, "master", "explode(salts) AS salt")
     )
-    return lookup(records, duplicated, PERSON).selectExpr(
-        "contact_id", "coalesce(master_contact_id, contact_id) AS master_contact_id"
+    return lookup(records, duplicated, [*PERSON, "salt"]).selectExpr(
+        "contact_id", "coalesce(master, contact_id) AS master_contact_id"
     )
 
 
@@ -62,6 +70,8 @@ def merge_duplicates(contacts: DataFrame) -> DataFrame:
     )
 
 
-def with_master(rows: DataFrame, masters: DataFrame, column: str = "contact_id") -> DataFrame:
-    """Add `master_contact_id` for the contact in `column`; null if that is null or no known contact."""
-    return lookup(rows, masters.withColumnRenamed("contact_id", column), column)
+def pointed_at_master(rows: DataFrame, masters: DataFrame, column: str = "contact_id") -> DataFrame:
+    """The rows with the contact in `column` replaced by its master, or by null if it is no known contact."""
+    with_master = lookup(rows, masters.withColumnRenamed("contact_id", column), column)
+    columns = (f"master_contact_id AS {name}" if name == column else name for name in rows.columns)
+    return with_master.selectExpr(*columns)

@@ -86,7 +86,7 @@ def with_standard_scores(profiles: DataFrame) -> DataFrame:
     """Add the `MEASURES`, each less its mean and divided by its standard deviation; 0 if it is constant."""
     moments = profiles.selectExpr(
         *(
-            f"struct(avg({measure}) AS mean, if(min({measure}) < max({measure}), stddev_pop({measure}), NULL) AS spread)"
+            f"struct(avg({measure}), if(min({measure}) < max({measure}), stddev_pop({measure}), NULL))"
             for measure in MEASURES.values()
         )
     ).first()

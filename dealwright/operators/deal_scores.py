@@ -63,7 +63,7 @@ FACTORS = (
     Factor(
         "rep_activity",
         ["activities_7d", "activities_30d", "days_since_activity"],
-        phrase("{} in 30 days, {} of them this week", counted("activities_30d", "activity", "activities"), "activities_7d"),
+        phrase("{} in 30 days, {} in the last 7", counted("activities_30d", "activity", "activities"), "activities_7d"),
     ),
     Factor(
         "deal_age",
@@ -89,7 +89,9 @@ FACTORS = (
         ["amount_log", "amount_missing", "product_tier"],
         phrase("{} tier, {}", "product_tier", phrase("worth {}", dollars("amount_usd"), if_null="no amount yet")),
     ),
-    Factor("company", ["industry", "size_band", "region"], phrase("{}, size {}, in {}", "industry", "size_band", "region")),
+    Factor(
+        "company", ["industry", "size_band", "region"], phrase("{}, size {}, in {}", "industry", "size_band", "region")
+    ),
     Factor("lead_source", ["source", "deal_type"], phrase("{} with source {}", "deal_type", "source")),
     Factor(
         "owner_record",
@@ -100,6 +102,7 @@ FACTORS = (
 
 TOP_REASONS = """transform(
     reasons, it -> struct(it.factor, it.effect, bround(abs(it.contribution), 2) AS strength, it.detail))"""
+REASONS_IN_WORDS = "transform(top_reasons, it -> struct(it.factor, it.effect, it.detail))"
 
 RISKS = {
     "overdue": "is_close_date_past",
@@ -134,15 +137,13 @@ def stuck_thresholds(training: DataFrame) -> DataFrame:
 
     `percentile` keeps one counter per distinct value, and the calendar bounds the distinct numbers of days.
     """
-    won_days = training.where("label = 1 AND days_in_stage IS NOT NULL")
-    per_deal = won_days.groupBy("stage", "deal_id").agg(*exprs("collect_list(days_in_stage) AS durations"))
     return (
-        per_deal.selectExpr("stage", "posexplode(durations) AS (place, days_in_stage)")
+        training.where("label = 1 AND days_in_stage IS NOT NULL")
         .groupBy("stage")
         .agg(
             *exprs(
                 "count(*) AS deal_days",
-                "count_if(place = 0) AS won_deals",
+                "count(DISTINCT deal_id) AS won_deals",
                 f"percentile(days_in_stage, {STUCK_QUANTILE}) AS stuck_after_days",
             )
         )

@@ -79,6 +79,7 @@ def baselines(snapshots: DataFrame, deals: DataFrame, days: Sequence[ForecastDay
     )
     won_per_day = deals.where("is_won").groupBy(F.col("closed_date").alias("day")).agg(F.sum("amount_usd").alias("usd"))
     from_wins = won_per_day.join(_days_after(forecasts, "forecast_date - horizon_days", "2 * horizon_days"), "day")
+    won_afterwards = total("if(day > forecast_date, usd, NULL)")
     return (
         union_all([forecasts, from_reps, from_wins])
         .groupBy(*KEY)
@@ -88,13 +89,15 @@ def baselines(snapshots: DataFrame, deals: DataFrame, days: Sequence[ForecastDay
                 "count(open_deals) AS open_deals",
                 f"{total('rep_weighted_usd')} AS rep_weighted_usd",
                 f"{total('if(day <= forecast_date, usd, NULL)')} AS run_rate_usd",
-                f"if(forecast_date < {literal(as_of)}, {total('if(day > forecast_date, usd, NULL)')}, NULL) AS actual_usd",
+                f"if(forecast_date < {literal(as_of)}, {won_afterwards}, NULL) AS actual_usd",
             )
         )
     )
 
 
-def new_deal_estimates(deals: DataFrame, leads: DataFrame, days: Sequence[ForecastDay], start: date | None) -> DataFrame:
+def new_deal_estimates(
+    deals: DataFrame, leads: DataFrame, days: Sequence[ForecastDay], start: date | None
+) -> DataFrame:
     """Per forecast, the revenue from deals that don't exist yet: past revenue per lead times recent leads.
 
     Past periods are as long as the horizon and count the deals that were both created and won within them.
@@ -139,10 +142,10 @@ def amount_ratios(snapshots: DataFrame, days: Sequence[ForecastDay]) -> DataFram
         .groupBy("horizon_days", F.expr("snapshot_date + horizon_days AS known_on"))
         .agg(*exprs(f"{total('outcome_won_amount_usd')} AS final_usd", "sum(amount_usd) AS recorded_usd"))
     )
-    known_so_far = "OVER (PARTITION BY horizon_days ORDER BY known_on)"
+    so_far = "OVER (PARTITION BY horizon_days ORDER BY known_on)"
     return (
         union_all([_table(snapshots.sparkSession, days).selectExpr("*", "forecast_date AS known_on"), drift])
-        .selectExpr(*KEY, f"try_divide(sum(final_usd) {known_so_far}, sum(recorded_usd) {known_so_far}) AS amount_ratio")
+        .selectExpr(*KEY, f"try_divide(sum(final_usd) {so_far}, sum(recorded_usd) {so_far}) AS amount_ratio")
         .where("forecast_date IS NOT NULL")
     )
 

@@ -65,7 +65,7 @@ FACTORS = (
     _category_factor("region", "based in {}"),
     _category_factor("seniority", "contact's seniority is {}"),
     Factor("customer", ["is_existing_customer"], "if(is_existing_customer, 'has bought before', 'has not bought yet')"),
-    Factor("job_title", ["job_title_missing"], "if(job_title_missing, 'no job title on record', 'job title on record')"),
+    Factor("job_title", ["job_title_missing"], "if(job_title_missing, 'job title unknown', 'job title on record')"),
     Factor("age", ["age_log"], phrase("open for {}", counted("days_since_created", "day"))),
     Factor(
         "rep_effort",

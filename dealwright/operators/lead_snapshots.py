@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from dealwright.functions.dates import days_between
 from dealwright.functions.sql import literal
 from dealwright.operators import engagement
-from dealwright.operators.contacts import with_master
+from dealwright.operators.contacts import pointed_at_master
 from dealwright.operators.joins import lookup
 from dealwright.operators.timeline import Measures, Tally, build_spans, each_day
 
@@ -63,10 +63,8 @@ def daily_snapshots(
     `accounts` are the clean accounts, `masters` the contact map and `people` the merged contacts.
     """
     companies = accounts.select("account_id", "industry", "size_band", "region", "customer_since")
-    persons = people.selectExpr(
-        "contact_id AS master_contact_id", "contact_id", "seniority", "job_title IS NULL AS job_title_missing"
-    )
-    with_person = lookup(with_master(lifetimes, masters).drop("contact_id"), persons, "master_contact_id", "inner")
+    persons = people.selectExpr("contact_id", "seniority", "job_title IS NULL AS job_title_missing")
+    with_person = lookup(pointed_at_master(lifetimes, masters), persons, "contact_id", "inner")
     described = lookup(with_person, companies, "account_id", "inner")
     return _engaged_days(described.select(*_LIFETIME, *_TRAITS, "customer_since", *_OUTCOMES), facts).selectExpr(
         *KEY,

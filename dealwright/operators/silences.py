@@ -18,7 +18,7 @@ def alerts(deals: DataFrame) -> DataFrame:
     open day with a response, and `ended_on` is the next such day.
     """
     later_responses = "filter(response_days, day -> day > first_day AND day <= last_day)"
-    silences = "inline(transform(starts, (day, place) -> struct(day AS silent_since, get(starts, place + 1) AS ended_on)))"
+    silences = "inline(transform(starts, (day, n) -> struct(day AS silent_since, get(starts, n + 1) AS ended_on)))"
     return (
         deals.selectExpr("deal_id", "last_day", f"sort_array(array_append({later_responses}, first_day)) AS starts")
         .selectExpr("deal_id", "last_day", silences)

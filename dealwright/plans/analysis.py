@@ -27,20 +27,24 @@ class Analysis:
     Where `export` is a loaded copy, `delivery` is the folder it came from, which may also hold briefings.
     """
 
-    def __init__(self, export: Export, warehouse: Warehouse, delivery: Export | None = None):
+    def __init__(self, export: Export, warehouse: Warehouse | None = None, delivery: Export | None = None):
         self.spark = export.spark
         self.export = export
         self.delivery = delivery or export
-        self.warehouse = warehouse
         self.stored: set[str] = set()
+        self._warehouse = warehouse
         self._results: dict[Any, Any] = {}
         self._locks: dict[Any, Lock] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, export_dir: str, output_dir: str | None = None) -> "Analysis":
         """Start from an export alone. Tables are published to `output_dir`, or else to a temporary folder."""
-        warehouse = Warehouse(spark, output_dir) if output_dir else Warehouse.temporary(spark)
-        return cls(Export(spark, export_dir), warehouse)
+        return cls(Export(spark, export_dir), Warehouse(spark, output_dir) if output_dir else None)
+
+    @property
+    def warehouse(self) -> Warehouse:
+        """Where tables are published."""
+        return self._warehouse or self.once("warehouse", partial(Warehouse.temporary, self.spark))
 
     @property
     def as_of(self) -> date:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.sql import literal
 from dealwright.models.boosting import fit_boosting
-from dealwright.models.logistic import Target, fit_logistic_models, score_by_key
+from dealwright.models.design import Target
+from dealwright.models.logistic import fit_logistic_models, score_by_key
 from dealwright.models.selection import BOOSTING, LOGISTIC, Choice
 from dealwright.operators import forecast, labels
 from dealwright.operators.deal_scores import INPUTS

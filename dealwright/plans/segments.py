@@ -43,7 +43,7 @@ def standardised(analysis: Analysis) -> DataFrame:
 
 @contextmanager
 def _points(analysis: Analysis) -> Iterator[tuple[Batches, Coreset]]:
-    points = kmeans.distinct_points(standardised(analysis), "account_id", COORDINATES)
+    points = materialize(kmeans.distinct_points(standardised(analysis), "account_id", COORDINATES))
     with cached_batches(points) as batches:
         yield batches, kmeans.draw_coreset(points, COORDINATES)
 

@@ -40,9 +40,12 @@ def open_set_reconciliation(spark: SparkSession, export_dir: str) -> DataFrame:
     )
 
 
-def data_checks_gate(spark: SparkSession, export_dir: str) -> DataFrame:
-    """All 26 checks on the clean tables and snapshots. `checks.Verdict` turns the rows into a decision."""
-    return quality.gate_checks(Analysis.of(spark, export_dir))
+def data_checks_gate(spark: SparkSession, export_dir: str, enforce: bool = False) -> DataFrame:
+    """All 26 checks on the clean tables and snapshots. With `enforce`, any failure raises once all have run."""
+    verdict = quality.verdict(Analysis.of(spark, export_dir))
+    if enforce:
+        verdict.enforce()
+    return verdict.table(spark)
 
 
 def quality_report(spark: SparkSession, export_dir: str) -> DataFrame:

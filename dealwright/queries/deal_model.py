@@ -11,6 +11,7 @@ from dealwright.operators import deal_scores, labels
 from dealwright.operators.deal_snapshots import KEY
 from dealwright.plans import base, deals
 from dealwright.plans.analysis import Analysis
+from dealwright.sources.scratch import materialize
 
 _LABELLED = (*KEY, "created_date", "label", "weight")
 
@@ -90,7 +91,7 @@ def deal_top_band_audit(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def deal_outside_benchmark(spark: SparkSession, export_dir: str, benchmark_path: str) -> DataFrame:
-    """The backtested model's AUC on a deal's first day next to that of a Parquet file of `deal_id` and `probability`."""
+    """The backtested model's AUC on deals' first days next to that of a Parquet file of `deal_id` and `probability`."""
     tested = deals.backtest_chances(Analysis.of(spark, export_dir))
     compared = against_benchmark_file(tested, benchmark_path, "deal_id")
     return compared.withColumnsRenamed({"cases": "deals", "successes": "won_deals"})
@@ -98,7 +99,7 @@ def deal_outside_benchmark(spark: SparkSession, export_dir: str, benchmark_path:
 
 def rep_probability_metrics(spark: SparkSession, export_dir: str) -> DataFrame:
     """The reps' own probabilities, judged on the same test rows and by the same measures as the model."""
-    return evaluation.counted_quality(_rep_chances(spark, export_dir), "deal")
+    return evaluation.counted_quality(materialize(_rep_chances(spark, export_dir)), "deal")
 
 
 def rep_probability_calibration(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,30 +1,31 @@
 """The parts of the revenue forecast, for the export day and for every day of the backtest."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.operators import forecast
 from dealwright.plans import base, revenue
 from dealwright.plans.analysis import Analysis
+from dealwright.sources.scratch import materialize
 
 
 def forecast_baselines(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per forecast: the rep-weighted and the run-rate figure, and what was really won."""
-    analysis, snapshots, start = _history(spark, export_dir)
-    return forecast.baselines(snapshots, base.tidy_deals(analysis), revenue.all_days(analysis, start), analysis.as_of)
+    analysis = Analysis.of(spark, export_dir)
+    snapshots, days = _history(analysis, "probability_pct", "expected_close_date")
+    return forecast.baselines(snapshots, base.tidy_deals(analysis), days, analysis.as_of)
 
 
 def new_deal_revenue_estimates(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per forecast: the revenue to expect from deals that don't exist yet, and the figures behind it."""
-    analysis, _, start = _history(spark, export_dir)
-    return revenue.new_deal_estimates(analysis, start)
+    analysis = Analysis.of(spark, export_dir)
+    return revenue.new_deal_estimates(analysis, revenue.first_day(base.deal_days(analysis)))
 
 
 def deal_expected_amounts(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Per forecast and open deal: its amount corrected for the usual drift, or a stand-in where it has none."""
-    analysis, snapshots, start = _history(spark, export_dir)
-    amounts = revenue.expected_amounts(analysis, snapshots, revenue.all_days(analysis, start))
+    """Per forecast and open deal: its amount corrected for the usual drift, or its tier's median if it has none."""
+    analysis = Analysis.of(spark, export_dir)
+    outcome = ("outcome_is_won", "outcome_won_amount_usd", "outcome_days_until_close")
+    amounts = revenue.expected_amounts(analysis, *_history(analysis, "deal_id", "product_tier", *outcome))
     return amounts.select(*forecast.KEY, "deal_id", "amount_ratio", "basis", "expected_amount")
 
 
@@ -43,7 +44,7 @@ def forecast_accuracy(spark: SparkSession, export_dir: str) -> DataFrame:
     return revenue.accuracy(Analysis.of(spark, export_dir))
 
 
-def _history(spark: SparkSession, export_dir: str) -> tuple[Analysis, DataFrame, date | None]:
-    analysis = Analysis.of(spark, export_dir)
-    snapshots = base.deal_days(analysis)
-    return analysis, snapshots, revenue.first_day(snapshots)
+def _history(analysis: Analysis, *columns: str) -> tuple[DataFrame, list[forecast.ForecastDay]]:
+    """Some columns of the deal snapshots, computed once, and the forecast days that follow from their dates."""
+    snapshots = materialize(base.deal_days(analysis).select("snapshot_date", "amount_usd", *columns))
+    return snapshots, revenue.all_days(analysis, revenue.first_day(snapshots))

@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealwright.operators import deal_snapshots, lead_snapshots, reports
+from dealwright.operators import deal_snapshots, engagement, lead_snapshots, reports
 from dealwright.plans import base, deals
 from dealwright.plans.analysis import Analysis
 
 
+def daily_activity_counts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Activities, rep touches, buyer responses and meetings of every lead and deal on each day that it had any."""
+    return engagement.daily_counts_by_object(base.activity_facts(Analysis.of(spark, export_dir), "lead_id", "deal_id"))
+
+
 def deal_end_of_day_state(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each deal's state after its last change of a day, with its pushes so far and when it entered its stage."""
     return base.deal_day_states(Analysis.of(spark, export_dir))

@@ -50,7 +50,8 @@ def lead_model_comparison(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def lead_score_reasons(spark: SparkSession, export_dir: str) -> DataFrame:
     """The three factors that move each open lead's score most."""
-    reasons = leads.explained(Analysis.of(spark, export_dir)).selectExpr("lead_id", "posexplode(reasons) AS (place, it)")
+    explained = leads.explained(Analysis.of(spark, export_dir))
+    reasons = explained.selectExpr("lead_id", "posexplode(reasons) AS (place, it)")
     return reasons.selectExpr("lead_id", "place + 1 AS reason_rank", "it.*")
 
 

@@ -26,7 +26,9 @@ def deal_actions(spark: SparkSession, export_dir: str) -> DataFrame:
 def customer_actions(spark: SparkSession, export_dir: str) -> DataFrame:
     """An onboarding check or an expansion pitch for each customer without an open deal."""
     analysis = Analysis.of(spark, export_dir)
-    customers, days, benchmarks = analysis.together(segments.customer_accounts, base.deal_days, recommendations.benchmarks)
+    customers, days, benchmarks = analysis.together(
+        segments.customer_accounts, base.deal_days, recommendations.benchmarks
+    )
     return actions.customer_actions(customers, base.on_export_day(analysis, days), benchmarks).drop("reason")
 
 

@@ -1,6 +1,7 @@
 -- uses: stages, contact_master_map, clean_activities, clean_deal_history
 SELECT deal_id, deal_name, account_id,
-    (SELECT master_contact_id FROM contact_master_map WHERE contact_id = deals.primary_contact_id) AS primary_contact_id,
+    (SELECT master_contact_id FROM contact_master_map WHERE contact_id = deals.primary_contact_id)
+        AS primary_contact_id,
     lead_id, owner_rep_id, deal_type,
     coalesce(source, if(deal_type = 'Expansion', 'existing_customer', 'unknown')) AS source,
     product_tier, stage, stage_order, amount_usd, probability_pct, expected_close_date,

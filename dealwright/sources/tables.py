@@ -62,7 +62,7 @@ class Table:
         if not self.exists():
             to_empty = [f"{self.path}/{PARTITION_COLUMN}=all"]
         for folder in to_empty:
-            self.spark.createDataFrame([], rows.schema).coalesce(1).write.parquet(folder, mode="overwrite")
+            rows.limit(0).write.parquet(folder, mode="overwrite")
 
     def _folders(self) -> dict[str, str]:
         prefix = f"{PARTITION_COLUMN}="

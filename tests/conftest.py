@@ -13,6 +13,8 @@ from tests.support.exports import awkward_tables, write_export
 
 SETTINGS = {
     "spark.driver.memory": "6g",
+    # Tests run many tiny jobs, which end long before the JVM's optimising compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }

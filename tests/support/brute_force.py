@@ -46,7 +46,8 @@ class Logistic:
     def contribution(self, rows: pd.DataFrame, inputs: list[str], weighted: bool) -> np.ndarray:
         """What some inputs add to the log-odds, compared with the average training row."""
         columns = [name for name in inputs if name in self.numbers]
-        columns += [f"{name}_{value}" for name in inputs if name in self.categories for value in set(self.training[name])]
+        for name in set(inputs) & set(self.categories):
+            columns += [f"{name}_{value}" for value in self.training[name].unique()]
         weights = self.training.weight if weighted else None
         centre = np.average(self.encode(self.training)[columns], axis=0, weights=weights)
         return (self.encode(rows)[columns] - centre).to_numpy() @ self.effects[columns].to_numpy()

@@ -31,7 +31,7 @@ def at(ago: int, clock: time = time(12)) -> datetime:
 
 
 DEFAULTS = {
-    "sales_reps": {"name": "Rep", "email": "rep@example.test", "region": "EMEA", "hire_date": day(900), "is_active": True},
+    "sales_reps": {"name": "Rep", "email": "r@example.com", "region": "EMEA", "hire_date": day(900), "is_active": True},
     "accounts": {"account_name": "Company", "region": "EMEA", "owner_rep_id": 1, "created_at": at(900)},
     "contacts": {"account_id": 1, "created_at": at(900)},
     "leads": {
@@ -66,7 +66,13 @@ DEFAULTS = {
         "expected_close_date": day(-30),
         "owner_rep_id": 1,
     },
-    "activities": {"activity_at": at(5), "activity_type": "email", "direction": "outbound", "rep_id": 1, "account_id": 1},
+    "activities": {
+        "activity_at": at(5),
+        "activity_type": "email",
+        "direction": "outbound",
+        "rep_id": 1,
+        "account_id": 1,
+    },
     "stored_briefings": {"deal_id": 1, "deal_name": "Deal", "generated_on": day(1), "model": "scribe"},
     "export_info": {},
 }
@@ -114,6 +120,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 class _Draw(random.Random):
     OPEN_STAGES = ("Prospecting", "Qualified", "Demo", "Proposal", "Negotiation")
+    DEAL_DURATIONS = (-4, 0, 1, 12, 30, 31, 55, 90, 130)
 
     def one_of(self, *values):
         return self.choice(values)
@@ -130,7 +137,8 @@ class _Draw(random.Random):
 
     def rep(self, rep_id: int) -> dict:
         left = self.one_of(None, day(40))
-        return {"rep_id": rep_id, "hire_date": day(self.one_of(700, -3)), "termination_date": left, "is_active": rep_id != 2}
+        hired = day(self.one_of(700, -3))
+        return {"rep_id": rep_id, "hire_date": hired, "termination_date": left, "is_active": rep_id != 2}
 
     def account(self, account_id: int) -> dict:
         return {
@@ -181,7 +189,8 @@ class _Draw(random.Random):
         }
 
     def deal(self, deal_id: int) -> dict:
-        ago = self.one_of(self.randrange(-3, 40), self.randrange(420), self.randrange(420), self.one_of(199, 200, 289, 290))
+        recent = self.randrange(-3, 40)
+        ago = self.one_of(recent, self.randrange(420), self.randrange(420), self.one_of(199, 200, 289, 290))
         stage = self.one_of(self.choice(self.OPEN_STAGES), "Closed Won", "Closed Lost") if deal_id % 25 else "On Hold"
         is_closed = stage.startswith("Closed") != (self.random() < 0.1)
         has_closing_time = is_closed != (self.random() < 0.1)
@@ -195,7 +204,7 @@ class _Draw(random.Random):
             "product_tier": self.one_of("Starter", "Growth") if deal_id % 40 else f"Custom {deal_id}",
             "stage": stage,
             "created_at": self.moment(ago),
-            "closed_at": self.moment(ago - self.one_of(-4, 0, 1, 12, 30, 31, 55, 90, 130)) if has_closing_time else None,
+            "closed_at": self.moment(ago - self.choice(self.DEAL_DURATIONS)) if has_closing_time else None,
             "is_closed": is_closed,
             "is_won": (stage == "Closed Won") != (self.random() < 0.1),
             "lost_reason": self.one_of(None, "", "Price"),

@@ -2,12 +2,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 
-from dealwright.models import batches
+from dealwright.models import batches, logistic
+from dealwright.models.design import Target
 from dealwright.models.inputs import Factor, Inputs
-from dealwright.models.logistic import Target, fit_logistic, fit_logistic_models
+from dealwright.models.logistic import fit_logistic, fit_logistic_models
 from tests.support.brute_force import Logistic
 from tests.support.exports import day
 
@@ -54,16 +53,16 @@ def test_it_finds_the_textbook_optimum(model, table, examples):
     assert chances(model, table) == pytest.approx(expected.chances(examples), abs=1e-4)
 
 
-def test_it_agrees_with_mllib(spark, model, examples):
-    encoded = Logistic(examples, CATEGORIES, NUMBERS).encode(examples)
-    columns = [f"x{number}" for number in range(encoded.shape[1])]
-    rows = encoded.set_axis(columns, axis=1).assign(label=examples.label, weight=examples.weight)
-    assembled = VectorAssembler(inputCols=columns, outputCol="features").transform(
-        spark.createDataFrame(pa.Table.from_pandas(rows)).coalesce(1)
-    )
-    estimator = LogisticRegression(weightCol="weight", regParam=2 / rows.weight.sum(), standardization=False, tol=1e-10)
-    expected = dict(zip(encoded.columns, estimator.fit(assembled).coefficients, strict=True))
-    assert model.effects() == pytest.approx(expected, abs=1e-3)
+def test_mllib_finds_the_same_optimum_where_a_category_holds_free_text(spark, examples):
+    wordy = examples.assign(colour=[f"shade {number % 300}" for number in examples.id])
+    table = spark.createDataFrame(pa.Table.from_pandas(wordy)).coalesce(1)
+    fitted, unfitted = fit_logistic_models(table, INPUTS, [Target(), Target(through=day(999))], weight="weight")
+    expected = Logistic(wordy, CATEGORIES, NUMBERS)
+    assert fitted.design.width > logistic.MAX_NEWTON_WIDTH
+    assert fitted.effects() == pytest.approx(expected.effects.to_dict(), abs=1e-3)
+    assert chances(fitted, table) == pytest.approx(expected.chances(wordy), abs=1e-3)
+    assert fitted.solution.weighted_means[1] == pytest.approx(np.average(wordy["size"], weights=wordy.weight))
+    assert set(chances(unfitted, table)) == {0.0}
 
 
 def test_models_fitted_together_see_only_their_own_rows(table, examples):
@@ -75,7 +74,8 @@ def test_models_fitted_together_see_only_their_own_rows(table, examples):
         (flipped, unweighted[unweighted.snapshot_date <= day(10)].eval("label = 1 - label")),
     ):
         assert "late" not in set(own_rows.colour)
-        assert chances(fitted, table) == pytest.approx(Logistic(own_rows, CATEGORIES, NUMBERS).chances(examples), abs=1e-4)
+        expected = Logistic(own_rows, CATEGORIES, NUMBERS)
+        assert chances(fitted, table) == pytest.approx(expected.chances(examples), abs=1e-4)
 
 
 def test_without_both_labels_every_chance_is_the_label_seen(table):

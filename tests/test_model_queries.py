@@ -64,7 +64,7 @@ def test_lead_effects_and_their_highlights(ask, leads):
     highlights = ask(lead_model.lead_driver_highlights).orderBy("position").collect()
     by_effect = leads.model.effects.sort_values(ascending=False).index.tolist()
     assert [row.feature for row in highlights] == by_effect[:6] + by_effect[-6:]
-    assert [(row.position, row.side) for row in highlights] == [(n, "top" if n <= 6 else "bottom") for n in range(1, 13)]
+    assert [(row.position, row.side) for row in highlights] == list(enumerate(["top"] * 6 + ["bottom"] * 6, start=1))
 
 
 def test_lead_reasons(ask, leads):
@@ -132,7 +132,8 @@ def test_deal_reasons(ask, deals):
     assert Counter(reason.deal_id for reason in reasons) == dict.fromkeys(expected.index, 3)
     for reason in reasons:
         own = expected.loc[reason.deal_id]
-        assert reason.strength * {"raises": 1, "lowers": -1}[reason.effect] == pytest.approx(own[reason.factor], abs=0.006)
+        sign = {"raises": 1, "lowers": -1}[reason.effect]
+        assert sign * reason.strength == pytest.approx(own[reason.factor], abs=0.006)
         assert reason.strength == pytest.approx(own.abs().nlargest(3).iloc[reason.reason_rank - 1], abs=0.006)
         assert reason.detail
 
@@ -177,4 +178,5 @@ def test_forecast_accuracy(ask, plain):
         FROM backtest
         UNPIVOT (usd FOR method IN (forecast_usd AS model, rep_weighted_usd AS rep_weighted, run_rate_usd AS run_rate))
         GROUP BY ALL"""
-    assert_same_rows(ask(forecasting.forecast_accuracy), plain.run(expected, backtest=ask(forecasting.forecast_backtest)))
+    backtest = ask(forecasting.forecast_backtest)
+    assert_same_rows(ask(forecasting.forecast_accuracy), plain.run(expected, backtest=backtest))

@@ -1,8 +1,11 @@
 import pytest
 
-from dealwright.models.boosting import fit_boosting
+from dealwright.models.boosting import TREE_DEPTH, fit_boosting
 from dealwright.models.inputs import Inputs
-from dealwright.models.selection import BASELINE, BOOSTING, LOGISTIC, better_kind, compare_models
+from dealwright.models.selection import BASELINE, BOOSTING, LOGISTIC, Choice, better_kind, compare_models
+from dealwright.plans import deals, leads, revenue
+from dealwright.plans.analysis import Analysis
+from dealwright.sources.metrics import save_metrics
 from tests.support.compare import assert_same_rows, rows_of
 
 INPUTS = Inputs(["colour"], {"size": "size"})
@@ -48,3 +51,21 @@ def test_boosting_must_be_clearly_better():
     assert better_kind(0.5, 0.494) == BOOSTING
     assert better_kind(0.5, 0.496) == LOGISTIC
     assert better_kind(None, None) == LOGISTIC
+
+
+def test_boosted_scores_keep_the_logistic_models_reasons(shared_analysis):
+    for plans, key, score in ((leads, "lead_id", "score"), (deals, "deal_id", "win_probability_pct")):
+        logistic = plans.scores(shared_analysis).toArrow()
+        boosted = plans.scores_by(shared_analysis, Choice(BOOSTING, trees=1)).toArrow()
+        assert set(boosted["model"].to_pylist()) == {BOOSTING}
+        assert 1 < len(boosted[score].unique()) <= 2**TREE_DEPTH
+        assert_same_rows(boosted.select([key, "top_reasons"]), logistic.select([key, "top_reasons"]))
+
+
+def test_the_forecast_uses_the_kind_that_deal_scoring_stored(spark, awkward_export):
+    analysis = Analysis.of(spark, awkward_export)
+    assert revenue.model_choice(analysis) == Choice(LOGISTIC)
+    save_metrics(analysis.warehouse, "win_probability", analysis.as_of, {"chosen_model": BOOSTING, "boosted_trees": 1})
+    per_horizon = revenue.close_forecast(analysis).toPandas().groupby("horizon_days").p_won
+    assert per_horizon.size().to_dict() == dict.fromkeys((30, 90), deals.open_deals(analysis).count())
+    assert per_horizon.nunique().between(2, 2**TREE_DEPTH).all()

@@ -45,9 +45,11 @@ def test_the_first_matching_deal_rule_wins(spark):
     defaults = {column.split()[0]: value for column, value in HEALTHY_DEAL.items()}
     cases = [defaults | changes for changes, _ in DEAL_CASES]
     deals = small_table(
-        spark, [(number, *case.values()) for number, case in enumerate(cases)], f"deal_id int, {', '.join(HEALTHY_DEAL)}"
+        spark, [(*case.values(), n) for n, case in enumerate(cases)], ", ".join([*HEALTHY_DEAL, "deal_id int"])
+    )
+    flagged = deals.selectExpr(
+        "deal_id", "win AS win_probability_pct", "rep AS rep_probability_pct", "flags AS risk_flags"
     )
-    flagged = deals.selectExpr("deal_id", "win AS win_probability_pct", "rep AS rep_probability_pct", "flags AS risk_flags")
     snapshots = deals.selectExpr(
         "deal_id",
         "1 AS account_id",
@@ -61,7 +63,9 @@ def test_the_first_matching_deal_rule_wins(spark):
         "overdue AS is_close_date_past",
         "pushes AS close_date_pushes",
     )
-    outlook = deals.selectExpr("deal_id", "stack(2, 30, soon, 1D, 90, 1D, 1000D) AS (horizon_days, p_won, expected_amount)")
+    outlook = deals.selectExpr(
+        "deal_id", "stack(2, 30, soon, 1D, 90, 1D, 1000D) AS (horizon_days, p_won, expected_amount)"
+    )
     decided = actions.deal_actions(flagged, snapshots, outlook).orderBy("deal_id").collect()
 
     assert [row.action for row in decided] == [action for _, action in DEAL_CASES]
@@ -78,7 +82,9 @@ def test_every_action_is_either_hygiene_or_has_an_urgency():
 
 def test_priority_comes_from_the_unrounded_value_and_halves_go_to_even(spark):
     rows = small_table(
-        spark, [(1, "call_today", 0.4), (2, "follow_up", 2.5), (3, "nurture", 7.0)], "id int, action string, value_usd double"
+        spark,
+        [(1, "call_today", 0.4), (2, "follow_up", 2.5), (3, "nurture", 7.0)],
+        "id int, action string, value_usd double",
     ).selectExpr("*", "1 AS account_id", "1 AS owner_rep_id", "'revenue' AS category", "'' AS reason")
     result = actions.prioritised(rows, "lead", "id")
     assert rows_of(result, "object_id", "value_usd", "priority") == [(1, 0.0, 1.0), (2, 2.0, 2.0), (3, 7.0, 4.0)]
@@ -91,7 +97,7 @@ def test_a_grade_follows_the_rounded_score(spark):
 
 def test_with_few_inputs_each_is_highlighted_once(spark):
     features = ["size_band_Micro_1", "source_", *list(lead_scores.INPUTS.numbers)[:6]]
-    effects = small_table(spark, [(name, -float(n)) for n, name in enumerate(features)], "feature string, effect double")
+    effects = small_table(spark, [(name, -n) for n, name in enumerate(features)], "feature string, effect double")
     rows = lead_scores.highlights(effects).orderBy("position").collect()
     assert [(row.feature, row.side) for row in rows] == list(zip(features, ["top"] * 6 + ["bottom"] * 2, strict=True))
     assert [row.label for row in rows[:3]] == ["Company size: Micro_1", "Lead source: ", "Company has bought before"]

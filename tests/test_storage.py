@@ -127,7 +127,10 @@ def test_a_save_replaces_only_its_own_models_metrics(spark, tmp_path):
     save_metrics(warehouse, "leads", TODAY, {"auc": 2 / 3, "cutoff": "12", "rate": None})
     save_metrics(warehouse, "deals", TODAY, {"auc": 0.5, "note": "draft"})
     save_metrics(warehouse, "deals", TODAY, {"kind": 'a "b"'})
-    assert load_metrics(warehouse) == {"deals": {"kind": 'a "b"'}, "leads": {"auc": 0.6667, "cutoff": "12", "rate": None}}
+    assert load_metrics(warehouse) == {
+        "deals": {"kind": 'a "b"'},
+        "leads": {"auc": 0.6667, "cutoff": "12", "rate": None},
+    }
     assert rows_of(decoded_metrics(warehouse), "metric", "value_text", "value_number") == [
         ("auc", None, 0.6667),
         ("cutoff", "12", None),

@@ -57,7 +57,9 @@ def test_a_model_that_stays_busy_is_not_asked_again():
     assert script.asked == [("main", 0), ("main", 5), ("main", 20), ("main", 50), ("spare", 55), ("spare", 60)]
 
 
-@pytest.mark.parametrize("text", ["no JSON", "[]", None, '{"situation": "s"}', '{"situation": "", "why": "w", "action": "a"}'])
+@pytest.mark.parametrize(
+    "text", ["no JSON", "[]", None, '{"situation": "s"}', '{"situation": "", "why": "w", "action": "a"}']
+)
 def test_an_unusable_answer_costs_only_that_request(text):
     script = Script(Reply(text), ServiceError("refused"), GOOD)
     first, second = script.drafts(2)
@@ -130,4 +132,5 @@ def test_without_a_key_every_request_fails_on_the_executors_but_the_job_does_not
     requests = spark.range(3).selectExpr("id AS position", "id AS deal_id", "'{}' AS request")
     client = chat_client.ChatClient("https://writer.example/chat", key_variable="NO_SUCH_KEY")
     drafts = HostedWriter(client, ["main"], lanes=2).write(requests).collect()
-    assert sorted((draft.deal_id, draft.failure) for draft in drafts) == [(n, "NO_SUCH_KEY is not set") for n in range(3)]
+    assert sorted(draft.deal_id for draft in drafts) == [0, 1, 2]
+    assert {draft.failure for draft in drafts} == {"NO_SUCH_KEY is not set"}
