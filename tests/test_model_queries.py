@@ -1,7 +1,6 @@
 """The queries that rest on a logistic model, against a textbook fit on the plain SQL's features and labels."""
 
 from collections import Counter
-from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,40 +11,7 @@ from dealwright.queries import deal_model, forecasting, lead_model, overview
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.exports import TODAY
-
-
-class Textbook:
-    """The features of leads or deals in memory, and models fitted on them."""
-
-    def __init__(self, plain, noun: str):
-        self.plain, self.noun, self.key = plain, noun, f"{noun}_id"
-        self.features = plain.result(f"{noun}_features").to_pandas()
-        inputs = self.features.drop(columns=["snapshot_date", self.key])
-        self.categories, self.numbers = list(inputs.select_dtypes(object)), list(inputs.select_dtypes("number"))
-        self.model = self.fit(self.rows("training_labels"))
-        self.today = self.on(TODAY)
-
-    def rows(self, labels: str) -> pd.DataFrame:
-        return self.features.merge(self.plain.result(f"{self.noun}_{labels}").to_pandas())
-
-    def on(self, day) -> pd.DataFrame:
-        return self.features[self.features.snapshot_date == day].set_index(self.key)
-
-    def fit(self, rows: pd.DataFrame) -> brute_force.Logistic:
-        return brute_force.Logistic(rows, self.categories, self.numbers)
-
-    def tested(self) -> pd.DataFrame:
-        splits = dict(list(self.rows("backtest_split").groupby("split")))
-        return splits["test"].assign(chance=self.fit(splits["train"]).chances)
-
-    def contributions(self, factors, weighted: bool) -> pd.DataFrame:
-        sums = {factor.name: self.model.contribution(self.today, factor.inputs, weighted) for factor in factors}
-        return pd.DataFrame(sums, self.today.index)
-
-    def chances_within(self, horizon: int, day) -> pd.Series:
-        rows = self.rows("horizon_labels").assign(weight=1)
-        known = rows[(rows.horizon_days == horizon) & (rows.snapshot_date <= day - timedelta(horizon))]
-        return pd.Series(self.fit(known).chances(self.on(day)), self.on(day).index)
+from tests.support.textbook import Textbook
 
 
 @pytest.fixture(scope="module")
