@@ -14,8 +14,8 @@ def clamped(value: str, low: float, high: float) -> str:
 
 
 def percent(share: str) -> str:
-    """A share from 0 to 1 as a percentage with one decimal."""
-    return f"bround(100 * {share}, 1)"
+    """A share from 0 to 1 as a percentage with one decimal. Unlike `bround`, `rint` needs no detour through text."""
+    return f"rint(100 * {share} * 10) / 10"
 
 
 def weighted_mean(value: str, weight: str = "weight") -> str:

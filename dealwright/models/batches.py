@@ -16,16 +16,22 @@ from dealwright.sources.scratch import ship_package
 # Partial sums are added up in a tree, about this many at a time.
 FAN_IN = 64
 
+PACKED_SCHEMA = "payload binary, texts array<struct<name: string, value: string>>"
+
 Summary = Callable[[pa.RecordBatch], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Batches:
-    """A table's rows as compressed Arrow batches, one per row of `packed`."""
+    """A table's rows as compressed Arrow batches, one per row of `packed`. Text is dictionary-encoded."""
 
     packed: DataFrame
     partitions: int
 
+    def text_values(self) -> list[tuple[str, str]]:
+        """Each (column, value) that occurs in a text column, sorted."""
+        return sorted(map(tuple, self.packed.selectExpr("inline(texts)").distinct().collect()))
+
     def add_up(self, summary: Summary, shape: tuple[int, ...]) -> np.ndarray:
         """The sum of `summary` over all batches; zeros if there are none."""
 
@@ -35,7 +41,8 @@ class Batches:
         def combine(packets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _summed(np.frombuffer(payload) for payload in _payloads(packets))
 
-        sums, partitions = self.packed.mapInArrow(summarise, "payload binary"), self.partitions
+        sums = self.packed.select("payload").mapInArrow(summarise, "payload binary")
+        partitions = self.partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
             sums = sums.repartition(partitions).mapInArrow(combine, "payload binary")
@@ -50,7 +57,7 @@ def cached_batches(rows: DataFrame) -> Iterator[Batches]:
     """
     ship_package(rows.sparkSession)
     # Spark would share one cache between plans that differ only in column names; the token keeps this one apart.
-    packed = rows.mapInArrow(_pack, "payload binary").withColumn("token", F.lit(uuid4().hex)).persist()
+    packed = rows.mapInArrow(_pack, PACKED_SCHEMA).withColumn("token", F.lit(uuid4().hex)).persist()
     try:
         yield Batches(packed, packed.rdd.getNumPartitions())
     finally:
@@ -64,11 +71,17 @@ def matrix(batch: pa.RecordBatch, columns: Iterable[str]) -> np.ndarray:
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    texts_type = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
     for batch in batches:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-            writer.write_batch(batch)
-        yield _packet(sink.getvalue().to_pybytes())
+        columns, texts = dict(zip(batch.column_names, batch.columns, strict=True)), []
+        for name, column in columns.items():
+            if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+                columns[name] = column.dictionary_encode()
+                texts += [(name, value) for value in columns[name].dictionary.to_pylist()]
+        encoded, sink = pa.record_batch(columns), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, encoded.schema, options=options) as writer:
+            writer.write_batch(encoded)
+        yield _packet(sink.getvalue().to_pybytes()).append_column("texts", pa.array([texts], texts_type))
 
 
 def _packet(payload: bytes) -> pa.RecordBatch:

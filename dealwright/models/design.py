@@ -5,10 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dealwright.functions.sql import literal, nested_constant
 from dealwright.models.inputs import Inputs
 
 # Log-odds beyond which the chance is exactly 0 or 1 in floating point.
@@ -30,13 +27,6 @@ class Design:
     inputs: Inputs
     levels: Sequence[tuple[str, str]]
 
-    @classmethod
-    def of(cls, rows: DataFrame, inputs: Inputs) -> "Design":
-        """The design with the category values that occur in `rows`."""
-        pairs = ", ".join(f"{literal(category)}, {category}" for category in inputs.categories)
-        seen = rows.selectExpr(f"stack({len(inputs.categories)}, {pairs})").distinct()
-        return cls(inputs, sorted(map(tuple, seen.collect())))
-
     @property
     def sources(self) -> list[str | None]:
         """The input that each encoded column comes from."""
@@ -52,15 +42,10 @@ class Design:
         """Where the numbers lie among the encoded columns."""
         return slice(1, 1 + len(self.inputs.numbers))
 
-    def select(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """The `kept` expressions and all inputs, with each category as the number of the encoded column it sets."""
-        columns = {}
-        for category in self.inputs.categories:
-            values = [value for name, value in self.levels if name == category]
-            before_first = self.sources.index(category) - 1 if values else 0
-            place = F.array_position(nested_constant(values, "array<string>"), F.col(category))
-            columns[category] = (place + before_first).cast("int")
-        return self.inputs.select(rows, *kept).withColumns(columns)
+    @property
+    def level_columns(self) -> dict[tuple[str, str], int]:
+        """The encoded column that each (category, value) sets."""
+        return {level: column for column, level in enumerate(self.levels, start=self.number_columns.stop)}
 
 
 @dataclass(frozen=True)

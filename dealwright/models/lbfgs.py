@@ -20,12 +20,12 @@ TOLERANCE = 1e-10
 
 
 def solve(rows: DataFrame, design: Design, targets: Sequence[Target]) -> list[Solution]:
-    """One solution per target. `rows` come from `Design.select`, and each target's label is one of their columns."""
-    level_columns = [str(column) for column in range(design.number_columns.stop, design.width)]
-    one_hot = CountVectorizerModel.from_vocabulary(level_columns, inputCol="_set", outputCol="_levels")
+    """One solution per target. `rows` have the inputs, `snapshot_date`, `weight` and each label as a column."""
+    vocabulary = [f"{category}={value}" for category, value in design.levels]
+    words = ", ".join(f"concat({literal(category + '=')}, {category})" for category in design.inputs.categories)
+    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_words", outputCol="_levels")
     assembler = VectorAssembler(inputCols=[*design.inputs.numbers, "_levels"], outputCol="_encoded")
-    listed = rows.selectExpr("*", f"CAST(array({', '.join(design.inputs.categories)}) AS ARRAY<STRING>) AS _set")
-    encoded = assembler.transform(one_hot.transform(listed))
+    encoded = assembler.transform(one_hot.transform(rows.selectExpr("*", f"array({words}) AS _words")))
     return concurrently(rows.sparkSession, [partial(_solve_one, encoded, design, target) for target in targets])
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.sql import literal, nested_constant
 from dealwright.models import lbfgs, newton
+from dealwright.models.batches import cached_batches
 from dealwright.models.design import Design, Solution, Target
 from dealwright.models.inputs import Factor, Inputs
 from dealwright.sources.scratch import small_table
@@ -89,15 +90,16 @@ def fit_logistic_models(
 
     A model that doesn't see both labels gives every row the label that it saw, or 0 without any rows.
     """
-    design = Design.of(rows, inputs)
     label_columns = {target.label: f"_label_{number}" for number, target in enumerate(targets)}
     labels = (f"{label} AS {column}" for label, column in label_columns.items())
-    solver = newton if design.width <= MAX_NEWTON_WIDTH else lbfgs
-    solutions = solver.solve(
-        design.select(rows, "snapshot_date", f"double({weight}) AS weight", *labels),
-        design,
-        [Target(label_columns[target.label], target.through) for target in targets],
-    )
+    examples = inputs.select(rows, "snapshot_date", f"double({weight}) AS weight", *labels)
+    on_columns = [Target(label_columns[target.label], target.through) for target in targets]
+    with cached_batches(examples) as batches:
+        design = Design(inputs, batches.text_values())
+        if design.width <= MAX_NEWTON_WIDTH:
+            solutions = newton.solve(batches, design, on_columns)
+        else:
+            solutions = lbfgs.solve(examples, design, on_columns)
     return [LogisticModel(design, solution) for solution in solutions]
 
 

@@ -11,9 +11,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from dealwright.models.batches import Batches, cached_batches, matrix
+from dealwright.models.batches import Batches, matrix
 from dealwright.models.design import Design, Solution, Target
 
 # A Newton step below this size, in standardised log-odds, leaves an error of about its square.
@@ -25,14 +24,13 @@ MAX_PASSES = 100
 BLOCK_ROWS = 1024
 
 
-def solve(rows: DataFrame, design: Design, targets: Sequence[Target]) -> list[Solution]:
-    """One solution per target. `rows` come from `Design.select`, and each target's label is one of their columns."""
-    with cached_batches(rows) as batches:
-        moments = batches.add_up(partial(_moments, design, targets), (len(targets), 4, design.width))
-        starts = [Solution.initial(design, sums) for sums in moments]
-        searches = [_Search(target, start) for target, start in zip(targets, starts, strict=True)]
-        _warm_start(batches, design, searches)
-        _advance_all(batches, design, searches, STEP_TOLERANCE)
+def solve(batches: Batches, design: Design, targets: Sequence[Target]) -> list[Solution]:
+    """One solution per target. The rows have the inputs, `snapshot_date`, `weight` and each label as a column."""
+    moments = batches.add_up(partial(_moments, design, targets), (len(targets), 4, design.width))
+    starts = [Solution.initial(design, sums) for sums in moments]
+    searches = [_Search(target, start) for target, start in zip(targets, starts, strict=True)]
+    _warm_start(batches, design, searches)
+    _advance_all(batches, design, searches, STEP_TOLERANCE)
     return [replace(search.start, coefficients=search.coefficients) for search in searches]
 
 
@@ -91,8 +89,11 @@ def _encode(design: Design, batch: pa.RecordBatch) -> np.ndarray:
     encoded = np.zeros((batch.num_rows, design.width))
     encoded[:, 0] = 1
     encoded[:, design.number_columns] = matrix(batch, design.inputs.numbers)
+    level_columns = design.level_columns
     for category in design.inputs.categories:
-        encoded[np.arange(batch.num_rows), batch.column(category).to_numpy()] = 1
+        values = batch.column(category)
+        columns = np.array([level_columns[category, value] for value in values.dictionary.to_pylist()])
+        encoded[np.arange(batch.num_rows), columns[values.indices.to_numpy()]] = 1
     return encoded
 
 

@@ -223,9 +223,9 @@ def prioritised(actions: DataFrame, object_type: str, key: str) -> DataFrame:
         "action",
         "category",
         "reason",
-        "bround(value_usd) AS value_usd",
+        "rint(value_usd) AS value_usd",
         f"{urgency} AS urgency",
-        f"bround(value_usd * {urgency}) AS priority",
+        f"rint(value_usd * {urgency}) AS priority",
     )
 
 
