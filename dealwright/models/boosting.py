@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from dealwright.functions.numbers import weighted_mean
 from dealwright.functions.sql import literal
 from dealwright.models.inputs import Inputs
+from dealwright.sources.scratch import ensure_checkpoint_folder
 
 MAX_TREES = 300
 LEARNING_RATE = 0.05
@@ -93,6 +94,7 @@ def fit_boosting(rows: DataFrame, inputs: Inputs, key: str, trees: int | None =
     )
     if counts.held_out:
         booster.setValidationIndicatorCol("held_out")
+    ensure_checkpoint_folder(rows.sparkSession)
     fitted = booster.fit(assembler.transform(indexer.transform(_in_fixed_order(examples, key, counts.fitted))))
     return BoostedModel(inputs, PipelineModel([indexer, assembler, fitted]), fitted.getNumTrees)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.crm import CLOSED_STAGES, SILENT_DAYS
 from dealwright.functions.dates import days_before
+from dealwright.functions.numbers import total
 from dealwright.functions.sql import exprs, first_match, is_in, literal, mapped, names_where
 from dealwright.operators.change_log import STATE_COLUMNS, current_state
 from dealwright.operators.cleaning import NO_REASON
@@ -89,6 +90,15 @@ class Verdict:
             raise DataChecksFailedError(", ".join(f"{name} ({rows} rows)" for name, rows in self.failures.items()))
 
 
+def _word(number: str) -> str:
+    """Distinct whole numbers are counted as bits of 64-bit words, so a run of ids or days is shuffled as few rows."""
+    return f"shiftright({number}, 6)"
+
+
+def _distinct_in_word(number: str) -> str:
+    return f"bit_count(bit_or(shiftleft(1L, int({number} & 63))))"
+
+
 def key_checks(tables: Tables) -> DataFrame:
     """One row per table that says whether its key is unique and never null."""
     keys = [
@@ -98,13 +108,15 @@ def key_checks(tables: Tables) -> DataFrame:
     even_if_empty = small_table(keys[0].sparkSession, [(name, 0) for name in tables], "table_name string, copies int")
     return (
         union_all([*keys, even_if_empty])
+        .groupBy("table_name", F.expr(f"{_word('key')} AS word"))
+        .agg(*exprs("sum(copies) AS copies", f"{_distinct_in_word('key')} AS distinct_keys"))
         .groupBy("table_name")
         .agg(
             *exprs(
                 f"{mapped('table_name', {name: key_of(name) for name in tables})} AS key_column",
                 "sum(copies) AS row_count",
-                "count(DISTINCT key) AS distinct_keys",
-                "sum(if(key IS NULL, copies, 0)) AS null_keys",
+                f"{total('distinct_keys')} AS distinct_keys",
+                "sum(if(word IS NULL, copies, 0)) AS null_keys",
             )
         )
         .selectExpr("*", "row_count - distinct_keys + null_keys AS bad_rows")
@@ -204,15 +216,13 @@ def _count_by(bad_rows: DataFrame, check_name: str) -> DataFrame:
 
 
 def _snapshot_findings(object_type: str, snapshots: DataFrame, is_not_open: str) -> DataFrame:
-    """Repeated and misplaced snapshots. An entity's days are shuffled as bit masks of 64 days, not as rows."""
-    masks = snapshots.groupBy(f"{object_type}_id", F.expr("shiftright(unix_date(snapshot_date), 6)")).agg(
-        *exprs(
-            "count(*) - bit_count(bit_or(shiftleft(1L, unix_date(snapshot_date) & 63))) AS repeated",
-            f"count_if({is_not_open}) AS not_open",
-        )
+    """The numbers of repeated snapshots and of those on days when their entity was not open."""
+    day = "unix_date(snapshot_date)"
+    words = snapshots.groupBy(f"{object_type}_id", F.expr(_word(day))).agg(
+        *exprs(f"count(*) - {_distinct_in_word(day)} AS repeated", f"count_if({is_not_open}) AS not_open")
     )
     return _totals(
-        masks, {f"{object_type}_snapshots_unique": "sum(repeated)", f"{object_type}_snapshots_open": "sum(not_open)"}
+        words, {f"{object_type}_snapshots_unique": "sum(repeated)", f"{object_type}_snapshots_open": "sum(not_open)"}
     )
 
 

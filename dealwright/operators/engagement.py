@@ -62,3 +62,8 @@ def totals(facts: DataFrame, key: str, as_of: date) -> DataFrame:
             "max(activity_date) FILTER (WHERE is_response) AS last_buyer_response_date",
         )
     )
+
+
+def account_engagement(facts: DataFrame, as_of: date) -> DataFrame:
+    """Per account, the recent counts and the latest days of `totals`."""
+    return totals(facts, "account_id", as_of).drop("activity_count", "buyer_responses")

@@ -14,10 +14,10 @@ def response_days(facts: DataFrame) -> DataFrame:
 def alerts(deals: DataFrame) -> DataFrame:
     """One row per silence that reached its 21st day while the deal was open.
 
-    `deals` has `first_day`, `last_day` and `response_days`. A silence starts on the first day and on every
-    open day with a response, and `ended_on` is the next such day.
+    `deals` has `first_day`, `last_day` and `response_days`, which is null without any. A silence starts on
+    the first day and on every open day with a response, and `ended_on` is the next such day.
     """
-    later_responses = "filter(response_days, day -> day > first_day AND day <= last_day)"
+    later_responses = "filter(coalesce(response_days, array()), day -> day > first_day AND day <= last_day)"
     silences = "inline(transform(starts, (day, n) -> struct(day AS silent_since, get(starts, n + 1) AS ended_on)))"
     return (
         deals.selectExpr("deal_id", "last_day", f"sort_array(array_append({later_responses}, first_day)) AS starts")

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -19,23 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries, sorted; none if the folder is missing."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's entries, fetched as they are needed; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one of the data files that Spark wrote into `folder`, if there is any."""
-    file_system, location = _locate(spark, folder)
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return f"{folder}/{name}"
-    return None
+    return next((f"{folder}/{name}" for name in names_in(spark, folder) if not name.startswith(("_", "."))), None)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

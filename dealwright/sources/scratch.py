@@ -40,6 +40,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def ensure_checkpoint_folder(spark: SparkSession) -> None:
+    """Give MLlib a place to cut its lineage, unless the application already has one."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 

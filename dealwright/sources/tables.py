@@ -5,7 +5,7 @@ job has succeeded, so a failed job leaves the earlier rows in place. A table wit
 partitioning has the single partition `part=all`.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -28,7 +28,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written, with or without rows."""
-        return bool(self._folders())
+        return any(self._folders())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or only those of some partitions."""
@@ -47,11 +47,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the content of the table, or of the given partitions, which must hold all of them."""
-        earlier_files = {
-            folder: files.any_data_file(self.spark, folder)
-            for partition, folder in self._folders().items()
-            if partitions is None or partition in partitions
-        }
+        earlier_files = {folder: files.any_data_file(self.spark, folder) for folder in self._folders(partitions)}
         (
             rows.selectExpr("*", f"{self.partition_by} AS {PARTITION_COLUMN}")
             .write.option("partitionOverwriteMode", "dynamic")
@@ -60,14 +56,19 @@ class Table:
         # A dynamic overwrite passes over partitions that get no rows, and leaves no schema if none gets any.
         to_empty = [folder for folder, file in earlier_files.items() if file and files.exists(self.spark, file)]
         if not self.exists():
-            to_empty = [f"{self.path}/{PARTITION_COLUMN}=all"]
+            to_empty = [self._folder_of("all")]
         for folder in to_empty:
             rows.limit(0).write.parquet(folder, mode="overwrite")
 
-    def _folders(self) -> dict[str, str]:
-        prefix = f"{PARTITION_COLUMN}="
-        return {
-            unquote(name.removeprefix(prefix)): f"{self.path}/{name}"
-            for name in files.names_in(self.spark, self.path)
-            if name.startswith(prefix)
-        }
+    def put_partition(self, rows: DataFrame, number: int) -> None:
+        """Make `rows` a numbered partition of their own, without looking at the others."""
+        rows.write.parquet(self._folder_of(number), mode="overwrite")
+
+    def _folder_of(self, partition: str | int) -> str:
+        return f"{self.path}/{PARTITION_COLUMN}={partition}"
+
+    def _folders(self, partitions: Collection[str] | None = None) -> Iterator[str]:
+        for name in files.names_in(self.spark, self.path):
+            column, _, value = name.partition("=")
+            if column == PARTITION_COLUMN and (partitions is None or unquote(value) in partitions):
+                yield self._folder_of(value)

@@ -4,7 +4,7 @@ Rows may be repeated and may be late by any length of time, so there is no water
 its date, and the result does not depend on arrival order or batch boundaries. Repeats are removed by id,
 which spreads evenly, and what remains is aggregated within each task before it is shuffled by key.
 
-Contacts, accounts, deals and the export day are static and come from an `Analysis` of the latest export.
+Contacts, accounts, deals and the export day are static and come from the `Analysis` of an export.
 """
 
 from collections.abc import Callable
@@ -53,9 +53,10 @@ def track_deal_state(history: DataFrame, target: Target, _static: Analysis) -> S
 
 def track_account_engagement(activities: DataFrame, target: Target, static: Analysis) -> StreamingQuery:
     """Keep each known account's last contact and its engagement since 90 days before the export day."""
+    target.pin("export_day", static.as_of.isoformat())
     facts = engagement.activity_facts(activities, "account_id").dropDuplicates(["activity_id"])
     return target.upsert(
-        engagement.totals(facts, "account_id", static.as_of).drop("activity_count", "buyer_responses"),
+        engagement.account_engagement(facts, static.as_of),
         ["account_id"],
         _id_range("account_id"),
         lambda changed: changed.join(static.raw("accounts"), "account_id", "left_semi"),
@@ -68,9 +69,10 @@ def track_silent_deals(activities: DataFrame, target: Target, static: Analysis)
     The state is each deal's set of response days, which the calendar bounds and repeats don't change. The
     table starts out as if no buyer had ever responded; every response then redoes the alerts of its deal.
     """
+    target.pin("export_day", static.as_of.isoformat())
     lifetimes, table = base.deal_lifetimes(static), target.table(_id_range("deal_id"))
     if not target.has_started():
-        table.replace(silences.alerts(lifetimes.selectExpr("*", "CAST(array() AS ARRAY<DATE>) AS response_days")))
+        table.replace(silences.alerts(lifetimes.selectExpr("*", "CAST(NULL AS ARRAY<DATE>) AS response_days")))
     return target.upsert(
         silences.response_days(engagement.activity_facts(activities, "deal_id")),
         ["deal_id"],

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dealwright.sources import files
-from dealwright.sources.tables import Table
+from dealwright.sources.tables import UNPARTITIONED, Table
 
 # Exact deduplication remembers every id, which outgrows the heap that the default state store lives on.
 STATE_SETTINGS = {
@@ -33,25 +33,29 @@ class Target:
     folder: str
     until_drained: bool = False
 
-    def table(self, partition_by: str) -> Table:
-        """The table, as written with that partitioning."""
+    def table(self, partition_by: str = UNPARTITIONED) -> Table:
+        """The table. Its partitioning matters only for writing."""
         return Table(self.spark, f"{self.folder}/table", partition_by)
 
     def read(self) -> DataFrame:
         """The rows that have been written so far."""
-        return Table(self.spark, f"{self.folder}/table").read()
+        return self.table().read()
 
     def has_started(self) -> bool:
         """Whether a stream has run on this target before."""
         return files.exists(self.spark, f"{self.folder}/checkpoint")
 
+    def pin(self, name: str, value: str) -> None:
+        """Record a value that the stream's state depends on, and refuse to resume with another."""
+        path = f"{self.folder}/{name}"
+        if not files.exists(self.spark, path):
+            files.write_file(self.spark, path, value.encode())
+        elif (pinned := files.read_text(self.spark, path)) != value:
+            raise ValueError(f"{self.folder} was built for the {name} {pinned}; use a new target for {value}")
+
     def append(self, new_rows: DataFrame, finish: Transform) -> StreamingQuery:
         """Add `finish` of each batch to the table. A batch is a partition, so a repeated one replaces itself."""
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.table(str(batch_id)).replace(finish(batch), partitions=[])
-
-        return self._start(new_rows, "append", write)
+        return self._start(new_rows, "append", lambda batch, number: self.table().put_partition(finish(batch), number))
 
     def upsert(
         self, changes: DataFrame, key: Sequence[str], partition_by: str, finish: Transform = lambda rows: rows

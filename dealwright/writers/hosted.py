@@ -40,6 +40,10 @@ class AccessDeniedError(ServiceError):
     """The credentials were refused, so no request can succeed."""
 
 
+class OutOfTimeError(Exception):
+    """The time budget leaves no room for another request."""
+
+
 class Reply(NamedTuple):
     """A model's answer and what it cost."""
 
@@ -115,10 +119,11 @@ class Lane:
                 return {"model": model, **_sentences(reply.text), **tokens}
             except (BusyError, UnknownModelError):
                 self.models.remove(model)
-            except (AccessDeniedError, TimeoutError) as error:
+            except (AccessDeniedError, OutOfTimeError) as error:
                 self.models, self.stop_reason = [], str(error)
                 break
-            except ServiceError as error:
+            except Exception as error:
+                # Failing the task would throw away the drafts that have been paid for so far.
                 failure = f"{model}: {error}"
         return {"failure": failure if self.models else self.stop_reason}
 
@@ -135,7 +140,7 @@ class Lane:
         now = writer.clock.now()
         start = max(now, self.next_request_at)
         if start >= self.deadline:
-            raise TimeoutError("time budget used up")
+            raise OutOfTimeError("time budget used up")
         writer.clock.sleep(start - now)
         self.next_request_at = start + 60 * writer.lanes / writer.requests_per_minute
         return writer.client.ask(model, INSTRUCTIONS, request, min(writer.request_seconds, self.deadline - start))

@@ -56,6 +56,12 @@ def test_a_null_key_counts_as_missing_and_as_not_distinct(spark):
     assert rows_of(key_checks({"deals": deals})) == [("deals", "deal_id", 4, 2, 1, 3, False)]
 
 
+def test_keys_are_told_apart_over_the_whole_range_of_ids(spark):
+    ids = [-(2**63), *range(-130, 130), 2**32, 2**63 - 1]
+    [result] = key_checks({"deals": small_table(spark, zip(ids), "deal_id bigint")}).collect()
+    assert (result.distinct_keys, result.passed) == (len(ids), True)
+
+
 def test_a_verdict_names_every_failure():
     Verdict({"future": 0}).enforce()
     with pytest.raises(DataChecksFailedError, match=r"^future \(2 rows\), change_log \(3 rows\)$"):

@@ -1,10 +1,11 @@
-"""Streams under the worst of conditions. `test_plain_sql` plays each job through in order of logging."""
+"""Streams under the worst of conditions."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dealwright import cli
 from dealwright.plans.analysis import Analysis
 from dealwright.sources.tables import Table
 from dealwright.streaming.feeds import read_feed
@@ -32,6 +33,16 @@ class Stream:
         self.job.start(feed, self.target, self.static).awaitTermination()
 
 
+def crashing_halfway(write):
+    """A table write that loses the earlier rows of its partitions and stores only one of the new ones."""
+
+    def crash(table, rows, partitions):
+        write(table, rows.limit(1), partitions)
+        raise OSError("the machine went away")
+
+    return crash
+
+
 @pytest.fixture(autouse=True)
 def few_state_stores(configure):
     configure({"spark.sql.shuffle.partitions": "2"})
@@ -40,25 +51,22 @@ def few_state_stores(configure):
 @pytest.mark.parametrize(
     ("job", "result"),
     [
-        ("clean_activities", "stream_clean_activities"),
-        ("daily_activity", "stream_daily_activity"),
-        ("deal_state", "stream_deal_current_state"),
-        ("account_engagement", "stream_account_engagement"),
-        ("silent_deals", "stream_silent_deal_alerts"),
+        ("clean_activities", "clean_activities"),
+        ("daily_activity", "daily_activity_counts"),
+        ("deal_state", "deal_current_state"),
+        ("account_engagement", "account_engagement"),
+        ("silent_deals", "silent_deal_alerts"),
     ],
 )
 def test_shuffled_repeats_and_a_crash_change_nothing(spark, awkward_export, tmp_path, monkeypatch, job, result):
     stream = Stream(spark, awkward_export, job, tmp_path)
     shuffled = awkward_tables()[stream.job.table]
-    half, replace = len(shuffled) // 2, Table.replace
-
-    def crash_while_swapping(table, rows, partitions=None):
-        replace(table, rows.limit(1), partitions)
-        raise OSError("the machine went away")
+    half = len(shuffled) // 2
 
     stream.deliver(shuffled[:half])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
-        patched.setattr(Table, "replace", crash_while_swapping)
+        patched.setattr(Table, "replace", crashing_halfway(Table.replace))
+        patched.setattr(Table, "put_partition", crashing_halfway(Table.put_partition))
         stream.deliver(shuffled[half - 50 :])
     stream.catch_up()
     assert_same_rows(stream.target.read(), PlainSql(awkward_export).result(result))
@@ -75,3 +83,21 @@ def test_late_responses_correct_and_then_withdraw_an_alert(spark, tmp_path):
     assert rows_of(stream.target.read()) == [(1, day(40), day(19), day(10))]
     stream.deliver([reply | {"activity_id": 2, "activity_at": at(19)}])
     assert rows_of(stream.target.read()) == []
+
+
+def test_a_backlog_is_split_into_batches(spark, awkward_export, tmp_path):
+    for number in range(2):
+        rows = [{"activity_id": 7}, {"activity_id": number}]
+        write_table(tmp_path / "feed" / f"{number}.parquet", "activities", rows)
+    folders = [str(tmp_path / "feed"), str(tmp_path / "target")]
+    options = ["--until-drained", "--max-bytes-per-batch", "1"]
+    assert cli.main(["stream", awkward_export, "clean_activities", *folders, *options]) == 0
+    assert rows_of(Target(spark, folders[1]).read(), "activity_id") == [(0,), (1,), (7,)]
+    assert len(list((tmp_path / "target" / "table").glob("part=*"))) == 2
+
+
+def test_state_that_was_built_for_another_export_day_is_not_resumed(spark, awkward_export, tmp_path):
+    stream = Stream(spark, awkward_export, "account_engagement", tmp_path)
+    stream.target.pin("export_day", day(1).isoformat())
+    with pytest.raises(ValueError, match="use a new target"):
+        stream.deliver([])

@@ -67,6 +67,11 @@ def test_an_unusable_answer_costs_only_that_request(text):
     assert second["model"] == "main"
 
 
+def test_a_client_that_breaks_midway_keeps_the_earlier_drafts():
+    first, second = Script(GOOD, KeyError("bug"), RuntimeError("worse bug")).drafts(2)
+    assert (first["model"], second) == ("main", {"failure": "spare: worse bug"})
+
+
 def test_refused_credentials_end_all_requests():
     script = Script(AccessDeniedError("bad key"))
     assert script.drafts(2) == [{"failure": "bad key"}] * 2
