@@ -58,9 +58,11 @@ def query(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def merge_snapshots(spark: SparkSession, arguments: Namespace) -> int:
-    """Update the stored deal snapshots from a newer export, rewriting only the months that changed."""
-    changes = transform.merge_deal_snapshots(Analysis.of(spark, arguments.export, arguments.output))
-    changes.groupBy("merge_action").count().show()
+    """Update the stored snapshots from a newer export, rewriting only the months that changed."""
+    analysis = Analysis.of(spark, arguments.export, arguments.output)
+    for table in transform.SNAPSHOTS:
+        counts = sorted(transform.merge_snapshots(analysis, table).groupBy("merge_action").count().collect())
+        print(f"{table}: {', '.join(f'{rows} {action}' for action, rows in counts) or 'unchanged'}")
     return 0
 
 

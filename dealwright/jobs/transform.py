@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Row
 
 from dealwright.jobs.reporting import report
 from dealwright.operators.checks import Verdict
-from dealwright.operators.deal_snapshots import KEY, month_end_totals
+from dealwright.operators.deal_snapshots import month_end_totals
 from dealwright.plans import base, quality
 from dealwright.plans.analysis import Analysis
 from dealwright.session import concurrently
 from dealwright.sources.merge import merge_into
 from dealwright.sources.scratch import small_table
 
+SNAPSHOTS = {"deal_daily_snapshots": base.deal_daily_snapshots, "lead_daily_snapshots": base.lead_daily_snapshots}
+
 # The tables of one wave are written side by side and read the written tables of the waves before it.
 WAVES = (
     {
@@ -25,7 +27,7 @@ WAVES = (
     },
     {"clean_activities": base.clean_activities},
     {"clean_deals": base.clean_deals, "clean_leads": base.clean_leads},
-    {"deal_daily_snapshots": base.deal_daily_snapshots, "lead_daily_snapshots": base.lead_daily_snapshots},
+    SNAPSHOTS,
 )
 TABLES = tuple(table for wave in WAVES for table in wave)
 
@@ -60,10 +62,12 @@ def transform_export(analysis: Analysis) -> Transformed:
     return Transformed(manifest, verdict, mess, month_end_rows)
 
 
-def merge_deal_snapshots(analysis: Analysis) -> DataFrame:
-    """Bring the stored deal snapshots up to date without replacing unchanged months, and return the changes.
+def merge_snapshots(analysis: Analysis, table: str) -> DataFrame:
+    """Bring one of the `SNAPSHOTS` up to date without replacing unchanged months, and return the changes.
 
-    New days are added, late rows correct past days, and the outcome columns follow deals that have closed.
+    New days are added, late rows correct past days, and the outcome columns follow whatever has ended since.
+    The analysis must derive its snapshots from the newer export, not read them from the warehouse.
     """
-    fresh = base.snapshots_of_deals(analysis, base.deal_lifetimes(analysis))
-    return merge_into(analysis.warehouse.table("deal_daily_snapshots"), fresh, KEY)
+    fresh = SNAPSHOTS[table](analysis)
+    day_and_entity = fresh.columns[:2]
+    return merge_into(analysis.warehouse.table(table), fresh, day_and_entity)

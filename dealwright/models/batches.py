@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from dealwright.sources.scratch import ship_package
 
-# Partial sums are added up in a tree, about this many at a time.
+# Partial sums are added up in a tree, about this many at a time, until the rest is small enough to collect.
 FAN_IN = 64
+MAX_COLLECTED_NUMBERS = 2**24
 
 PACKED_SCHEMA = "payload binary, texts array<struct<name: string, value: string>>"
 
@@ -43,7 +44,8 @@ class Batches:
 
         sums = self.packed.select("payload").mapInArrow(summarise, "payload binary")
         partitions = self.partitions
-        while partitions > FAN_IN:
+        collectable = max(1, min(FAN_IN, MAX_COLLECTED_NUMBERS // math.prod(shape)))
+        while partitions > collectable:
             partitions = math.ceil(partitions / FAN_IN)
             sums = sums.repartition(partitions).mapInArrow(combine, "payload binary")
         return sum((np.frombuffer(row.payload).reshape(shape) for row in sums.collect()), np.zeros(shape))

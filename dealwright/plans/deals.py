@@ -21,7 +21,8 @@ def with_owner_record(analysis: Analysis, snapshots: DataFrame) -> DataFrame:
 def labelled(analysis: Analysis) -> DataFrame:
     """The snapshots with their labels and their owner's record, computed once for the many passes that follow."""
     snapshots = labels.with_labels(base.deal_daily_snapshots(analysis), labels.DEALS, analysis.as_of)
-    return materialize(with_owner_record(analysis, snapshots))
+    never_read = ("activities_total", "created_date", "outcome_is_closed", "outcome_closed_date")
+    return materialize(with_owner_record(analysis, snapshots.drop(*never_read)))
 
 
 @derived()

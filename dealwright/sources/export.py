@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.sources import files
-from dealwright.sources.schemas import schema_of
+from dealwright.sources.schemas import COLUMNS, schema_of
 from dealwright.sources.scratch import small_table
 
 
@@ -29,7 +29,7 @@ class Export:
 
     def table(self, name: str) -> DataFrame:
         """An exported table with its declared columns and types, exactly as exported."""
-        return self.spark.read.schema(schema_of(name)).parquet(self.path_of(name), recursiveFileLookup=True)
+        return self.spark.read.schema(schema_of(name)).parquet(self.path_of(name)).selectExpr(*COLUMNS[name])
 
     def optional_table(self, name: str) -> DataFrame:
         """Like `table`, but empty if the export lacks it."""

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from dealwright import cli
 from dealwright.operators import change_log, deal_scores, lead_scores
 from dealwright.queries import deal_model, history, lead_model
 from dealwright.sources.export import Export
@@ -97,3 +98,26 @@ def test_every_input_belongs_to_exactly_one_factor(model):
 def test_labels_as_of_the_cutoff_are_the_backtests_training_rows(spark, awkward_export, labels, split, days_back):
     expected = PlainSql(awkward_export).run(f"SELECT * EXCLUDE (split) FROM {split} WHERE split = 'train'", split)
     assert_same_rows(labels(spark, awkward_export, TODAY - timedelta(days_back)), expected)
+
+
+def test_the_next_days_export_is_merged_into_the_stored_snapshots(spark, tmp_path, capsys):
+    unchanged = {
+        "accounts": [{"account_id": 1}],
+        "contacts": [{"contact_id": 1}],
+        "leads": [{"lead_id": 1}],
+        "deal_stage_history": [{"history_id": 1}],
+    }
+    yesterday = {"export_info": [{"data_through": day(1)}], "deals": [{"deal_id": 1}]}
+    today = {
+        "deals": [{"deal_id": 1, "closed_at": at(3), "is_closed": True}],
+        "activities": [{"activity_id": 1, "lead_id": 1, "activity_at": at(2)}],
+    }
+    for name, tables in (("yesterday", yesterday), ("today", today)):
+        export = write_export(tmp_path / name, **unchanged, **tables)
+        assert cli.main(["merge-snapshots", export, str(tmp_path / "output")]) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "deal_daily_snapshots: 10 inserted",
+        "lead_daily_snapshots: 10 inserted",
+        "deal_daily_snapshots: 3 deleted, 7 updated",
+        "lead_daily_snapshots: 1 inserted, 2 updated",
+    ]
