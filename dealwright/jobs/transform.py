@@ -26,8 +26,7 @@ WAVES = (
         "stages": base.stages,
     },
     {"clean_activities": base.clean_activities},
-    {"clean_deals": base.clean_deals, "clean_leads": base.clean_leads},
-    SNAPSHOTS,
+    {"clean_deals": base.clean_deals, "clean_leads": base.clean_leads, **SNAPSHOTS},
 )
 TABLES = tuple(table for wave in WAVES for table in wave)
 

@@ -1,6 +1,6 @@
 """Output tables: plain Parquet folders that are replaced whole or by partition.
 
-Every write is a dynamic partition overwrite. Spark stages the new files and swaps them in only when the
+Replacing is a dynamic partition overwrite. Spark stages the new files and swaps them in only when the
 job has succeeded, so a failed job leaves the earlier rows in place. A table without a natural
 partitioning has the single partition `part=all`.
 """
