@@ -1,12 +1,9 @@
 """Customers and their segments."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from dealwright.models import kmeans
-from dealwright.models.batches import Batches, cached_batches
+from dealwright.models.batches import cached_batches
 from dealwright.models.kmeans import Clustering, Coreset
 from dealwright.models.silhouette import mean_silhouettes
 from dealwright.operators import customers
@@ -41,26 +38,27 @@ def standardised(analysis: Analysis) -> DataFrame:
     return customers.with_standard_scores(customer_profiles(analysis))
 
 
-@contextmanager
-def _points(analysis: Analysis) -> Iterator[tuple[Batches, Coreset]]:
+@derived()
+def _points(analysis: Analysis) -> tuple[DataFrame, Coreset]:
     points = materialize(kmeans.distinct_points(standardised(analysis), "account_id", COORDINATES))
-    with cached_batches(points) as batches:
-        yield batches, kmeans.draw_coreset(points, COORDINATES)
+    return points, kmeans.draw_coreset(points, COORDINATES)
 
 
 @derived()
 def clustering(analysis: Analysis) -> Clustering | None:
     """The split into `SEGMENTS` groups, or into as many as there are different customers; none without any."""
-    with _points(analysis) as (batches, coreset):
-        k = min(SEGMENTS, len(coreset.weights))
+    points, coreset = _points(analysis)
+    k = min(SEGMENTS, len(coreset.weights))
+    with cached_batches(points) as batches:
         return kmeans.fit_kmeans(batches, COORDINATES, coreset, [k])[k] if k else None
 
 
 @derived()
 def silhouette_sweep(analysis: Analysis) -> DataFrame:
     """Cost and mean silhouette for each number of segments that is below the number of different customers."""
-    with _points(analysis) as (batches, coreset):
-        ks = [k for k in SEGMENT_COUNTS_TRIED if k < len(coreset.weights)]
+    points, coreset = _points(analysis)
+    ks = [k for k in SEGMENT_COUNTS_TRIED if k < len(coreset.weights)]
+    with cached_batches(points) as batches:
         fits = kmeans.fit_kmeans(batches, COORDINATES, coreset, ks)
         silhouettes = mean_silhouettes(batches, COORDINATES, coreset, [fits[k] for k in ks]) if ks else []
     count = customer_profiles(analysis).count()

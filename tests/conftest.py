@@ -16,7 +16,6 @@ SETTINGS = {
     # Tests run many tiny jobs, which end long before generating and optimising code for them would pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.codegen.wholeStage": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }
