@@ -3,7 +3,7 @@
 The log's order is `history_id`. Dates need not follow it, because late entries are dated back.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.functions.sql import exprs
@@ -13,7 +13,9 @@ STATE_COLUMNS = ("stage", "amount_usd", "probability_pct", "expected_close_date"
 IS_PUSH = "change_type = 'close_date_change'"
 ENTERS_STAGE = "change_type IN ('created', 'stage_change')"
 
-LOG_BLOCK_IDS = 100_000
+# A block of the log holds about this many times the square root of its rows. That balances the rows which a
+# busy deal has within one block against the rows, one per block and day, that go on to link the blocks.
+BLOCK_SIZE_FACTOR = 10
 
 
 def push_counts(history: DataFrame) -> DataFrame:
@@ -39,12 +41,13 @@ def current_state(history: DataFrame) -> DataFrame:
     )
 
 
-def end_of_day_state(history: DataFrame, block_ids: int = LOG_BLOCK_IDS) -> DataFrame:
+def end_of_day_state(history: DataFrame, block_ids: int | None = None) -> DataFrame:
     """Each deal's state after the last log row of every day on which it changed. Repeated rows count once.
 
     `close_date_pushes` and `stage_entered_date` run along the log. So that no task has to sort the whole log
-    of a deal that a runaway integration keeps editing, they first run within blocks of `block_ids` ids. Only
-    a block's last row of each day goes on to the second step, which links the blocks.
+    of a deal that a runaway integration keeps editing, they first run within blocks of ids. Only a block's
+    last row of each day goes on to the second step, which links the blocks. The blocks' width does not affect
+    the result; without `block_ids` it follows from the log's length and the spacing of its ids.
     """
     changes = history.selectExpr(
         "deal_id",
@@ -59,7 +62,7 @@ def end_of_day_state(history: DataFrame, block_ids: int = LOG_BLOCK_IDS) -> Data
     in_block = "PARTITION BY deal_id, block ORDER BY history_id"
     block_so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
     day_ends = (
-        changes.selectExpr("*", f"history_id DIV {block_ids} AS block")
+        changes.withColumn("block", F.floor(F.col("history_id") / (block_ids or _block_width(history))))
         .selectExpr(
             "*",
             f"sum(int(is_push)) {block_so_far} AS block_pushes",
@@ -85,3 +88,8 @@ def end_of_day_state(history: DataFrame, block_ids: int = LOG_BLOCK_IDS) -> Data
         .where("ends_day")
         .drop("ends_day")
     )
+
+
+def _block_width(history: DataFrame) -> Column:
+    id_range = "(double(max(history_id)) - min(history_id) + 1)"
+    return history.selectExpr(f"try_divide({BLOCK_SIZE_FACTOR} * {id_range}, sqrt(count(*)))").scalar()

@@ -105,6 +105,20 @@ def test_reasons_are_the_largest_contributions(model, table, examples, weighted)
             assert type(row[reason.factor])(reason.detail) == row[reason.factor]
 
 
+def test_losing_the_cached_batches_between_passes_changes_nothing(spark, model, table, monkeypatch):
+    context, add_up, lost = spark.sparkContext._jsc, batches.Batches.add_up, []
+
+    def add_up_after_a_loss(*arguments):
+        for cached in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(cached, True)
+            lost.append(cached)
+        return add_up(*arguments)
+
+    monkeypatch.setattr(batches.Batches, "add_up", add_up_after_a_loss)
+    assert fit_logistic(table, INPUTS).effects() == pytest.approx(model.effects(), abs=1e-9)
+    assert len(lost) > 3
+
+
 def test_partial_sums_are_combined_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 2)
     with batches.cached_batches(spark.range(0, 6, numPartitions=9)) as cached:
