@@ -1,13 +1,40 @@
-"""Each corpus operator with its production settings, as a function of a session and a corpus folder."""
+"""Each corpus operator with its production settings, as a function of a session and a corpus folder.
 
-from pyspark.sql import DataFrame, SparkSession
+The three classifiers are not shown the labels of one fold of the documents. That fold is marked `held_out`, so
+their accuracy can be read off their results.
+"""
 
-from dealwright.llm import packing, simhash, token_files
-from dealwright.llm.corpus import read_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dealwright.llm import (
+    decontamination,
+    language,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+    url_filter,
+)
+from dealwright.llm.corpus import in_fold, read_table
 from dealwright.llm.tokenizing import DocumentEncoder, tokenizer_file
+from dealwright.llm.url_filter import ALLOW, BLOCK, Rule
 from dealwright.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 2048
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+TOXIC_FROM = 0.7
+QUALITY_PASS_MARK = 0.3
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def token_file_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -18,6 +45,18 @@ def token_file_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str
     return stored.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(embeddings, queries, NEIGHBOURS).matches
+
+
+def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the longest rule for its URL or else by the character models."""
+    return url_filter.judge_urls(read_table(spark, corpus_dir, "pages"), URL_RULES)
+
+
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex digits, and the least doc_id of its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, corpus_dir, "documents"))
@@ -36,3 +75,35 @@ def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -
 def sequence_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Cut all documents into sequences whose lengths are powers of two, and give each one's origin and checksum."""
     return training_sequences(read_table(spark, corpus_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def language_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's likeliest language, its probability, and whether that prediction is rejected."""
+    documents, held_out = read_table(spark, corpus_dir, "documents"), in_fold(2, folds=4)
+    model = language.fit_language_model(documents.where(~held_out))
+    return model.identify(documents).select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document that holds an exact or edited copy of a benchmark item, with the item and the copy's place."""
+    documents, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(documents, benchmark)
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether it reaches 0.7."""
+    documents, held_out = read_table(spark, corpus_dir, "documents"), in_fold(1, folds=3)
+    model = toxicity.fit_toxicity_model(documents, read_table(spark, corpus_dir, "labels").where(~held_out))
+    return _decided(model.score(documents), held_out, TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's quality score, which is 0.3 at the quantile that divides poor documents from good ones."""
+    documents, held_out = read_table(spark, corpus_dir, "documents"), in_fold(0, folds=5)
+    labels = read_table(spark, corpus_dir, "labels").where(~held_out)
+    return _decided(quality.score_quality(documents, labels, pass_mark=QUALITY_PASS_MARK), held_out, QUALITY_PASS_MARK)
+
+
+def _decided(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
