@@ -43,11 +43,11 @@ def encode(values: np.ndarray, percentile: float = DEFAULT_PERCENTILE) -> tuple[
     header["high_bytes"] = high_bytes = (_bit_length(ordered[:, -1] - minimum) - width + 7) // 8
     bounds = bounds_of(HEADER.itemsize + width * BLOCK // 8 + exceptions * (1 + high_bytes))
     data, starts = np.zeros(bounds[-1], np.uint8), bounds[:-1]
-    data[_spans(starts, HEADER.itemsize)] = header.view(np.uint8).reshape(-1, HEADER.itemsize)
+    _spans(data, HEADER.itemsize)[starts] = header.view(np.uint8).reshape(-1, HEADER.itemsize)
 
     for bits in np.unique(width[width > 0]):
         chosen = width == bits
-        data[_spans(starts[chosen] + HEADER.itemsize, bits * BLOCK // 8)] = _pack(differences[chosen], bits)
+        _spans(data, bits * BLOCK // 8)[starts[chosen] + HEADER.itemsize] = _pack(differences[chosen], bits)
 
     entries = _exception_entries(header, starts)[1]
     high = differences[block, place] >> width[block]
@@ -61,12 +61,12 @@ def encode(values: np.ndarray, percentile: float = DEFAULT_PERCENTILE) -> tuple[
 def decode(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The 128 values of each block that starts at one of the given places of `data`."""
     starts = starts.astype(np.int64)
-    header = data[_spans(starts, HEADER.itemsize)].view(HEADER)[:, 0]
+    header = _spans(data, HEADER.itemsize)[starts].view(HEADER)[:, 0]
     width = header["width"].astype(np.int64)
     differences = np.zeros((len(starts), BLOCK), "<u4")
     for bits in np.unique(width[width > 0]):
         chosen = width == bits
-        differences[chosen] = _unpack(data[_spans(starts[chosen] + HEADER.itemsize, bits * BLOCK // 8)], bits)
+        differences[chosen] = _unpack(_spans(data, bits * BLOCK // 8)[starts[chosen] + HEADER.itemsize], bits)
 
     block, entries = _exception_entries(header, starts)
     high = np.zeros(len(entries), np.int64)
@@ -87,8 +87,9 @@ def _bit_length(numbers: np.ndarray) -> np.ndarray:
     return np.frexp(numbers.astype(np.float64))[1].astype(np.int64)
 
 
-def _spans(starts: np.ndarray, length: int) -> np.ndarray:
-    return starts[:, None] + np.arange(length)
+def _spans(data: np.ndarray, length: int) -> np.ndarray:
+    """A view whose row i is the `length` bytes from place i on."""
+    return np.ndarray((max(len(data) - length + 1, 0), length), np.uint8, data, strides=(1, 1))
 
 
 def _exception_entries(header: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,30 +1,33 @@
 """Token ids from a `tokenizers` file, computed once per distinct word.
 
-Most of a corpus is repeats of the same words. If no token of a vocabulary reaches across the space in front of a
-word, a text can be cut there and its ids put together from those of the pieces, which gives the same ids as
-encoding the text whole. A tokenizer for which that does not hold is given whole texts.
+Most of a corpus is repeats of the same words. If a tokenizer itself splits in front of every word and before the
+punctuation after it, a text can be cut there and its ids put together from those of the pieces, which gives the
+same ids as encoding the text whole. A tokenizer that splits elsewhere is given whole texts.
 """
 
-import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dealwright.llm.arrays import bounds_of, numbers_in, slices_within, take_lists
+from dealwright.llm.arrays import numbers_in, slices_within, take_lists
+from dealwright.llm.words import WordMemory
 
 ID_TYPE = "<u4"
-REMEMBERED_BYTES = 24 << 20
-BYTES_PER_CALL = 16 << 10
+BYTES_PER_CALL = 4 << 10
 
-# UTF-8 lead bytes that no white-space character starts with. Those beyond ASCII start with C2, E1, E2 or E3.
-_STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
-_PROBE = "It's one of the  2048 \t words,\n\n  in the Ünïcode ΟΔΟΣ 世界 text . . . and so on  "
+_BYTES = np.arange(256)
+_IS_SPACE = np.isin(_BYTES, list(b" \t\n\r"))
+_IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(_BYTES, list(punctuation.encode()))
+# In UTF-8, every white-space character beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+_STARTS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, (0xC2, 0xE1, 0xE2, 0xE3))
+_PROBE = f"It's one_of the  2048 \t words,\n\n  in Ünïcode.\nΟΔΟΣ 世界\r\n\ta{'b'.join(punctuation)} . . . so on  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,61 +57,61 @@ class DocumentEncoder:
 
 
 class _PieceEncoder:
-    """Encodes texts piece by piece and remembers the pieces that it has seen, up to `REMEMBERED_BYTES`."""
+    """Encodes texts piece by piece and remembers the ids of the pieces."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-        self._cut_at_words = json.loads(definition)["pre_tokenizer"] is not None
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._cut_at_words &= self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        self._memory = WordMemory(ID_TYPE)
+        self._at_words = _splits_at_our_cuts(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._known.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        pieces, piece_bounds = self._cut(texts)
+        pieces, piece_bounds = _cut(texts, self._at_words)
         distinct = pieces.dictionary_encode()
-        slots = self._slots_of(distinct.dictionary)
-        ids, id_bounds = take_lists(*take_lists(self._ids, self._bounds, slots), distinct.indices.to_numpy())
+        per_piece = self._memory.recall(distinct.dictionary, self._encode_each)
+        ids, id_bounds = take_lists(*per_piece, distinct.indices.to_numpy())
         return ids, id_bounds[piece_bounds]
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._ids = np.empty(0, ID_TYPE)
-        self._bounds = np.zeros(1, np.int64)
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The pieces of all texts, and the bounds of the texts among them."""
-        data, text_bounds = numbers_in(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cut_at_words:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
-            is_cut[text_bounds - 1] = False
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return pieces, np.searchsorted(cuts, text_bounds)
-
-    def _slots_of(self, pieces: pa.Array) -> np.ndarray:
-        """Where the ids of distinct pieces are remembered, after encoding those that are new."""
-        slots = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().astype(np.int64)
-        is_new = slots < 0
-        new = pieces.filter(is_new)
-        slots[is_new] = len(self._known) + np.arange(len(new))
-        ids, lengths = [], [np.diff(self._bounds)]
-        for group in slices_within(numbers_in(new)[1], BYTES_PER_CALL):
-            words = new[group].to_pylist()
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, ID_TYPE)], np.empty(len(pieces), np.int64)
+        for group in slices_within(numbers_in(pieces)[1], BYTES_PER_CALL):
+            words = pieces[group].to_pylist()
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        self._known = pa.concat_arrays([self._known, new])
-        self._ids = np.concatenate([self._ids, *ids])
-        self._bounds = bounds_of(np.concatenate(lengths))
-        return slots
+            lengths[group] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.concatenate(ids), lengths
+
+
+def _cut(texts: pa.Array, at_words: bool) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, and the bounds of the texts among them."""
+    data, text_bounds = numbers_in(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    if at_words:
+        places = np.flatnonzero(data[:-1] < ord("A"))
+        here = data[places]
+        before_word = _IS_SPACE.take(here) & _STARTS_NO_SPACE.take(data[places + 1])
+        is_cut[places] = before_word | _IS_PUNCTUATION.take(here) & _IS_LETTER.take(data[places - 1])
+        is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, text_bounds)
+
+
+def _splits_at_our_cuts(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's own splitting gives the same words for a difficult text as for its pieces."""
+    added_tokens = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or not all(token.special for token in added_tokens):
+        return False
+
+    def words_of(text: str) -> list[str]:
+        normalized = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    pieces = _cut(pa.array([_PROBE]), at_words=True)[0].to_pylist()
+    return words_of(_PROBE) == [word for piece in pieces for word in words_of(piece)]
 
 
 _piece_encoder = lru_cache(maxsize=1)(_PieceEncoder)
