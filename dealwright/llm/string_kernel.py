@@ -74,10 +74,12 @@ class Landmarks:
         self._landmark, self._weight = landmark[order], weight[order]
         self._bounds = bounds_of(np.bincount(subsequence, minlength=1 << HASH_BITS)).astype(np.int32)
 
-    def project(self, words: pa.Array, onto: np.ndarray) -> np.ndarray:
-        """The matrix of kernel values between `words` and the landmarks, times the matrix `onto`."""
-        onto = onto.astype(np.float32)
-        return np.concatenate([onto[:0], *(block @ onto for block in self._kernel_blocks(words))])
+    def kernel_values(self, words: pa.Array) -> np.ndarray:
+        """The kernel between each of the words and each landmark."""
+        values = np.empty((len(words), len(self.words)), np.float32)
+        for nth, block in enumerate(self._kernel_blocks(words)):
+            values[nth * WORDS_PER_BLOCK :][: len(block)] = block
+        return values
 
     def weigh(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """Each word's kernel values summed with a weight per landmark. No rounding depends on the other words."""
@@ -87,7 +89,7 @@ class Landmarks:
 
     def nystrom_map(self, tolerance: float = 1e-4) -> np.ndarray:
         """The matrix that turns kernel values into features whose inner products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.project(self.words, np.eye(len(self.words))).astype(np.float64))
+        values, vectors = np.linalg.eigh(self.kernel_values(self.words).astype(np.float64))
         return vectors[:, values > tolerance] / np.sqrt(values[values > tolerance])
 
     def _kernel_blocks(self, words: pa.Array) -> Iterator[np.ndarray]:

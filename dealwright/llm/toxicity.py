@@ -10,7 +10,7 @@ has at least one toxic sentence; which ones is settled while fitting (Andrews et
 calibration turns the margins of all of a text's sentences into its score.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -193,20 +193,21 @@ def _some_sentences(words: Words, chosen: np.ndarray) -> Words:
 
 def _disguised(sentences: Words, random: np.random.Generator) -> Words:
     """The sentences with a character that no word holds inserted at a random place of each word."""
-    words = sentences.vocabulary.to_pylist()
+    words = sentences.vocabulary.take(sentences.codes).to_pylist()
     places = random.integers(1, [len(word) + 1 for word in words]) if words else []
     spellings = [f"{word[:place]}*{word[place:]}" for word, place in zip(words, places, strict=True)]
-    return replace(sentences, vocabulary=pa.array(spellings, pa.string()))
+    encoded = pa.array(spellings, pa.string()).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), sentences.bounds)
 
 
 def _features(sentences: Words, landmarks: Landmarks, nystrom: np.ndarray) -> np.ndarray:
     """Per sentence, the sum of its words' Nyström features, followed by a constant 1."""
-    per_word = landmarks.project(sentences.vocabulary, nystrom)
-    features = np.zeros((len(sentences.bounds) - 1, nystrom.shape[1]), np.float32)
+    per_word = landmarks.kernel_values(sentences.vocabulary)
+    sums = np.zeros((len(sentences.bounds) - 1, len(nystrom)), np.float32)
     lengths = np.diff(sentences.bounds)
     for nth in range(lengths.max(initial=0)):
-        features[lengths > nth] += per_word[sentences.codes[sentences.bounds[:-1][lengths > nth] + nth]]
-    return np.pad(features, ((0, 0), (0, 1)), constant_values=1)
+        sums[lengths > nth] += per_word[sentences.codes[sentences.bounds[:-1][lengths > nth] + nth]]
+    return np.pad(sums @ nystrom.astype(np.float32), ((0, 0), (0, 1)), constant_values=1)
 
 
 def _fit_svm(toxic: list[np.ndarray], clean: list[np.ndarray], ridge: float) -> np.ndarray:
