@@ -34,9 +34,10 @@ REACH = 1.5
 class Matching:
     """What counts as a seed and as a copy.
 
-    An n-gram of `seed_words` words is a seed if it makes up at most `rare_share` of the corpus's n-grams. So is
-    the rarest of every `seed_window` consecutive n-grams of an item that the corpus holds at all. A copy that keeps
-    `seed_words + seed_window - 1` consecutive words is therefore aligned even if it is repeated a million times.
+    An n-gram of `seed_words` words is a seed if the corpus uses it at most `rare_uses` times plus `rare_share` of all
+    its n-grams. So is the rarest of every `seed_window` consecutive n-grams of an item that the corpus holds at all,
+    with those that are at most twice as common. A copy that keeps `seed_words + seed_window - 1` consecutive words
+    is therefore aligned even if it is repeated a million times.
 
     An alignment is a copy if it earns `min_similarity` of what the whole item would, and at least what `min_words`
     matching words earn; a shorter item must match whole. What `enough_words` earn is a copy of any longer item.
@@ -44,6 +45,7 @@ class Matching:
 
     seed_words: int = 3
     seed_window: int = 3
+    rare_uses: int = 10
     rare_share: float = 1e-7
     scoring: Scoring = Scoring()
     min_similarity: float = 0.5
@@ -122,8 +124,8 @@ def _seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     return (
         grams.join(uses, "gram")
         .withColumn("fewest_ahead", F.when(starts_window, F.min("uses").over(ahead)))
-        .withColumn("is_rarest", F.col("uses") == F.max("fewest_ahead").over(behind))
-        .where(F.col("is_rarest") | (F.col("uses") <= matching.rare_share * corpus_grams))
+        .withColumn("is_rarest", F.col("uses") <= 2 * F.max("fewest_ahead").over(behind))
+        .where(F.col("is_rarest") | (F.col("uses") <= matching.rare_uses + matching.rare_share * corpus_grams))
         .select("item_key", "gram", "reach_bits")
         .distinct()
     )
