@@ -27,7 +27,10 @@ from dealwright.llm.training import SampleBound, fit_logistic, sample_labelled,
 from dealwright.llm.words import WordMemory, Words, chained
 
 STEM_LETTERS = (4, 6, 64)
+# About the suspicion of a word that eight toxic texts use and no clean one.
+CLEAR_SUSPICION = 2.4
 STRONGEST_SENTENCES = 3
+DISGUISES = 12
 SVM_STEPS = 50
 
 
@@ -35,8 +38,9 @@ SVM_STEPS = 50
 class Training:
     """How the model is fitted.
 
-    Each of the `passes` fits the machine on up to `sentences` toxic sentences, as many copies of them with a
-    character inserted into every word, and the clean sentences that looked most toxic in this or an earlier pass.
+    Each of the `passes` fits the machine on up to `sentences` toxic sentences and on the clean sentences that
+    looked most toxic in this or an earlier pass. The clean ones, and the toxic ones that the pass before has
+    confirmed, are also shown with a character inserted into every word.
     """
 
     sample: SampleBound = SampleBound(rows=4000, text_bytes=6 << 20)
@@ -144,14 +148,16 @@ def _fit_machine(sentences: Sentences, toxic: np.ndarray, training: Training) ->
     landmarks = _choose_landmarks(words.vocabulary, suspicion, clean_uses, training)
     nystrom = landmarks.nystrom_map()
 
-    # Before the first fit, a sentence is as toxic as its most suspect word, and no margin is positive.
-    margins = np.maximum.reduceat(suspicion[words.codes], words.bounds[:-1]) - suspicion.max()
+    # Before the first fit, a sentence is as toxic as its most suspect word.
+    margins = np.maximum.reduceat(suspicion[words.codes], words.bounds[:-1]) - CLEAR_SUSPICION
     unused, clean = np.flatnonzero(~in_toxic_text), []
     for _ in range(training.passes):
         strongest = _strongest(margins, sentences.bounds, 1)[sentences.texts, 0]
         witnesses = np.flatnonzero(in_toxic_text & ((margins > 0) | (margins == strongest)))
         plain = _some_sentences(words, random.permutation(witnesses)[: training.sentences])
-        toxic_features = [_features(part, landmarks, nystrom) for part in (plain, _disguised(plain, random))]
+        confirmed = random.permutation(np.repeat(witnesses[margins[witnesses] > 0], DISGUISES))
+        disguised = _disguised(_some_sentences(words, confirmed[: training.sentences]), random)
+        toxic_features = [_features(part, landmarks, nystrom) for part in (plain, disguised)]
 
         unused = unused[np.argsort(-margins[unused], kind="stable")]
         hard, unused = _some_sentences(words, unused[: training.sentences]), unused[training.sentences :]
