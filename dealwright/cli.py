@@ -31,7 +31,8 @@ def run(spark: SparkSession, arguments: Namespace) -> int:
     writer = TemplateWriter()
     if arguments.writer_url:
         writer = HostedWriter(ChatClient(arguments.writer_url), arguments.writer_models)
-    options = daily.Options(arguments.waive_checks, writer, arguments.lead_benchmark, arguments.deal_benchmark)
+    benchmarks = (arguments.lead_benchmark, arguments.deal_benchmark)
+    options = daily.Options(arguments.waive_checks, writer, *benchmarks, arguments.trees)
     only = STEP_NAMES[STEP_NAMES.index(arguments.start_at) :] if arguments.start_at else arguments.only
     reports = daily.run_daily(spark, arguments.export, arguments.output, options, only)
     for report in reports:
@@ -58,7 +59,7 @@ def query(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def merge_snapshots(spark: SparkSession, arguments: Namespace) -> int:
-    """Update the stored snapshots from a newer export, rewriting only the months that changed."""
+    """Update the stored snapshots from a newer export, rebuilding only the leads and deals that changed."""
     analysis = Analysis.of(spark, arguments.export, arguments.output)
     for table in transform.SNAPSHOTS:
         counts = sorted(transform.merge_snapshots(analysis, table).groupBy("merge_action").count().collect())
@@ -120,6 +121,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--writer-models", nargs="+", metavar="MODEL", help="the preferred model, then its fallbacks")
     sub.add_argument("--lead-benchmark", help="Parquet with lead_id and an outside probability to compare with")
     sub.add_argument("--deal-benchmark", help="Parquet with deal_id and an outside probability to compare with")
+    sub.add_argument("--trees", type=int, default=daily.Options.trees, help="size of the boosted models")
 
     add(check)
     add(merge_snapshots, with_output=True)

@@ -1,6 +1,5 @@
 """Helpers for composing Spark SQL expressions."""
 
-import json
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -28,11 +27,6 @@ def literal(value: Constant) -> str:
     return str(value)
 
 
-def nested_constant(value: dict | list, data_type: str) -> Column:
-    """A constant struct, map or array. It travels as JSON and not as SQL text, so it may hold any text."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def is_in(value: str, constants: Iterable[Constant]) -> str:
     """Whether `value` is one of the constants; false if there are none."""
     listed = ", ".join(map(literal, constants))

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.jobs import briefing, dashboard, load, outlook, scoring, transform
+from dealwright.models.boosting import TREES
 from dealwright.plans.analysis import Analysis
 from dealwright.sources.export import Export
 from dealwright.sources.scratch import small_table
@@ -22,12 +23,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Options:
-    """Choices for one run. With `waive_checks`, failed data checks warn and the run goes on."""
+    """Choices for one run. With `waive_checks`, failed data checks warn and the run goes on.
+
+    `trees` is the size of the boosted models that challenge logistic regression.
+    """
 
     waive_checks: bool = False
     writer: Writer = TemplateWriter()
     lead_benchmark: str | None = None
     deal_benchmark: str | None = None
+    trees: int = TREES
 
 
 class Result(NamedTuple):
@@ -71,12 +76,12 @@ STEPS = (
     Step("transform_export", _transform, hands_over=transform.TABLES),
     Step(
         "lead_scoring",
-        lambda analysis, options: Result(scoring.score_leads(analysis, options.lead_benchmark)),
+        lambda analysis, options: Result(scoring.score_leads(analysis, options.lead_benchmark, options.trees)),
         hands_over=("lead_scores", "lead_score_drivers"),
     ),
     Step(
         "deal_scoring",
-        lambda analysis, options: Result(scoring.score_deals(analysis, options.deal_benchmark)),
+        lambda analysis, options: Result(scoring.score_deals(analysis, options.deal_benchmark, options.trees)),
         hands_over=("deal_scores",),
     ),
     Step(
@@ -161,8 +166,9 @@ def report_table(spark: SparkSession, reports: Iterable[StepReport]) -> DataFram
 
 def _attempt(step: Step, analysis: Analysis, options: Options) -> tuple[str, int | None]:
     try:
-        result = step.run(analysis, options)
-        rows = result.rows.count()
+        with analysis.step():
+            result = step.run(analysis, options)
+            rows = result.rows.count()
     except Exception:
         log.log(logging.ERROR if step.is_required else logging.WARNING, "%s failed", step.name, exc_info=True)
         return ("failed" if step.is_required else "warning"), None

@@ -1,11 +1,13 @@
 """Steps 3 and 4: backtest both kinds of model, fit the better one again, and score what is open."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from dealwright.jobs.reporting import report
 from dealwright.models import evaluation
+from dealwright.models.boosting import TREES
 from dealwright.models.selection import BASELINE, Comparison
 from dealwright.operators import deal_scores, labels, lead_scores
 from dealwright.plans import deals, leads
@@ -14,12 +16,12 @@ from dealwright.session import concurrently
 from dealwright.sources.metrics import Metric, save_metrics
 
 
-def score_leads(analysis: Analysis, benchmark_path: str | None = None) -> DataFrame:
+def score_leads(analysis: Analysis, benchmark_path: str | None = None, trees: int = TREES) -> DataFrame:
     """Write the open leads' scores, what drives them, and the backtest's reports and metrics.
 
     `benchmark_path` may name Parquet with `lead_id` and an outside `probability`, read only for evaluation.
     """
-    comparison, effects, _ = analysis.together(leads.comparison, leads.effects, leads.open_leads)
+    comparison, effects, _ = analysis.together(partial(leads.comparison, trees=trees), leads.effects, leads.open_leads)
     tested = comparison.test_chances
     reports = _report_all(
         analysis,
@@ -43,13 +45,13 @@ def score_leads(analysis: Analysis, benchmark_path: str | None = None) -> DataFr
     return scores
 
 
-def score_deals(analysis: Analysis, benchmark_path: str | None = None) -> DataFrame:
+def score_deals(analysis: Analysis, benchmark_path: str | None = None, trees: int = TREES) -> DataFrame:
     """Write the open deals' scores, and the backtest's reports and metrics, which include the chosen kind.
 
     `benchmark_path` may name Parquet with `deal_id` and an outside `probability`, read only for evaluation.
     """
     comparison, *_ = analysis.together(
-        deals.comparison, deals.logistic_model, deals.rows_to_score, deals.stuck_thresholds
+        partial(deals.comparison, trees=trees), deals.logistic_model, deals.rows_to_score, deals.stuck_thresholds
     )
     tested = comparison.test_chances
     by_reps = deal_scores.rep_test_chances(labels.backtest_rows(deals.labelled(analysis)))

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from dealwright.jobs.reporting import report
+from dealwright.operators import change_log, deal_snapshots, lead_snapshots
 from dealwright.operators.checks import Verdict
-from dealwright.operators.deal_snapshots import month_end_totals
+from dealwright.operators.engagement import activity_facts
 from dealwright.plans import base, quality
 from dealwright.plans.analysis import Analysis
 from dealwright.session import concurrently
-from dealwright.sources.merge import merge_into
-from dealwright.sources.scratch import small_table
+from dealwright.sources.merge import merge_changed
+from dealwright.sources.scratch import materialize, small_table
 
 SNAPSHOTS = {"deal_daily_snapshots": base.deal_daily_snapshots, "lead_daily_snapshots": base.lead_daily_snapshots}
 
@@ -45,7 +46,7 @@ def transform_export(analysis: Analysis) -> Transformed:
     """Write and report everything, whatever the checks find. It is for the caller to enforce the verdict."""
     for wave in WAVES:
         analysis.publish_all(wave)
-    month_ends = month_end_totals(base.deal_daily_snapshots(analysis), analysis.as_of)
+    month_ends = deal_snapshots.month_end_totals(base.deal_daily_snapshots(analysis), analysis.as_of)
     _, mess, month_end_rows, *sizes = concurrently(
         analysis.spark,
         [
@@ -62,11 +63,22 @@ def transform_export(analysis: Analysis) -> Transformed:
 
 
 def merge_snapshots(analysis: Analysis, table: str) -> DataFrame:
-    """Bring one of the `SNAPSHOTS` up to date without replacing unchanged months, and return the changes.
+    """Bring one of the `SNAPSHOTS` up to date by rebuilding the leads or deals that changed, and return the changes.
 
     New days are added, late rows correct past days, and the outcome columns follow whatever has ended since.
-    The analysis must derive its snapshots from the newer export, not read them from the warehouse.
+    The analysis must derive its tables from the newer export, not read them from the warehouse.
     """
-    fresh = SNAPSHOTS[table](analysis)
-    day_and_entity = fresh.columns[:2]
-    return merge_into(analysis.warehouse.table(table), fresh, day_and_entity)
+    stored = (analysis.warehouse.table(table), analysis.warehouse.ledger(table))
+    if table == "lead_daily_snapshots":
+        inputs = [materialize(base.described_leads(analysis)), activity_facts(analysis.raw("activities"), "lead_id")]
+        return merge_changed(*stored, lead_snapshots.KEY, inputs, _lead_snapshots)
+    logs = [analysis.raw("deal_stage_history"), activity_facts(analysis.raw("activities"), "deal_id")]
+    return merge_changed(*stored, deal_snapshots.KEY, [base.described_deals(analysis), *logs], _deal_snapshots)
+
+
+def _lead_snapshots(described: DataFrame, facts: DataFrame) -> DataFrame:
+    return lead_snapshots.daily_snapshots(described, facts.distinct())
+
+
+def _deal_snapshots(described: DataFrame, history: DataFrame, facts: DataFrame) -> DataFrame:
+    return deal_snapshots.daily_snapshots(described, change_log.end_of_day_state(history), facts.distinct())

@@ -16,8 +16,10 @@ from dealwright.sources.scratch import ship_package
 # Partial sums are added up in a tree, about this many at a time, until the rest is small enough to collect.
 FAN_IN = 64
 MAX_COLLECTED_NUMBERS = 2**24
+# Every value gets a coefficient, and a solver holds those in memory.
+MAX_TEXT_VALUES = 100_000
 
-PACKED_SCHEMA = "payload binary, texts array<struct<name: string, value: string>>"
+PACKED_SCHEMA = "payload binary, texts array<struct<name: string, value: string, rows: bigint>>"
 
 Summary = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -30,8 +32,12 @@ class Batches:
     partitions: int
 
     def text_values(self) -> list[tuple[str, str]]:
-        """Each (column, value) that occurs in a text column, sorted."""
-        return sorted(map(tuple, self.packed.selectExpr("inline(texts)").distinct().collect()))
+        """Each (column, value) that occurs in a text column, the commonest first. Too many are an error."""
+        counted = self.packed.selectExpr("inline(texts)").groupBy("name", "value").agg(F.sum("rows").alias("rows"))
+        values = counted.orderBy(F.desc("rows"), "name", "value").take(MAX_TEXT_VALUES + 1)
+        if len(values) > MAX_TEXT_VALUES:
+            raise ValueError(f"the category columns hold over {MAX_TEXT_VALUES} different values; clean them first")
+        return [(row.name, row.value) for row in values]
 
     def add_up(self, summary: Summary, shape: tuple[int, ...]) -> np.ndarray:
         """The sum of `summary` over all batches; zeros if there are none."""
@@ -73,13 +79,14 @@ def matrix(batch: pa.RecordBatch, columns: Iterable[str]) -> np.ndarray:
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    texts_type = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
+    texts_type = pa.list_(pa.struct({"name": pa.string(), "value": pa.string(), "rows": pa.int64()}))
     for batch in batches:
         columns, texts = dict(zip(batch.column_names, batch.columns, strict=True)), []
         for name, column in columns.items():
             if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
                 columns[name] = column.dictionary_encode()
-                texts += [(name, value) for value in columns[name].dictionary.to_pylist()]
+                uses = np.bincount(columns[name].indices.to_numpy())
+                texts += [(name, *counted) for counted in zip(columns[name].dictionary.to_pylist(), uses, strict=True)]
         encoded, sink = pa.record_batch(columns), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, encoded.schema, options=options) as writer:
             writer.write_batch(encoded)

@@ -2,31 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dealwright.functions.numbers import weighted_mean
 from dealwright.functions.sql import literal
 from dealwright.models.inputs import Inputs
 from dealwright.sources.scratch import ensure_checkpoint_folder
 
-MAX_TREES = 300
+TREES = 300
 LEARNING_RATE = 0.05
 TREE_DEPTH = 4
+MIN_LEAF_ROWS = 20
 SEED = 42
 
-# A leaf must hold this share of the weight, so that it can't learn the many days of a few entities by heart.
-MIN_LEAF_SHARE = 0.02
-
-# One in this many entities is held out. Boosting ends with the first tree that lowers their loss by less
-# than `MIN_GAIN` of it; every tree costs five passes over the rows.
-HOLD_OUT_ONE_IN = 5
-MIN_GAIN = 5e-4
-
-MIN_BINS = 32
 ROWS_PER_PARTITION = (25_000, 1_000_000)
 
 
@@ -35,7 +26,6 @@ class ConstantModel:
     """Gives every row the same chance."""
 
     chance: float
-    trees = 0
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `chance`."""
@@ -44,64 +34,61 @@ class ConstantModel:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees together with the encoding of their inputs."""
+    """Fitted trees together with their inputs."""
 
     inputs: Inputs
-    stages: PipelineModel
-    trees: int
+    forest: GBTClassificationModel
+
+    @property
+    def trees(self) -> int:
+        """How many trees there are."""
+        return self.forest.getNumTrees
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `chance`."""
-        scored = self.stages.transform(self.inputs.select(rows, "struct(*) AS _row"))
+        scored = self.forest.transform(rows.select(F.struct("*").alias("_row"), _features(self.inputs)))
         return scored.select("_row.*", vector_to_array("probability")[1].alias("chance"))
 
 
-def fit_boosting(rows: DataFrame, inputs: Inputs, key: str, trees: int | None = None) -> BoostedModel | ConstantModel:
-    """Fit on snapshots with `label` and `weight` whose entity is `key`.
+def fit_boosting(rows: DataFrame, inputs: Inputs, key: str, trees: int = TREES) -> BoostedModel | ConstantModel:
+    """Grow all the `trees` on all of the snapshots, which have `label` and `weight` and whose entity is `key`."""
+    return fit_encoded(encode(rows, inputs, key, "label", "weight"), inputs, trees)
+
+
+def encode(rows: DataFrame, inputs: Inputs, key: str, *kept: str) -> DataFrame:
+    """`snapshot_date`, the `kept` expressions and the vector `features`, checkpointed for any number of fits.
 
-    With `trees` given, that many are grown on all rows. Otherwise some entities are held out, with all their
-    days, to find out when to stop. Rows that leave nothing to learn give their mean label to everyone.
+    MLlib samples rows by position to place its splits, so the same rows are always put in the same order.
     """
-    held_out = "false" if trees else f"pmod(xxhash64({key}), {HOLD_OUT_ONE_IN}) = 0"
-    examples = inputs.select(rows, key, "snapshot_date", "label", "weight", f"{held_out} AS held_out")
-    counts = examples.selectExpr(
-        "count_if(NOT held_out) AS fitted",
-        "count_if(NOT held_out AND label = 1) AS positives",
-        "count_if(held_out) AS held_out",
-        f"coalesce({weighted_mean('label')}, 0D) AS mean_label",
-    ).first()
-    if counts.positives in (0, counts.fitted):
-        return ConstantModel(counts.mean_label)
-
-    indexes = [f"{category}_index" for category in inputs.categories]
-    indexer = StringIndexer(
-        inputCols=list(inputs.categories), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"
-    ).fit(examples)
-    widest_category = 1 + max(map(len, indexer.labelsArray))
-    if counts.fitted < widest_category:
-        return ConstantModel(counts.mean_label)
-
-    assembler = VectorAssembler(inputCols=[*indexes, *inputs.numbers], outputCol="features")
+    spark, count = rows.sparkSession, rows.count()
+    fewest, most = ROWS_PER_PARTITION
+    partitions = max(1, count // most, min(spark.sparkContext.defaultParallelism, count // fewest))
+    ensure_checkpoint_folder(spark)
+    return (
+        rows.select(key, "snapshot_date", *map(F.expr, kept), _features(inputs))
+        .repartition(partitions, key)
+        .sortWithinPartitions(key, "snapshot_date")
+        .checkpoint()
+    )
+
+
+def fit_encoded(examples: DataFrame, inputs: Inputs, trees: int = TREES) -> BoostedModel | ConstantModel:
+    """Fit on rows from `encode` with `label` and `weight`. Without both labels, every chance is the label seen."""
+    labels = examples.selectExpr("min(label) < max(label) AS differ", f"{weighted_mean('label')} AS mean").first()
+    if not labels.differ:
+        return ConstantModel(labels.mean or 0.0)
     booster = GBTClassifier(
-        maxIter=trees or (MAX_TREES if counts.held_out else 1),
+        maxIter=trees,
         stepSize=LEARNING_RATE,
         maxDepth=TREE_DEPTH,
-        maxBins=max(MIN_BINS, widest_category),
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
+        minInstancesPerNode=MIN_LEAF_ROWS,
         weightCol="weight",
-        validationTol=MIN_GAIN,
         seed=SEED,
     )
-    if counts.held_out:
-        booster.setValidationIndicatorCol("held_out")
-    ensure_checkpoint_folder(rows.sparkSession)
-    fitted = booster.fit(assembler.transform(indexer.transform(_in_fixed_order(examples, key, counts.fitted))))
-    return BoostedModel(inputs, PipelineModel([indexer, assembler, fitted]), fitted.getNumTrees)
+    return BoostedModel(inputs, booster.fit(examples))
 
 
-def _in_fixed_order(examples: DataFrame, key: str, count: int) -> DataFrame:
-    """MLlib samples rows by position to place its splits, so the same rows must always arrive in the same order."""
-    fewest, most = ROWS_PER_PARTITION
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, count // most, min(cores, count // fewest))
-    return examples.repartition(partitions, key).sortWithinPartitions(key, "snapshot_date")
+def _features(inputs: Inputs) -> Column:
+    """A category is a number in the order of its values' hashes, which needs no list of values however many exist."""
+    numbers = [*(f"hash({category})" for category in inputs.categories), *inputs.numbers.values()]
+    return array_to_vector(F.expr(f"array({', '.join(f'double({number})' for number in numbers)})")).alias("features")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 import numpy as np
 
@@ -11,6 +12,9 @@ from dealwright.models.inputs import Inputs
 # Log-odds beyond which the chance is exactly 0 or 1 in floating point.
 CERTAINTY = 1000.0
 
+# So many category values are held as columns of a matrix; of the others, only the places of their ones are.
+DENSE_LEVELS = 64
+
 
 @dataclass(frozen=True)
 class Target:
@@ -37,12 +41,17 @@ class Design:
         """The number of encoded columns."""
         return 1 + len(self.inputs.numbers) + len(self.levels)
 
+    @property
+    def dense_width(self) -> int:
+        """The number of leading encoded columns that are held as a matrix."""
+        return min(self.width, self.number_columns.stop + DENSE_LEVELS)
+
     @property
     def number_columns(self) -> slice:
         """Where the numbers lie among the encoded columns."""
         return slice(1, 1 + len(self.inputs.numbers))
 
-    @property
+    @cached_property
     def level_columns(self) -> dict[tuple[str, str], int]:
         """The encoded column that each (category, value) sets."""
         return {level: column for column, level in enumerate(self.levels, start=self.number_columns.stop)}
@@ -74,4 +83,6 @@ class Solution:
         coefficients, is_constant = np.zeros(design.width), positives in (0, rows)
         if is_constant:
             coefficients[0] = CERTAINTY if positives else -CERTAINTY
+        else:
+            coefficients[0] = np.log(positives / (rows - positives))
         return cls(coefficients, scales, means, weighted_sums / (weighted_sums[0] or 1), is_constant)

@@ -10,16 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.functions.sql import literal, nested_constant
-from dealwright.models import lbfgs, newton
+from dealwright.functions.sql import literal
+from dealwright.models import newton
 from dealwright.models.batches import cached_batches
 from dealwright.models.design import Design, Solution, Target
 from dealwright.models.inputs import Factor, Inputs
+from dealwright.operators.joins import lookup
 from dealwright.sources.scratch import small_table
 
-# A Hessian grows with the square of the design's width. Only free text in a category column gets beyond this.
-MAX_NEWTON_WIDTH = 256
-
 REASONS_SHOWN = 3
 
 
@@ -50,6 +48,7 @@ class LogisticModel:
         for factor in factors:
             usual = average[[source in factor.inputs for source in self.design.sources]].sum()
             contributions.append(f"{' + '.join(terms[name] for name in factor.inputs)} - ({literal(usual)})")
+        all_factors = f"array({', '.join(contributions)})"
         by_strength = "array_sort(transform(_contributions, (value, place) -> struct(-abs(value), place, value)))"
         reason = f"""struct(
             array({", ".join(literal(factor.name) for factor in factors)})[it.place] AS factor,
@@ -58,24 +57,16 @@ class LogisticModel:
             elt(it.place + 1, {", ".join(factor.detail for factor in factors)}) AS detail)"""
         return (
             self._attached_to(rows)
-            .selectExpr("* EXCEPT (_model)", f"array({', '.join(contributions)}) AS _contributions")
+            .selectExpr(_without_coefficients(self.design.inputs), f"{all_factors} AS _contributions")
             .selectExpr(
                 "* EXCEPT (_contributions)",
                 f"transform(slice({by_strength}, 1, {REASONS_SHOWN}), it -> {reason}) AS reasons",
             )
         )
 
-    def parameters(self) -> dict:
-        """The coefficients as a value of the `_model` column."""
-        intercept, *rest = self.solution.coefficients.tolist()
-        inputs, count = self.design.inputs, len(self.design.inputs.numbers)
-        by_value = {category: {} for category in inputs.categories}
-        for (category, value), coefficient in zip(self.design.levels, rest[count:], strict=True):
-            by_value[category][value] = coefficient
-        return {"_intercept": intercept, **dict(zip(inputs.numbers, rest[:count], strict=True)), **by_value}
-
     def _attached_to(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_model", nested_constant(self.parameters(), _parameter_type(self.design.inputs)))
+        numbers = ", ".join(f"{literal(value)} AS {name}" for name, value in _number_coefficients(self).items())
+        return _with_level_coefficients(rows.selectExpr("*", f"struct({numbers}) AS _model"), {(): self}, {})
 
 
 def fit_logistic(rows: DataFrame, inputs: Inputs) -> LogisticModel:
@@ -96,33 +87,55 @@ def fit_logistic_models(
     on_columns = [Target(label_columns[target.label], target.through) for target in targets]
     with cached_batches(examples) as batches:
         design = Design(inputs, batches.text_values())
-        if design.width <= MAX_NEWTON_WIDTH:
-            solutions = newton.solve(batches, design, on_columns)
-        else:
-            solutions = lbfgs.solve(examples, design, on_columns)
+        solutions = newton.solve(batches, design, on_columns)
     return [LogisticModel(design, solution) for solution in solutions]
 
 
 def score_by_key(rows: DataFrame, models: Mapping[tuple, LogisticModel], key_schema: Mapping[str, str]) -> DataFrame:
     """Add `chance` to each row from the model that its key columns select; rows without a model are dropped."""
     inputs = next(iter(models.values())).design.inputs
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**key_schema, "_model": _parameter_type(inputs)}.items())
-    table = small_table(rows.sparkSession, [(*key, model.parameters()) for key, model in models.items()], schema)
-    return _with_chance(rows.join(F.broadcast(table), list(key_schema)), inputs)
+    numbers = f"struct<{', '.join(f'{name}: double' for name in ('_intercept', *inputs.numbers))}>"
+    entries = [(*key, _number_coefficients(model)) for key, model in models.items()]
+    table = small_table(rows.sparkSession, entries, _schema({**key_schema, "_model": numbers}))
+    with_numbers = rows.join(F.broadcast(table), list(key_schema))
+    return _with_chance(_with_level_coefficients(with_numbers, models, key_schema), inputs)
+
+
+def _schema(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
-def _parameter_type(inputs: Inputs) -> str:
-    fields = [f"{name}: double" for name in ("_intercept", *inputs.numbers)]
-    fields += [f"{category}: map<string, double>" for category in inputs.categories]
-    return f"struct<{', '.join(fields)}>"
+def _number_coefficients(model: LogisticModel) -> dict[str, float]:
+    names = ["_intercept", *model.design.inputs.numbers]
+    return dict(zip(names, model.solution.coefficients[: len(names)].tolist(), strict=True))
+
+
+def _with_level_coefficients(
+    rows: DataFrame, models: Mapping[tuple, LogisticModel], key_schema: Mapping[str, str]
+) -> DataFrame:
+    """Look up the coefficient of each category's value. Spark broadcasts their table only if it finds it small."""
+    entries = [
+        (*key, f"{category}={value}", model.solution.coefficients[column])
+        for key, model in models.items()
+        for (category, value), column in model.design.level_columns.items()
+    ]
+    table = small_table(rows.sparkSession, entries, _schema({**key_schema, "_level": "string", "_of": "double"}))
+    for category in next(iter(models.values())).design.inputs.categories:
+        with_level = rows.withColumn("_level", F.concat(F.lit(f"{category}="), category))
+        rows = lookup(with_level, table.withColumnRenamed("_of", f"_of_{category}"), [*key_schema, "_level"])
+    return rows.drop("_level")
 
 
 def _terms(inputs: Inputs) -> dict[str, str]:
     """What each input adds to the log-odds. A category value that was not seen in training adds nothing."""
     numbers = {name: f"_model.{name} * ({sql})" for name, sql in inputs.numbers.items()}
-    return numbers | {name: f"coalesce(try_element_at(_model.{name}, {name}), 0)" for name in inputs.categories}
+    return numbers | {name: f"coalesce(_of_{name}, 0)" for name in inputs.categories}
+
+
+def _without_coefficients(inputs: Inputs) -> str:
+    return f"* EXCEPT ({', '.join(['_model', *(f'_of_{name}' for name in inputs.categories)])})"
 
 
 def _with_chance(rows: DataFrame, inputs: Inputs) -> DataFrame:
     log_odds = " + ".join(["_model._intercept", *_terms(inputs).values()])
-    return rows.selectExpr("* EXCEPT (_model)", f"1 / (1 + exp(-({log_odds}))) AS chance")
+    return rows.selectExpr(_without_coefficients(inputs), f"1 / (1 + exp(-({log_odds}))) AS chance")

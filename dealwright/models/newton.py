@@ -1,13 +1,18 @@
 """Newton's method for logistic regression: each task sums gradient and Hessian over its own rows.
 
-With a few dozen encoded columns it reaches the optimum in under ten passes, where L-BFGS takes many times as
-many on such nearly collinear inputs. A pass also serves any number of models at once, so that a walk-forward
-backtest needs about as many passes as two fits, not as many as all of its fits.
+It reaches the optimum in under ten passes, where L-BFGS takes many times as many on such nearly collinear inputs.
+A pass also serves any number of models at once, so a walk-forward backtest needs no more passes than one fit.
+
+A full Hessian would grow with the square of the number of category values. It is therefore kept as an arrowhead:
+whole rows for the dense columns (the numbers and the commonest values), and only a diagonal among the other values.
+That is exact while no row has two of those others, since the values of one category exclude each other. A row with
+m of them adds m times its curvature to the diagonal, which bounds the Hessian and so only shortens the steps.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +20,31 @@ import pyarrow as pa
 from dealwright.models.batches import Batches, matrix
 from dealwright.models.design import Design, Solution, Target
 
-# A Newton step below this size, in standardised log-odds, leaves an error of about its square.
+# In standardised log-odds: the size of the last step, and of all further steps if they shrink as that one did.
 STEP_TOLERANCE = 5e-3
-WARM_START_TOLERANCE = 0.5
-MAX_PASSES = 100
+ERROR_TOLERANCE = 3e-4
+MAX_PASSES = 200
 
 # This many encoded rows stay in the processor's cache while one model after another works on them.
 BLOCK_ROWS = 1024
 
 
 def solve(batches: Batches, design: Design, targets: Sequence[Target]) -> list[Solution]:
-    """One solution per target. The rows have the inputs, `snapshot_date`, `weight` and each label as a column."""
+    """One solution per target. The rows have the inputs, `snapshot_date`, `weight` and each label as a column.
+
+    The models share nothing but the passes, so the labels of one never leave a trace in another.
+    """
     moments = batches.add_up(partial(_moments, design, targets), (len(targets), 4, design.width))
-    starts = [Solution.initial(design, sums) for sums in moments]
-    searches = [_Search(target, start) for target, start in zip(targets, starts, strict=True)]
-    _warm_start(batches, design, searches)
-    _advance_all(batches, design, searches, STEP_TOLERANCE)
-    return [replace(search.start, coefficients=search.coefficients) for search in searches]
+    searches = [_Search(design, *pair) for pair in zip(targets, moments, strict=True)]
+    for _ in range(MAX_PASSES):
+        running = [search for search in searches if not search.has_converged]
+        if not running:
+            return [replace(search.start, coefficients=search.coefficients) for search in searches]
+        points = [(search.target, search.coefficients) for search in running]
+        shape = (len(running), 3 + design.dense_width, design.width)
+        for search, total in zip(running, batches.add_up(partial(_derivatives, design, points), shape), strict=True):
+            search.advance(total[0, 0], total[1], total[2], total[3:])
+    raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
 
 class _Search:
@@ -41,15 +54,17 @@ class _Search:
     and lets models with different training rows share one design matrix.
     """
 
-    def __init__(self, target: Target, start: Solution):
+    def __init__(self, design: Design, target: Target, moments: np.ndarray):
         self.target = target
-        self.start = start
-        self.coefficients = start.coefficients
-        self.objective = np.inf
-        self.step = np.zeros_like(start.coefficients)
-        self.step_size = 0 if start.is_constant else np.inf
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        self.start = Solution.initial(design, moments)
+        self.coefficients = self.start.coefficients
+        self.objective = self.step_size = np.inf
+        self.step = np.zeros(design.width)
+        self.has_converged = self.start.is_constant
+        sources = np.array(design.sources)
+        self.seen_values = [(sources == category) & (self.start.means > 0) for category in design.inputs.categories]
+
+    def advance(self, loss: float, gradient: np.ndarray, diagonal: np.ndarray, dense_rows: np.ndarray) -> None:
         """Step on from the current coefficients, or halfway back if the last step overshot."""
         penalty = np.r_[0, self.start.scales[1:] ** 2]
         objective = loss + penalty @ self.coefficients**2
@@ -58,49 +73,61 @@ class _Search:
             self.coefficients = self.coefficients - self.step
             return
         self.objective = objective
-        self.step = -np.linalg.solve(hessian + np.diag(2 * penalty), gradient + 2 * penalty * self.coefficients)
+        self.step = -_solve_arrowhead(dense_rows, diagonal + 2 * penalty, gradient + 2 * penalty * self.coefficients)
+        # Moving a category's mean into the intercept changes no chance, and lowers the penalty.
+        for values in self.seen_values:
+            mean = (self.coefficients + self.step)[values].mean()
+            self.step[values] -= mean
+            self.step[0] += mean
         self.coefficients = self.coefficients + self.step
-        self.step_size = np.abs(np.r_[self.step @ self.start.means, (self.step * self.start.scales)[1:]]).max()
 
+        size = np.abs(np.r_[self.step @ self.start.means, (self.step * self.start.scales)[1:]]).max()
+        self.has_converged = size <= STEP_TOLERANCE and size**2 <= ERROR_TOLERANCE * (self.step_size - size)
+        self.step_size = size
 
-def _warm_start(batches: Batches, design: Design, searches: Sequence[_Search]) -> None:
-    """Models of one label are much alike, so the one with the most rows takes the long first steps for all."""
-    unfinished = sorted((search for search in searches if search.step_size), key=lambda search: search.target.through)
-    scouts = {search.target.label: search for search in unfinished}
-    if len(scouts) < len(unfinished):
-        _advance_all(batches, design, list(scouts.values()), WARM_START_TOLERANCE)
-        for search in unfinished:
-            search.coefficients = scouts[search.target.label].coefficients
 
+def _solve_arrowhead(dense_rows: np.ndarray, diagonal: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+    """Solve a symmetric system of a diagonal plus whole leading rows and columns, by eliminating the other columns."""
+    dense = len(dense_rows)
+    across = dense_rows[:, dense:] / diagonal[dense:]
+    reduced = dense_rows[:, :dense] + np.diag(diagonal[:dense]) - across @ dense_rows[:, dense:].T
+    leading = np.linalg.solve(reduced, right_side[:dense] - across @ right_side[dense:])
+    return np.r_[leading, right_side[dense:] / diagonal[dense:] - leading @ across]
 
-def _advance_all(batches: Batches, design: Design, searches: Sequence[_Search], tolerance: float) -> None:
-    for _ in range(MAX_PASSES):
-        running = [search for search in searches if search.step_size > tolerance]
-        if not running:
-            return
-        points = [(search.target, search.coefficients) for search in running]
-        totals = batches.add_up(partial(_derivatives, design, points), (len(running), design.width + 2, design.width))
-        for search, total in zip(running, totals, strict=True):
-            search.advance(total[0, 0], total[1], total[2:])
-    raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
+
+class _Block(NamedTuple):
+    """Some rows: their dense columns, and the row and column of each 1 beyond those."""
+
+    dense: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+
+    def add_column_sums(self, totals: np.ndarray, per_row: np.ndarray) -> None:
+        """Add to `totals` the sum of each encoded column times a number per row."""
+        totals[: self.dense.shape[1]] += per_row @ self.dense
+        np.add.at(totals, self.columns, per_row[self.rows])
 
 
-def _encode(design: Design, batch: pa.RecordBatch) -> np.ndarray:
-    encoded = np.zeros((batch.num_rows, design.width))
-    encoded[:, 0] = 1
-    encoded[:, design.number_columns] = matrix(batch, design.inputs.numbers)
+def _encode(design: Design, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first three fields of a `_Block` for a whole batch, with the further ones in the order of their rows."""
     level_columns = design.level_columns
-    for category in design.inputs.categories:
+    ones = np.zeros((batch.num_rows, len(design.inputs.categories)), np.int64)
+    for number, category in enumerate(design.inputs.categories):
         values = batch.column(category)
         columns = np.array([level_columns[category, value] for value in values.dictionary.to_pylist()])
-        encoded[np.arange(batch.num_rows), columns[values.indices.to_numpy()]] = 1
-    return encoded
+        ones[:, number] = columns[values.indices.to_numpy()]
+    is_dense = ones < design.dense_width
+    dense = np.zeros((batch.num_rows, design.dense_width))
+    dense[:, 0] = 1
+    dense[:, design.number_columns] = matrix(batch, design.inputs.numbers)
+    dense[is_dense.nonzero()[0], ones[is_dense]] = 1
+    return dense, (~is_dense).nonzero()[0], ones[~is_dense]
 
 
-def _blocks(
-    design: Design, targets: Sequence[Target], batch: pa.RecordBatch
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each target's rows of a batch, a block at a time: the target's index, encoded inputs, labels and weights.
+def _blocks(design: Design, targets: Sequence[Target], batch: pa.RecordBatch) -> Iterator[tuple[int, _Block]]:
+    """Each target's index with its rows of a batch, a block at a time.
 
     In date order, the rows of every target are a leading part of one design matrix.
     """
@@ -108,32 +135,43 @@ def _blocks(
     days = batch.column("snapshot_date").to_numpy(zero_copy_only=False)
     counts = np.searchsorted(days, [np.datetime64(target.through) for target in targets], side="right").tolist()
     labels = [batch.column(target.label).to_numpy() for target in targets]
-    encoded, weights = _encode(design, batch), batch.column("weight").to_numpy()
+    (dense, rows, columns), weights = _encode(design, batch), batch.column("weight").to_numpy()
     for start in range(0, batch.num_rows, BLOCK_ROWS):
         for index, count in enumerate(counts):
             if start < count:
-                block = slice(start, min(start + BLOCK_ROWS, count))
-                yield index, encoded[block], labels[index][block], weights[block]
+                own = slice(start, min(start + BLOCK_ROWS, count))
+                ones = slice(*rows.searchsorted([own.start, own.stop]))
+                yield index, _Block(dense[own], rows[ones] - start, columns[ones], labels[index][own], weights[own])
 
 
 def _moments(design: Design, targets: Sequence[Target], batch: pa.RecordBatch) -> np.ndarray:
     """Per target and encoded column: the sum, the sum of squares, the weighted sum and the sum over label 1."""
     results = np.zeros((len(targets), 4, design.width))
-    for index, x, labels, weights in _blocks(design, targets, batch):
-        results[index] += [np.ones(len(x)) @ x, np.einsum("ij,ij->j", x, x), weights @ x, labels @ x]
+    for index, block in _blocks(design, targets, batch):
+        sums, squares, weighted_sums, positive_sums = results[index]
+        ones = np.ones(len(block.dense))
+        block.add_column_sums(sums, ones)
+        block._replace(dense=block.dense**2).add_column_sums(squares, ones)
+        block.add_column_sums(weighted_sums, block.weights)
+        block.add_column_sums(positive_sums, block.labels)
     return results
 
 
 def _derivatives(design: Design, points: Sequence[tuple[Target, np.ndarray]], batch: pa.RecordBatch) -> np.ndarray:
-    """Per target and its coefficients: the log loss in the first cell, its gradient in the next row, its Hessian."""
+    """Per target and its coefficients, in rows: the log loss, its gradient, and the arrowhead's diagonal and rows."""
     targets, coefficients = zip(*points, strict=True)
-    results = np.zeros((len(points), design.width + 2, design.width))
-    for index, x, labels, weights in _blocks(design, targets, batch):
-        log_odds = x @ coefficients[index]
+    dense = design.dense_width
+    results = np.zeros((len(points), 3 + dense, design.width))
+    for index, block in _blocks(design, targets, batch):
+        x, rows, columns, labels, weights = block
+        log_odds = x @ coefficients[index][:dense] + np.bincount(rows, coefficients[index][columns], len(x))
         loss_if_negative = np.logaddexp(0, log_odds)
         chances = np.exp(log_odds - loss_if_negative)
-        scaled = x * np.sqrt(weights * chances * (1 - chances))[:, None]
+        curvature = weights * chances * (1 - chances)
+        scaled = x * np.sqrt(curvature)[:, None]
         results[index, 0, 0] += weights @ (loss_if_negative - labels * log_odds)
-        results[index, 1] += (weights * (chances - labels)) @ x
-        results[index, 2:] += scaled.T @ scaled
+        block.add_column_sums(results[index, 1], weights * (chances - labels))
+        np.add.at(results[index, 2], columns, curvature[rows] * np.bincount(rows)[rows])
+        results[index, 3:, :dense] += scaled.T @ scaled
+        np.add.at(results[index, 3:].T, columns, x[rows] * curvature[rows, None])
     return results

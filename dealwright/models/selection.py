@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from dealwright.functions.numbers import weighted_mean
 from dealwright.functions.sql import literal
 from dealwright.models import evaluation
-from dealwright.models.boosting import ConstantModel, fit_boosting
+from dealwright.models.boosting import TREES, ConstantModel, fit_boosting
 from dealwright.models.inputs import Inputs
 from dealwright.models.logistic import fit_logistic
 from dealwright.operators.joins import union_all
@@ -27,10 +27,10 @@ MEASURES = ("auc", "log_loss", "brier")
 
 @dataclass(frozen=True)
 class Choice:
-    """A kind of model, with the number of trees that the backtest found worth growing."""
+    """A kind of model, with the number of trees that boosting had in the backtest."""
 
     kind: str = LOGISTIC
-    trees: int | None = None
+    trees: int = TREES
 
 
 @dataclass(frozen=True)
@@ -59,14 +59,14 @@ def logistic_test_chances(backtest: DataFrame, inputs: Inputs) -> DataFrame:
     return fit_logistic(backtest.where("split = 'train'"), inputs).score(backtest.where("split = 'test'"))
 
 
-def compare_models(backtest: DataFrame, inputs: Inputs, key: str) -> Comparison:
+def compare_models(backtest: DataFrame, inputs: Inputs, key: str, trees: int = TREES) -> Comparison:
     """Fit both kinds on the 'train' split and judge them, and the mean training label, on the 'test' split."""
     train, test = backtest.where("split = 'train'"), backtest.where("split = 'test'")
     summary = (f"count(DISTINCT {key}) AS entities", f"coalesce({weighted_mean('label')}, 0D) AS rate")
     boosted, logistic, trained, tested = concurrently(
         backtest.sparkSession,
         [
-            lambda: fit_boosting(train, inputs, key),
+            lambda: fit_boosting(train, inputs, key, trees),
             lambda: fit_logistic(train, inputs),
             train.selectExpr(*summary).first,
             test.selectExpr(*summary).first,
@@ -80,7 +80,7 @@ def compare_models(backtest: DataFrame, inputs: Inputs, key: str) -> Comparison:
     judged = {row.model: row.asDict() for row in evaluation.quality(stacked, ["model"]).collect()}
     measures = {kind: {name: judged.get(kind, {}).get(name) for name in MEASURES} for kind in models}
     kind = better_kind(measures[LOGISTIC]["log_loss"], measures[BOOSTING]["log_loss"])
-    return Comparison(trained.entities, tested.entities, measures, Choice(kind, boosted.trees), chances[kind])
+    return Comparison(trained.entities, tested.entities, measures, Choice(kind, trees), chances[kind])
 
 
 def better_kind(logistic_loss: float | None, boosting_loss: float | None) -> str:

@@ -25,7 +25,7 @@ from dealwright.functions.text import counted, dollars, phrase
 from dealwright.operators.deal_scores import has_risk
 from dealwright.operators.joins import lookup, side_by_side
 from dealwright.operators.labels import DEALS
-from dealwright.operators.ordering import exact_quantiles, top, with_ranks
+from dealwright.operators.ordering import Order, exact_quantiles, top, with_ranks
 
 # How much more, or less, than its value an action counts in the ranking. Hygiene actions count for nothing.
 URGENCY = {
@@ -48,6 +48,7 @@ HYGIENE_ACTIONS = ("retire_lead", "close_as_lost", "onboarding")
 
 # Equal priorities are ranked in this order.
 OBJECT_ORDER = {"lead": 1, "deal": 2, "customer": 3}
+RANKS = {"rank_overall": [], "rank_for_rep": ["owner_rep_id"]}
 
 TODO_LIST_LENGTH = 5
 
@@ -243,10 +244,24 @@ def with_owner(actions: DataFrame, reps: DataFrame) -> DataFrame:
 def ranked(owned: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     """The published form of prioritised actions with owners: revenue actions ranked overall and per rep."""
     named = lookup(owned, accounts.select("account_id", "account_name"), "account_id")
+    return _published(with_ranks(named, _by_importance(), RANKS), as_of)
+
+
+def top_ranked(owned: DataFrame, accounts: DataFrame, as_of: date, size: int) -> DataFrame:
+    """The first `size` rows of `ranked`. All that precedes one of them is among them, so no other row is ranked."""
+    first = top(owned.where("category = 'revenue'"), _by_importance(), size).selectExpr(
+        "*", "position AS rank_overall", "rank() OVER (PARTITION BY owner_rep_id ORDER BY position) AS rank_for_rep"
+    )
+    return _published(first.join(accounts.select("account_id", "account_name"), "account_id", "left"), as_of)
+
+
+def _by_importance() -> Order:
     revenue_first = F.expr("category = 'hygiene'")
-    order = [revenue_first, F.desc("priority"), F.expr(mapped("object_type", OBJECT_ORDER)), "object_id"]
-    ranks = {"rank_overall": [], "rank_for_rep": ["owner_rep_id"]}
-    return with_ranks(named, order, ranks).selectExpr(
+    return [revenue_first, F.desc("priority"), F.expr(mapped("object_type", OBJECT_ORDER)), "object_id"]
+
+
+def _published(ranked_actions: DataFrame, as_of: date) -> DataFrame:
+    return ranked_actions.selectExpr(
         f"{literal(as_of)} AS as_of_date",
         "object_type",
         "object_id",
@@ -261,7 +276,7 @@ def ranked(owned: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
         "value_usd",
         "urgency",
         "priority",
-        *(f"if(category = 'revenue', {rank}, NULL) AS {rank}" for rank in ranks),
+        *(f"if(category = 'revenue', bigint({rank}), NULL) AS {rank}" for rank in RANKS),
     )
 
 

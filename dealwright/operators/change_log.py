@@ -3,7 +3,7 @@
 The log's order is `history_id`. Dates need not follow it, because late entries are dated back.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.functions.sql import exprs
@@ -13,10 +13,6 @@ STATE_COLUMNS = ("stage", "amount_usd", "probability_pct", "expected_close_date"
 IS_PUSH = "change_type = 'close_date_change'"
 ENTERS_STAGE = "change_type IN ('created', 'stage_change')"
 
-# A block of the log holds about this many times the square root of its rows. That balances the rows which a
-# busy deal has within one block against the rows, one per block and day, that go on to link the blocks.
-BLOCK_SIZE_FACTOR = 10
-
 
 def push_counts(history: DataFrame) -> DataFrame:
     """How often each deal's close date was moved, for the deals where it was. Repeated rows count once."""
@@ -41,13 +37,11 @@ def current_state(history: DataFrame) -> DataFrame:
     )
 
 
-def end_of_day_state(history: DataFrame, block_ids: int | None = None) -> DataFrame:
-    """Each deal's state after the last log row of every day on which it changed. Repeated rows count once.
+def in_blocks(history: DataFrame, blocks: int | None = None) -> DataFrame:
+    """The log's distinct rows with `block`, which rises along each deal's log.
 
-    `close_date_pushes` and `stage_entered_date` run along the log. So that no task has to sort the whole log
-    of a deal that a runaway integration keeps editing, they first run within blocks of ids. Only a block's
-    last row of each day goes on to the second step, which links the blocks. The blocks' width does not affect
-    the result; without `block_ids` it follows from the log's length and the spacing of its ids.
+    Blocks are cut at quantiles of (deal_id, history_id), so they are equally large however the ids are spread and
+    however many rows one deal has. By default there are as many as Spark finds right for a shuffle of the log.
     """
     changes = history.selectExpr(
         "deal_id",
@@ -57,12 +51,22 @@ def end_of_day_state(history: DataFrame, block_ids: int | None = None) -> DataFr
         *STATE_COLUMNS[1:],
         f"{IS_PUSH} AS is_push",
         f"{ENTERS_STAGE} AS enters_stage",
-    ).distinct()
+    )
+    in_ranges = changes.repartitionByRange(*([blocks] if blocks else []), "deal_id", "history_id")
+    return in_ranges.withColumn("block", F.spark_partition_id()).repartition("deal_id", "block").distinct()
+
 
+def end_of_day_state(history: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Each deal's state after the last log row of every day on which it changed. Repeated rows count once.
+
+    `close_date_pushes` and `stage_entered_date` run along the log. So that no task has to sort the whole log
+    of a deal that a runaway integration keeps editing, they first run within blocks of the log. Only a block's
+    last row of each day goes on to the second step, which links the blocks. Their number does not affect the result.
+    """
     in_block = "PARTITION BY deal_id, block ORDER BY history_id"
     block_so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
     day_ends = (
-        changes.withColumn("block", F.floor(F.col("history_id") / (block_ids or _block_width(history))))
+        in_blocks(history, blocks)
         .selectExpr(
             "*",
             f"sum(int(is_push)) {block_so_far} AS block_pushes",
@@ -88,8 +92,3 @@ def end_of_day_state(history: DataFrame, block_ids: int | None = None) -> DataFr
         .where("ends_day")
         .drop("ends_day")
     )
-
-
-def _block_width(history: DataFrame) -> Column:
-    id_range = "(double(max(history_id)) - min(history_id) + 1)"
-    return history.selectExpr(f"try_divide({BLOCK_SIZE_FACTOR} * {id_range}, sqrt(count(*)))").scalar()

@@ -14,13 +14,14 @@ from dealwright.functions.numbers import whole_dollar_total
 from dealwright.functions.sql import exprs, literal
 from dealwright.operators import engagement
 from dealwright.operators.joins import as_of_join, lookup
-from dealwright.operators.timeline import Measures, Tally, build_spans, each_day
+from dealwright.operators.timeline import Measures, Tally, build_spans, each_day, extent
 
 # A rep's win rate starts from 3 wins in 10 deals, so that a few early results don't dominate it.
 PRIOR_WINS = 3
 PRIOR_DEALS = 10
 
 MONTH_ENDS_SHOWN = 6
+REP_SALTS = 16
 
 MEASURES = Measures(
     tallies=(
@@ -57,6 +58,8 @@ _ENGAGEMENT = (
     f"{days_between('last_activity_day', 'snapshot_date')} AS days_since_last_activity",
     f"{days_between('last_response_day', 'snapshot_date')} AS days_since_buyer_response",
 )
+_RECORD = ("rep_closed_deals", "rep_won_deals")
+_WIN_RATE = f"(rep_won_deals + {PRIOR_WINS}) / (rep_closed_deals + {PRIOR_DEALS}) AS rep_win_rate"
 _OUTCOMES = (
     "is_closed AS outcome_is_closed",
     "is_won AS outcome_is_won",
@@ -85,44 +88,85 @@ def daily_engagement(lifetimes: DataFrame, facts: DataFrame) -> DataFrame:
     return each_day(spans).selectExpr(*KEY, *_ENGAGEMENT)
 
 
-def daily_snapshots(lifetimes: DataFrame, accounts: DataFrame, day_states: DataFrame, facts: DataFrame) -> DataFrame:
-    """Recorded state, engagement, account facts and outcome per open day, for deals whose account exists."""
-    spans = build_spans(
-        _with_traits(lifetimes, accounts),
+def with_traits(lifetimes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The lifetimes of the deals whose account exists, with everything that all their snapshots have in common."""
+    companies = accounts.select("account_id", "industry", "size_band", "region")
+    return lookup(lifetimes, companies, "account_id", "inner").selectExpr(
         "deal_id",
-        states=_states(day_states),
-        counts=_counts(facts),
-        measures=MEASURES,
+        *extent(lifetimes),
+        *_TRAITS,
+        "is_closed",
+        "is_won",
+        "closed_date",
+        "if(is_won, amount_usd, NULL) AS won_amount_usd",
     )
-    return _days_in_known_stage(spans).selectExpr(*KEY, *_TRAITS, *_RECORDED, _AGE, *_CLOCKS, *_ENGAGEMENT, *_OUTCOMES)
 
 
-def snapshots_without_engagement(lifetimes: DataFrame, accounts: DataFrame, day_states: DataFrame) -> DataFrame:
-    """The rows of `daily_snapshots` less the columns that need the activity log, by far the largest table."""
-    spans = build_spans(_with_traits(lifetimes, accounts), "deal_id", states=_states(day_states))
-    return _days_in_known_stage(spans).selectExpr(*KEY, *_TRAITS, *_RECORDED, _AGE, *_CLOCKS, *_OUTCOMES)
+def daily_snapshots(described: DataFrame, day_states: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """Recorded state, engagement, account facts and outcome per open day of deals that are `with_traits`.
 
+    Without `facts`, the columns that need the activity log, by far the largest table, are left out. States from
+    `states_with_owner_record` add the owner's record.
+    """
+    counted = {} if facts is None else {"counts": _counts(facts), "measures": MEASURES}
+    spans = build_spans(described, "deal_id", states=_states(day_states), **counted)
+    engagement_columns = _ENGAGEMENT if counted else ()
+    record = (*_RECORD, _WIN_RATE) if _RECORD[0] in day_states.columns else ()
+    return _days_in_known_stage(spans).selectExpr(
+        *KEY, *_TRAITS, *_RECORDED, _AGE, *_CLOCKS, *engagement_columns, *_OUTCOMES, *record
+    )
 
-def with_owner_record(snapshots: DataFrame, deals: DataFrame, as_of: date) -> DataFrame:
-    """Add how many deals the day's owner had closed and won by then, and the resulting win rate."""
-    so_far = "OVER (PARTITION BY owner_rep_id ORDER BY closed_date)"
-    records = (
-        deals.where("is_closed AND closed_date IS NOT NULL")
-        .groupBy("owner_rep_id", "closed_date")
-        .agg(*exprs("count(*) AS closed", "count_if(is_won) AS won"))
+
+def first_snapshot_day(described: DataFrame, day_states: DataFrame) -> date | None:
+    """The date of the earliest of the `daily_snapshots`, found without making any."""
+    spans = build_spans(_bare(described), "deal_id", states=_states(day_states))
+    return spans.where("stage_order IS NOT NULL").agg(F.min("valid_from")).first()[0]
+
+
+def states_with_owner_record(day_states: DataFrame, lifetimes: DataFrame, deals: DataFrame) -> DataFrame:
+    """The states with how many deals their owner had closed and won, and a further state whenever that changes.
+
+    Only the few states of each deal meet the reps, by a salted key that Spark can split further. A rep's history is
+    one array, which the calendar bounds.
+    """
+    histories = (
+        _rep_records(deals)
+        .groupBy("owner_rep_id")
+        .agg(F.expr(f"sort_array(collect_list(struct(closed_date AS day, {', '.join(_RECORD)}))) AS records"))
+        .selectExpr("*", f"explode(sequence(0, {REP_SALTS - 1})) AS salt")
+    )
+    next_change = "lead(change_date) OVER (PARTITION BY deal_id ORDER BY change_date)"
+    in_force = (
+        day_states.selectExpr("*", f"{next_change} - 1 AS until")
+        .join(lifetimes.select("deal_id", "last_day"), "deal_id")
+        .selectExpr("* EXCEPT (until, last_day)", "least(until, last_day) AS until")
+        .withColumn("salt", F.expr(f"pmod(hash(deal_id), {REP_SALTS})"))
+    )
+    opening = f"struct(change_date AS day, {', '.join(f'coalesce(before.{name}, 0) AS {name}' for name in _RECORD)})"
+    changes = "filter(records, it -> it.day > change_date AND it.day <= until)"
+    return (
+        lookup(in_force, histories, ["owner_rep_id", "salt"])
+        .selectExpr("*", "try_element_at(filter(records, it -> it.day <= change_date), -1) AS before")
         .selectExpr(
-            "owner_rep_id",
-            "closed_date AS snapshot_date",
-            f"sum(closed) {so_far} AS rep_closed_deals",
-            f"sum(won) {so_far} AS rep_won_deals",
+            "* EXCEPT (change_date, until, salt, records, before)",
+            f"inline(concat(array({opening}), coalesce({changes}, array())))",
         )
+        .withColumnRenamed("day", "change_date")
     )
+
+
+def with_owner_record(snapshots: DataFrame, deals: DataFrame, as_of: date) -> DataFrame:
+    """Add to finished snapshots how many deals the day's owner had closed and won by then, and the win rate."""
+    records = _rep_records(deals).withColumnRenamed("closed_date", "snapshot_date")
     last_day = deals.selectExpr(f"greatest(max(closed_date), {literal(as_of)})").scalar()
-    return (
-        as_of_join(snapshots, records, "owner_rep_id", "snapshot_date", last_day)
-        .fillna({"rep_closed_deals": 0, "rep_won_deals": 0})
-        .selectExpr("*", f"(rep_won_deals + {PRIOR_WINS}) / (rep_closed_deals + {PRIOR_DEALS}) AS rep_win_rate")
-    )
+    with_record = as_of_join(snapshots, records, "owner_rep_id", "snapshot_date", last_day)
+    return with_record.fillna(dict.fromkeys(_RECORD, 0)).selectExpr("*", _WIN_RATE)
+
+
+def month_ends(as_of: date) -> str:
+    """The days of a lifetime that `month_end_totals` looks at, for `only_on`."""
+    months = "sequence(trunc(first_day, 'MONTH'), greatest(first_day, last_day), INTERVAL 1 MONTH)"
+    return f"array_append(transform({months}, month -> last_day(month)), {literal(as_of)})"
 
 
 def month_end_totals(snapshots: DataFrame, as_of: date) -> DataFrame:
@@ -144,20 +188,22 @@ def month_end_totals(snapshots: DataFrame, as_of: date) -> DataFrame:
 
 
 def _bare(lifetimes: DataFrame) -> DataFrame:
-    return lifetimes.select("deal_id", "first_day", "last_day")
+    return lifetimes.select("deal_id", *extent(lifetimes))
 
 
-def _with_traits(lifetimes: DataFrame, accounts: DataFrame) -> DataFrame:
-    companies = accounts.select("account_id", "industry", "size_band", "region")
-    return lookup(lifetimes, companies, "account_id", "inner").selectExpr(
-        "deal_id",
-        "first_day",
-        "last_day",
-        *_TRAITS,
-        "is_closed",
-        "is_won",
-        "closed_date",
-        "if(is_won, amount_usd, NULL) AS won_amount_usd",
+def _rep_records(deals: DataFrame) -> DataFrame:
+    """Each rep's closed and won deals so far, for every day on which they closed one."""
+    so_far = "OVER (PARTITION BY owner_rep_id ORDER BY closed_date)"
+    return (
+        deals.where("is_closed AND closed_date IS NOT NULL AND owner_rep_id IS NOT NULL")
+        .groupBy("owner_rep_id", "closed_date")
+        .agg(*exprs("count(*) AS closed", "count_if(is_won) AS won"))
+        .selectExpr(
+            "owner_rep_id",
+            "closed_date",
+            f"sum(closed) {so_far} AS rep_closed_deals",
+            f"sum(won) {so_far} AS rep_won_deals",
+        )
     )
 
 

@@ -13,7 +13,7 @@ from dealwright.functions.sql import literal
 from dealwright.operators import engagement
 from dealwright.operators.contacts import pointed_at_master
 from dealwright.operators.joins import lookup
-from dealwright.operators.timeline import Measures, Tally, build_spans, each_day
+from dealwright.operators.timeline import Measures, Tally, build_spans, each_day, extent
 
 MEASURES = Measures(
     tallies=(
@@ -27,7 +27,6 @@ MEASURES = Measures(
 
 KEY = ("snapshot_date", "lead_id")
 
-_LIFETIME = ("lead_id", "first_day", "last_day")
 _TRAITS = ("account_id", "contact_id", "source", "industry", "size_band", "region", "seniority", "job_title_missing")
 _AGE = f"{days_between('first_day', 'snapshot_date')} AS days_since_created"
 _ENGAGEMENT = (
@@ -52,13 +51,11 @@ def with_open_days(leads: DataFrame, as_of: date) -> DataFrame:
 
 def daily_engagement(lifetimes: DataFrame, facts: DataFrame) -> DataFrame:
     """Each lead's touches, responses and meetings so far on every open day."""
-    return _engaged_days(lifetimes.select(*_LIFETIME), facts).selectExpr(*KEY, *_ENGAGEMENT)
+    return _engaged_days(lifetimes.select("lead_id", *extent(lifetimes)), facts).selectExpr(*KEY, *_ENGAGEMENT)
 
 
-def daily_snapshots(
-    lifetimes: DataFrame, accounts: DataFrame, masters: DataFrame, people: DataFrame, facts: DataFrame
-) -> DataFrame:
-    """Engagement, contact and account facts and outcome per open day, for leads whose account and contact exist.
+def with_traits(lifetimes: DataFrame, accounts: DataFrame, masters: DataFrame, people: DataFrame) -> DataFrame:
+    """The lifetimes of the leads whose account and contact exist, with what all their snapshots have in common.
 
     `accounts` are the clean accounts, `masters` the contact map and `people` the merged contacts.
     """
@@ -66,7 +63,12 @@ def daily_snapshots(
     persons = people.selectExpr("contact_id", "seniority", "job_title IS NULL AS job_title_missing")
     with_person = lookup(pointed_at_master(lifetimes, masters), persons, "contact_id", "inner")
     described = lookup(with_person, companies, "account_id", "inner")
-    return _engaged_days(described.select(*_LIFETIME, *_TRAITS, "customer_since", *_OUTCOMES), facts).selectExpr(
+    return described.select("lead_id", *extent(lifetimes), *_TRAITS, "customer_since", *_OUTCOMES)
+
+
+def daily_snapshots(described: DataFrame, facts: DataFrame) -> DataFrame:
+    """Engagement, contact and account facts and outcome per open day of leads that are `with_traits`."""
+    return _engaged_days(described, facts).selectExpr(
         *KEY,
         *_TRAITS,
         "coalesce(customer_since <= snapshot_date, false) AS is_existing_customer",

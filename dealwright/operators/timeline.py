@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from dealwright.functions.sql import switch
 from dealwright.operators.joins import union_all
 
+WANTED_DAYS = "wanted_days"
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -69,8 +71,22 @@ def build_spans(
     return spans.where("valid_from <= valid_to").select("*", *(f"{struct}.*" for struct in carried)).drop(*carried)
 
 
+def only_on(lifetimes: DataFrame, days: str) -> DataFrame:
+    """The lifetimes that hold any of the `days`, an SQL array of dates, marked so that only those days are made."""
+    inside = f"filter(array_distinct({days}), wanted -> wanted >= first_day AND wanted <= last_day)"
+    return lifetimes.selectExpr("*", f"{inside} AS {WANTED_DAYS}").where(f"size({WANTED_DAYS}) > 0")
+
+
+def extent(lifetimes: DataFrame) -> list[str]:
+    """The columns of `lifetimes` that say which days to make."""
+    return [column for column in ("first_day", "last_day", WANTED_DAYS) if column in lifetimes.columns]
+
+
 def each_day(spans: DataFrame, first: str = "valid_from", last: str = "valid_to") -> DataFrame:
-    """One row per span and day in it (`snapshot_date`). No span may be empty."""
+    """One row per span and day in it (`snapshot_date`), or per day that `only_on` chose. No span may be empty."""
+    if WANTED_DAYS in spans.columns:
+        chosen = spans.selectExpr(f"explode({WANTED_DAYS}) AS snapshot_date", f"* EXCEPT ({WANTED_DAYS})")
+        return chosen.where(f"snapshot_date >= {first} AND snapshot_date <= {last}")
     return spans.selectExpr("*", f"explode(sequence(0, datediff({last}, {first}))) AS _offset").selectExpr(
         f"date_add({first}, _offset) AS snapshot_date", "* EXCEPT (_offset)"
     )

@@ -1,6 +1,7 @@
 """One export and everything that has been derived from it so far."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import partial, wraps
 from threading import Lock
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.session import concurrently
 from dealwright.sources.export import Export
+from dealwright.sources.scratch import scratch_scope
 from dealwright.sources.warehouse import Warehouse
 
 T = TypeVar("T")
@@ -75,6 +77,17 @@ class Analysis:
         """The results of several plans, worked out side by side."""
         return concurrently(self.spark, (partial(plan, self) for plan in plans))
 
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """A block of work that leaves only what it publishes: its derived results and scratch tables are freed."""
+        self._warehouse = self.warehouse
+        earlier = dict(self._results)
+        try:
+            with scratch_scope(self.spark):
+                yield
+        finally:
+            self._results = {key: result for key, result in self._results.items() if earlier.get(key) is result}
+
     def once(self, key: Any, compute: Callable[[], T]) -> T:
         """The result of `compute`, which runs only for the first thread that asks for `key`."""
         with self._locks.setdefault(key, Lock()):

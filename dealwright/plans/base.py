@@ -1,9 +1,12 @@
 """The clean tables and the daily snapshots, on which everything else builds."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from dealwright.functions.sql import literal
 from dealwright.operators import change_log, cleaning, contacts, deal_snapshots, engagement, lead_snapshots
+from dealwright.operators.timeline import only_on
 from dealwright.plans.analysis import Analysis, derived
 from dealwright.sources.scratch import materialize
 
@@ -13,6 +16,21 @@ def on_export_day(analysis: Analysis, snapshots: DataFrame) -> DataFrame:
     return snapshots.where(f"snapshot_date = {literal(analysis.as_of)}")
 
 
+def export_day(analysis: Analysis) -> str:
+    """An SQL array of just the export day."""
+    return f"array({literal(analysis.as_of)})"
+
+
+def recent_activity_facts(analysis: Analysis, *keys: str) -> DataFrame:
+    """The recent ones among the `activity_facts`. Of a stored table, only their months are read."""
+    if "clean_activities" in analysis.stored:
+        first_month = (analysis.as_of - timedelta(engagement.RECENT_DAYS)).replace(day=1)
+        facts = engagement.activity_facts(analysis.warehouse.table("clean_activities").read_from(first_month), *keys)
+    else:
+        facts = activity_facts(analysis, *keys)
+    return facts.where(engagement.is_recent(analysis.as_of))
+
+
 def activity_facts(analysis: Analysis, *keys: str) -> DataFrame:
     """One narrow row per activity that has any of the `keys`."""
     if "clean_activities" in analysis.stored:
@@ -86,6 +104,13 @@ def engaged_leads(analysis: Analysis) -> DataFrame:
     return cleaning.with_lead_engagement(tidy_leads(analysis), activity_facts(analysis, "lead_id"), analysis.as_of)
 
 
+@derived(stored_in="clean_leads")
+def lead_staleness(analysis: Analysis) -> DataFrame:
+    """Whether each lead is stale. That rests on its latest activity, so repeated rows need not be removed."""
+    facts = engagement.activity_facts(analysis.raw("activities"), "lead_id")
+    return cleaning.with_lead_engagement(tidy_leads(analysis), facts, analysis.as_of).select("lead_id", "is_stale")
+
+
 @derived(stored_in="clean_leads")
 def clean_leads(analysis: Analysis) -> DataFrame:
     """Leads with their master contact and engagement."""
@@ -130,31 +155,36 @@ def deal_day_states(analysis: Analysis) -> DataFrame:
     return change_log.end_of_day_state(analysis.raw("deal_stage_history"))
 
 
-def snapshots_of_deals(analysis: Analysis, lifetimes: DataFrame) -> DataFrame:
-    """The daily snapshots of some of the `deal_lifetimes`."""
-    return deal_snapshots.daily_snapshots(
-        lifetimes, tidy_accounts(analysis), deal_day_states(analysis), activity_facts(analysis, "deal_id")
+@derived()
+def described_deals(analysis: Analysis) -> DataFrame:
+    """The deals' lifetimes with what all their snapshots have in common."""
+    return deal_snapshots.with_traits(deal_lifetimes(analysis), tidy_accounts(analysis))
+
+
+@derived()
+def recorded_day_states(analysis: Analysis) -> DataFrame:
+    """The deals' states with their owner's record."""
+    return deal_snapshots.states_with_owner_record(
+        deal_day_states(analysis), deal_lifetimes(analysis), tidy_deals(analysis)
     )
 
 
 @derived(stored_in="deal_daily_snapshots")
 def deal_daily_snapshots(analysis: Analysis) -> DataFrame:
     """One row per deal and open day."""
-    return snapshots_of_deals(analysis, deal_lifetimes(analysis))
-
-
-@derived(stored_in="deal_daily_snapshots")
-def open_deal_snapshots(analysis: Analysis) -> DataFrame:
-    """All snapshots of the deals that are still open on the export day."""
-    return snapshots_of_deals(analysis, deal_lifetimes(analysis).where(f"last_day >= {literal(analysis.as_of)}"))
+    facts = activity_facts(analysis, "deal_id")
+    return deal_snapshots.daily_snapshots(described_deals(analysis), deal_day_states(analysis), facts)
 
 
 @derived(stored_in="deal_daily_snapshots")
 def deal_days(analysis: Analysis) -> DataFrame:
     """The deal snapshots without their engagement columns."""
-    return deal_snapshots.snapshots_without_engagement(
-        deal_lifetimes(analysis), tidy_accounts(analysis), deal_day_states(analysis)
-    )
+    return deal_snapshots.daily_snapshots(described_deals(analysis), deal_day_states(analysis))
+
+
+def deal_days_on(analysis: Analysis, days: str) -> DataFrame:
+    """The `deal_days` of some days, given as an SQL array. No other day is made."""
+    return deal_snapshots.daily_snapshots(only_on(described_deals(analysis), days), deal_day_states(analysis))
 
 
 @derived()
@@ -163,19 +193,27 @@ def lead_lifetimes(analysis: Analysis) -> DataFrame:
     return lead_snapshots.with_open_days(tidy_leads(analysis), analysis.as_of)
 
 
+@derived()
+def described_leads(analysis: Analysis) -> DataFrame:
+    """The leads' lifetimes with what all their snapshots have in common."""
+    return lead_snapshots.with_traits(
+        lead_lifetimes(analysis), clean_accounts(analysis), contact_master_map(analysis), clean_contacts(analysis)
+    )
+
+
 @derived(stored_in="lead_daily_snapshots")
 def lead_daily_snapshots(analysis: Analysis) -> DataFrame:
     """One row per lead and open day."""
-    return lead_snapshots.daily_snapshots(
-        lead_lifetimes(analysis),
-        clean_accounts(analysis),
-        contact_master_map(analysis),
-        clean_contacts(analysis),
-        activity_facts(analysis, "lead_id"),
-    )
+    return lead_snapshots.daily_snapshots(described_leads(analysis), activity_facts(analysis, "lead_id"))
 
 
 @derived(stored_in="lead_daily_snapshots")
 def lead_days(analysis: Analysis) -> DataFrame:
     """The lead snapshots with only their age and outcome."""
     return lead_snapshots.daily_outcomes(lead_lifetimes(analysis), analysis.raw("accounts"), analysis.raw("contacts"))
+
+
+def lead_days_on(analysis: Analysis, days: str) -> DataFrame:
+    """The `lead_days` of some days, given as an SQL array. No other day is made."""
+    lifetimes = only_on(lead_lifetimes(analysis), days)
+    return lead_snapshots.daily_outcomes(lifetimes, analysis.raw("accounts"), analysis.raw("contacts"))

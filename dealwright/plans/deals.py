@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dealwright.models.boosting import fit_boosting
+from dealwright.models.boosting import TREES, fit_boosting
 from dealwright.models.logistic import LogisticModel, fit_logistic
 from dealwright.models.selection import BOOSTING, Choice, Comparison, compare_models, logistic_test_chances
 from dealwright.operators import deal_scores, deal_snapshots, labels
@@ -12,17 +12,24 @@ from dealwright.plans.analysis import Analysis, derived
 from dealwright.sources.scratch import materialize
 
 
-def with_owner_record(analysis: Analysis, snapshots: DataFrame) -> DataFrame:
-    """Snapshots with the record that their owner had on their day."""
-    return deal_snapshots.with_owner_record(snapshots, base.tidy_deals(analysis), analysis.as_of)
+def recorded_snapshots(analysis: Analysis) -> DataFrame:
+    """The snapshots with the record that their owner had on their day.
+
+    Unless they are stored already, the record joins the deals' states before any day is made.
+    """
+    if "deal_daily_snapshots" in analysis.stored:
+        stored = base.deal_daily_snapshots(analysis)
+        return deal_snapshots.with_owner_record(stored, base.tidy_deals(analysis), analysis.as_of)
+    facts = base.activity_facts(analysis, "deal_id")
+    return deal_snapshots.daily_snapshots(base.described_deals(analysis), base.recorded_day_states(analysis), facts)
 
 
 @derived()
 def labelled(analysis: Analysis) -> DataFrame:
     """The snapshots with their labels and their owner's record, computed once for the many passes that follow."""
-    snapshots = labels.with_labels(base.deal_daily_snapshots(analysis), labels.DEALS, analysis.as_of)
+    snapshots = labels.with_labels(recorded_snapshots(analysis), labels.DEALS, analysis.as_of)
     never_read = ("activities_total", "created_date", "outcome_is_closed", "outcome_closed_date")
-    return materialize(with_owner_record(analysis, snapshots.drop(*never_read)))
+    return materialize(snapshots.drop(*never_read))
 
 
 @derived()
@@ -50,10 +57,9 @@ def logistic_model(analysis: Analysis) -> LogisticModel:
     return fit_logistic(labels.training_rows(labelled(analysis)), INPUTS)
 
 
-@derived()
-def comparison(analysis: Analysis) -> Comparison:
+def comparison(analysis: Analysis, trees: int = TREES) -> Comparison:
     """The backtest of both kinds of model."""
-    return compare_models(labels.backtest_rows(labelled(analysis)), INPUTS, "deal_id")
+    return compare_models(labels.backtest_rows(labelled(analysis)), INPUTS, "deal_id", trees)
 
 
 @derived()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dealwright.models.boosting import fit_boosting
+from dealwright.models.boosting import TREES, fit_boosting
 from dealwright.models.logistic import LogisticModel, fit_logistic
 from dealwright.models.selection import BOOSTING, Choice, Comparison, compare_models, logistic_test_chances
 from dealwright.operators import labels, lead_scores
@@ -36,10 +36,9 @@ def logistic_model(analysis: Analysis) -> LogisticModel:
     return fit_logistic(labels.training_rows(labelled(analysis)), INPUTS)
 
 
-@derived()
-def comparison(analysis: Analysis) -> Comparison:
+def comparison(analysis: Analysis, trees: int = TREES) -> Comparison:
     """The backtest of both kinds of model."""
-    return compare_models(labels.backtest_rows(labelled(analysis)), INPUTS, "lead_id")
+    return compare_models(labels.backtest_rows(labelled(analysis)), INPUTS, "lead_id", trees)
 
 
 @derived()

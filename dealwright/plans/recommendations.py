@@ -17,7 +17,7 @@ def benchmarks(analysis: Analysis) -> DataFrame:
 @derived()
 def lead_actions(analysis: Analysis) -> DataFrame:
     """One action per open lead."""
-    return actions.lead_actions(*analysis.together(leads.scores, leads.open_leads, base.engaged_leads, benchmarks))
+    return actions.lead_actions(*analysis.together(leads.scores, leads.open_leads, base.lead_staleness, benchmarks))
 
 
 @derived()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.functions.sql import literal
-from dealwright.models.boosting import fit_boosting
+from dealwright.models.boosting import TREES, encode, fit_encoded
 from dealwright.models.design import Target
 from dealwright.models.logistic import fit_logistic_models, score_by_key
 from dealwright.models.selection import BOOSTING, LOGISTIC, Choice
@@ -28,7 +28,7 @@ Scorer = Callable[[DataFrame], DataFrame]
 def model_choice(analysis: Analysis) -> Choice:
     """The kind of model that deal scoring chose and stored, or logistic regression if it has not run."""
     stored = load_metrics(analysis.warehouse).get("win_probability", {})
-    return Choice(stored.get("chosen_model", LOGISTIC), stored.get("boosted_trees"))
+    return Choice(stored.get("chosen_model", LOGISTIC), stored.get("boosted_trees") or TREES)
 
 
 def first_day(snapshots: DataFrame) -> date | None:
@@ -62,7 +62,8 @@ def fit_horizon_models(snapshots: DataFrame, days: Sequence[ForecastDay], choice
     Rows are not weighted: the question is asked anew on every day that a deal is open.
     """
     if choice.kind == BOOSTING:
-        scorers = concurrently(snapshots.sparkSession, [partial(_boosted, snapshots, day, choice) for day in days])
+        encoded = encode(snapshots, INPUTS, "deal_id", "outcome_is_won", "outcome_days_until_close")
+        scorers = concurrently(snapshots.sparkSession, [partial(_boosted, encoded, day, choice) for day in days])
         return lambda open_deals: union_all(scorer(open_deals) for scorer in scorers)
     targets = [Target(labels.won_within(day.horizon), day.last_labelled_day) for day in days]
     known = snapshots.where(f"snapshot_date <= {literal(max(target.through for target in targets))}")
@@ -70,11 +71,11 @@ def fit_horizon_models(snapshots: DataFrame, days: Sequence[ForecastDay], choice
     return lambda open_deals: score_by_key(open_deals, models, forecast.KEY_TYPES)
 
 
-def _boosted(snapshots: DataFrame, day: ForecastDay, choice: Choice) -> Scorer:
-    known = snapshots.where(f"snapshot_date <= {literal(day.last_labelled_day)}").withColumns(
+def _boosted(encoded: DataFrame, day: ForecastDay, choice: Choice) -> Scorer:
+    known = encoded.where(f"snapshot_date <= {literal(day.last_labelled_day)}").withColumns(
         {"label": F.expr(labels.won_within(day.horizon)), "weight": F.lit(1.0)}
     )
-    model = fit_boosting(known, INPUTS, "deal_id", choice.trees)
+    model = fit_encoded(known, INPUTS, choice.trees)
     is_own = f"horizon_days = {day.horizon} AND forecast_date = {literal(day.day)}"
     return lambda open_deals: model.score(open_deals.where(is_own))
 

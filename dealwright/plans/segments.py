@@ -28,7 +28,7 @@ def customer_profiles(analysis: Analysis) -> DataFrame:
     """Customers with their engagement and open deals as well."""
     rated = deals.rated(analysis).select("deal_id", "amount_usd", "win_probability_pct")
     by_account = rated.join(deals.open_deals(analysis).select("deal_id", "account_id"), "deal_id")
-    facts = base.activity_facts(analysis, "account_id")
+    facts = base.recent_activity_facts(analysis, "account_id")
     return materialize(customers.with_current_business(customer_accounts(analysis), facts, by_account, analysis.as_of))
 
 

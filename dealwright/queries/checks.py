@@ -33,9 +33,9 @@ def open_set_reconciliation(spark: SparkSession, export_dir: str) -> DataFrame:
     analysis = Analysis.of(spark, export_dir)
     return checks.open_set_mismatches(
         base.tidy_deals(analysis),
-        base.deal_days(analysis),
+        base.deal_days_on(analysis, base.export_day(analysis)),
         base.tidy_leads(analysis),
-        base.lead_days(analysis),
+        base.lead_days_on(analysis, base.export_day(analysis)),
         analysis.as_of,
     )
 

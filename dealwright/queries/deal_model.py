@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealwright.functions.text import split_list
 from dealwright.jobs.scoring import against_benchmark_file
 from dealwright.models import evaluation
+from dealwright.models.boosting import TREES
 from dealwright.operators import deal_scores, labels
 from dealwright.operators.deal_snapshots import KEY
 from dealwright.plans import base, deals
@@ -18,8 +19,7 @@ _LABELLED = (*KEY, "created_date", "label", "weight")
 
 def deal_features(spark: SparkSession, export_dir: str) -> DataFrame:
     """The 24 inputs of the win and forecast models for every deal snapshot."""
-    analysis = Analysis.of(spark, export_dir)
-    return deal_scores.INPUTS.select(deals.with_owner_record(analysis, base.deal_daily_snapshots(analysis)), *KEY)
+    return deal_scores.INPUTS.select(deals.recorded_snapshots(Analysis.of(spark, export_dir)), *KEY)
 
 
 def deal_training_labels(spark: SparkSession, export_dir: str, as_of: date | None = None) -> DataFrame:
@@ -47,9 +47,9 @@ def deal_win_chances(spark: SparkSession, export_dir: str) -> DataFrame:
     return rated.selectExpr(*KEY, "in_training", "chance AS win_chance", "win_probability_pct")
 
 
-def deal_model_comparison(spark: SparkSession, export_dir: str) -> DataFrame:
+def deal_model_comparison(spark: SparkSession, export_dir: str, trees: int = TREES) -> DataFrame:
     """How the average rate, logistic regression and boosted trees do in the backtest, and which is chosen."""
-    return deals.comparison(Analysis.of(spark, export_dir)).table("deals")
+    return deals.comparison(Analysis.of(spark, export_dir), trees).table("deals")
 
 
 def deal_score_reasons(spark: SparkSession, export_dir: str) -> DataFrame:

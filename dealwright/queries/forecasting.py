@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealwright.operators import forecast
+from dealwright.operators import deal_snapshots, forecast
 from dealwright.plans import base, revenue
 from dealwright.plans.analysis import Analysis
 from dealwright.sources.scratch import materialize
@@ -18,7 +18,8 @@ def forecast_baselines(spark: SparkSession, export_dir: str) -> DataFrame:
 def new_deal_revenue_estimates(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per forecast: the revenue to expect from deals that don't exist yet, and the figures behind it."""
     analysis = Analysis.of(spark, export_dir)
-    return revenue.new_deal_estimates(analysis, revenue.first_day(base.deal_days(analysis)))
+    start = deal_snapshots.first_snapshot_day(base.described_deals(analysis), base.deal_day_states(analysis))
+    return revenue.new_deal_estimates(analysis, start)
 
 
 def deal_expected_amounts(spark: SparkSession, export_dir: str) -> DataFrame:

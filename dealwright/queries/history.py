@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.operators import deal_snapshots, lead_snapshots, reports
-from dealwright.plans import base, deals
+from dealwright.plans import base
 from dealwright.plans.analysis import Analysis
 
 
@@ -43,7 +43,7 @@ def lead_daily_snapshots(spark: SparkSession, export_dir: str) -> DataFrame:
 def rep_track_record(spark: SparkSession, export_dir: str) -> DataFrame:
     """For every deal and open day, how many deals its owner had closed and won by then."""
     analysis = Analysis.of(spark, export_dir)
-    return deals.with_owner_record(analysis, base.deal_days(analysis)).select(
+    return deal_snapshots.daily_snapshots(base.described_deals(analysis), base.recorded_day_states(analysis)).select(
         *deal_snapshots.KEY, "owner_rep_id", "rep_closed_deals", "rep_won_deals", "rep_win_rate"
     )
 
@@ -51,7 +51,8 @@ def rep_track_record(spark: SparkSession, export_dir: str) -> DataFrame:
 def month_end_open_deals(spark: SparkSession, export_dir: str) -> DataFrame:
     """How many deals were open and overdue, and worth how much, on the export day and the last month ends."""
     analysis = Analysis.of(spark, export_dir)
-    return deal_snapshots.month_end_totals(base.deal_days(analysis), analysis.as_of)
+    days = base.deal_days_on(analysis, deal_snapshots.month_ends(analysis.as_of))
+    return deal_snapshots.month_end_totals(days, analysis.as_of)
 
 
 def approx_stage_duration_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:

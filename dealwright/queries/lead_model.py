@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.jobs.scoring import against_benchmark_file
 from dealwright.models import evaluation
+from dealwright.models.boosting import TREES
 from dealwright.operators import labels, lead_scores
 from dealwright.operators.lead_snapshots import KEY
 from dealwright.plans import base, leads
@@ -43,9 +44,9 @@ def lead_driver_highlights(spark: SparkSession, export_dir: str) -> DataFrame:
     return lead_scores.highlights(leads.effects(Analysis.of(spark, export_dir)))
 
 
-def lead_model_comparison(spark: SparkSession, export_dir: str) -> DataFrame:
+def lead_model_comparison(spark: SparkSession, export_dir: str, trees: int = TREES) -> DataFrame:
     """How the average rate, logistic regression and boosted trees do in the backtest, and which is chosen."""
-    return leads.comparison(Analysis.of(spark, export_dir)).table("leads")
+    return leads.comparison(Analysis.of(spark, export_dir), trees).table("leads")
 
 
 def lead_score_reasons(spark: SparkSession, export_dir: str) -> DataFrame:

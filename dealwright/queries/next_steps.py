@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealwright.operators import actions, reports
-from dealwright.plans import base, recommendations, segments
+from dealwright.operators import actions, explanations, reports
+from dealwright.plans import base, deals, recommendations, segments
 from dealwright.plans.analysis import Analysis
 from dealwright.sources.scratch import materialize
 
@@ -26,10 +26,22 @@ def deal_actions(spark: SparkSession, export_dir: str) -> DataFrame:
 def customer_actions(spark: SparkSession, export_dir: str) -> DataFrame:
     """An onboarding check or an expansion pitch for each customer without an open deal."""
     analysis = Analysis.of(spark, export_dir)
-    customers, days, benchmarks = analysis.together(
-        segments.customer_accounts, base.deal_days, recommendations.benchmarks
+    customers, benchmarks = analysis.together(segments.customer_accounts, recommendations.benchmarks)
+    open_deals = base.deal_days_on(analysis, base.export_day(analysis))
+    return actions.customer_actions(customers, open_deals, benchmarks).drop("reason")
+
+
+def deal_explanations(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each open deal in words: its risks with their figures, what to do and why, and the rep against the model."""
+    analysis = Analysis.of(spark, export_dir)
+    return explanations.deal_explanations(
+        *analysis.together(deals.flagged, recommendations.deal_priorities, base.tidy_deals)
     )
-    return actions.customer_actions(customers, base.on_export_day(analysis, days), benchmarks).drop("reason")
+
+
+def action_agenda(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every revenue action as a line that its owner can read, in the order in which to work through them."""
+    return explanations.agenda(recommendations.ranked_actions(Analysis.of(spark, export_dir)))
 
 
 def action_summary(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -39,7 +51,9 @@ def action_summary(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def top_actions(spark: SparkSession, export_dir: str) -> DataFrame:
     """The 15 actions that are worth most across all reps."""
-    return reports.top_actions(recommendations.ranked_actions(Analysis.of(spark, export_dir)))
+    analysis = Analysis.of(spark, export_dir)
+    owned = recommendations.owned_actions(analysis)
+    return actions.top_ranked(owned, base.tidy_accounts(analysis), analysis.as_of, reports.TOP_ACTIONS)
 
 
 def rep_todo_lists(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealwright.functions.sql import literal
 from dealwright.sources import files
 from dealwright.sources.schemas import COLUMNS, schema_of
 from dealwright.sources.scratch import small_table
+from dealwright.sources.tables import Table
 
 
 class ExportDayError(ValueError):
@@ -52,3 +54,18 @@ class Export:
             return date.fromisoformat(json.loads(files.read_text(self.spark, path))["data_through"])
         except (ValueError, KeyError, TypeError) as error:
             raise ExportDayError(f"{path} must be a JSON object with an ISO date as data_through") from error
+
+
+class LoadedExport(Export):
+    """A copy of an export, with each table in a folder `table=<name>` that holds exactly its declared columns.
+
+    To Spark these folders are partitions of their parent, so it swaps one in only when its new files are complete.
+    """
+
+    def path_of(self, table: str) -> str:
+        """Where the table lies."""
+        return f"{self.folder}/table={table}"
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make `rows` the content of a table."""
+        Table(self.spark, self.folder, literal(table), partition_column="table").replace(rows, [table])

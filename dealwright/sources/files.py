@@ -1,7 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -61,3 +61,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like `make_temporary_folder`, but the new folder is removed as soon as the block ends."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)

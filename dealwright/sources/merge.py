@@ -1,39 +1,77 @@
 """Bringing a stored table in line with newer rows while rewriting as little of it as possible."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealwright.functions.sql import first_match
+from dealwright.operators.joins import lookup, union_all
 from dealwright.sources.scratch import materialize
 from dealwright.sources.tables import Table
 
 
-def merge_into(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Make `table` equal to `rows`, and return the keys that were 'inserted', 'updated' or 'deleted'.
+def merge_changed(
+    table: Table, ledger: Table, key: Sequence[str], inputs: Sequence[DataFrame], build: Callable[..., DataFrame]
+) -> DataFrame:
+    """Make `table` equal to `build(*inputs)`, and return the keys that were 'inserted', 'updated' or 'deleted'.
 
-    Only keys and row digests are shuffled, and only partitions with a change are rewritten. The changes are
-    taken from whatever the table holds at the start, so a merge that was stopped can simply be run again.
-    The table's partition must follow from the key.
+    The last column of `key` names an entity. All inputs have it, and an entity's rows follow from its own input rows.
+    The ledger holds a digest of both as the last merge left them, and only the entities for which either differs now
+    are built. A missing or outdated ledger, or a merge that was stopped, therefore only costs time. Only partitions
+    with a change are rewritten; a row's partition must follow from its key.
     """
-    wanted = materialize(rows)
+    entity = key[-1]
+    sources = {"inputs": union_all(_row_digests(rows, entity) for rows in inputs)}
+    if table.exists():
+        sources["rows"] = _row_digests(table.read(), entity)
+    digests = materialize(_entity_digests(entity, **sources))
+    noted = ledger.read() if ledger.exists() else digests.limit(0)
+    outdated = materialize(lookup(digests, noted, digests.columns, "left_anti").select(entity, "inputs"))
+
+    def of_outdated(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup(rows, outdated.select(entity), entity, how)
+
+    wanted = materialize(build(*map(of_outdated, inputs)))
     stored = table.read().select(*wanted.columns) if table.exists() else wanted.limit(0)
-    # The hash passes over nulls, so it is also told where they are.
-    digest = f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in wanted.columns)})"
+    changes = _apply(table, wanted, of_outdated(stored), of_outdated(stored, "left_anti"), key)
+    rebuilt = _entity_digests(entity, inputs=outdated.toDF(entity, "digest"), rows=_row_digests(wanted, entity))
+    ledger.replace(of_outdated(digests, "left_anti").union(rebuilt))
+    return changes
+
+
+def with_merge_action(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merged rows with what `merge_changed` did to each; 'unchanged' if nothing."""
+    # Runs of keys compress so well that the size of their files says little about whether they fit in memory.
+    return rows.join(changes.hint("merge"), list(key), "left").fillna({"merge_action": "unchanged"})
+
+
+def _apply(table: Table, wanted: DataFrame, replaced: DataFrame, kept: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Put `wanted` in the place of the stored rows `replaced`, next to the stored rows `kept`."""
     action = first_match([("stored IS NULL", "'inserted'"), ("wanted IS NULL", "'deleted'")], "'updated'")
     changes = materialize(
-        wanted.selectExpr(*key, f"{digest} AS wanted")
-        .join(stored.selectExpr(*key, f"{digest} AS stored"), list(key), "full")
+        wanted.selectExpr(*key, f"{_digest(wanted)} AS wanted")
+        .join(replaced.selectExpr(*key, f"{_digest(wanted)} AS stored"), list(key), "full")
         .where("NOT wanted <=> stored")
         .selectExpr(*key, f"{action} AS merge_action")
     )
     partitions = table.partitions_of(changes)
     if partitions or not table.exists():
-        table.replace(wanted.where(table.belongs_in(partitions)), partitions)
+        table.replace(wanted.union(kept).where(table.belongs_in(partitions)), partitions)
     return changes
 
 
-def with_merge_action(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merged rows with what `merge_into` did to each; 'unchanged' if nothing."""
-    # Runs of keys compress so well that the size of their files says little about whether they fit in memory.
-    return rows.join(changes.hint("merge"), list(key), "left").fillna({"merge_action": "unchanged"})
+def _digest(rows: DataFrame) -> str:
+    """A hash of a whole row. It passes over nulls, so it is also told where they are."""
+    return f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in rows.columns)})"
+
+
+def _row_digests(rows: DataFrame, entity: str) -> DataFrame:
+    return rows.selectExpr(entity, f"CAST({_digest(rows)} AS decimal(38, 0)) AS digest")
+
+
+def _entity_digests(entity: str, **sources: DataFrame) -> DataFrame:
+    """Per entity, the sums of the digests of its `inputs` and of its `rows`, which no order of the rows changes."""
+    tagged = union_all(digests.withColumn("source", F.lit(name)) for name, digests in sources.items())
+    sums = (F.expr(f"sum(digest) FILTER (WHERE source = '{name}') AS {name}") for name in ("inputs", "rows"))
+    return tagged.groupBy(entity).agg(*sums)

@@ -1,9 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import io
-import re
-import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from types import ModuleType
@@ -19,31 +18,45 @@ import dealwright
 from dealwright.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return tempfile.gettempdir()
-    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+# A local property passes from a thread to the threads that work for it.
+SCOPE_PROPERTY = "dealwright.scratch.scope"
 
 
 @cache
 def _session_folder(spark: SparkSession) -> str:
-    return files.make_temporary_folder(spark, _shared_folder(spark), "dealwright")
+    """A new folder in the checkpoint folder or, without one, in the SQL warehouse, which executors share as well."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return files.make_temporary_folder(spark, shared or spark.conf.get(WAREHOUSE_SETTING), "dealwright")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
+def _lasting_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage that lasts as long as the current `scratch_scope`, or else the application."""
+    scope = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
+    return f"{scope}/{purpose}-{uuid4().hex}" if scope else _lasting_folder(spark, purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that are made inside the block when it ends. Nothing may read them afterwards."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(SCOPE_PROPERTY)
+    with files.temporary_folder(spark, _session_folder(spark), "scope") as folder:
+        context.setLocalProperty(SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(SCOPE_PROPERTY, outer)
+
+
 def ensure_checkpoint_folder(spark: SparkSession) -> None:
     """Give MLlib a place to cut its lineage, unless the application already has one."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(_lasting_folder(spark, "checkpoints"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -73,6 +86,6 @@ def ship_package(spark: SparkSession, package: ModuleType = dealwright) -> None:
     with ZipFile(archive, "w") as zipped:
         for module in root.rglob("*.py"):
             zipped.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, package.__name__)}.zip"
+    path = f"{_lasting_folder(spark, package.__name__)}.zip"
     files.write_file(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(path)

@@ -7,14 +7,14 @@ partitioning has the single partition `part=all`.
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
+from datetime import date
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwright.sources import files
 
-PARTITION_COLUMN = "part"
 UNPARTITIONED = "'all'"
 
 
@@ -25,6 +25,7 @@ class Table:
     spark: SparkSession
     path: str
     partition_by: str = UNPARTITIONED
+    partition_column: str = "part"
 
     def exists(self) -> bool:
         """Whether the table has been written, with or without rows."""
@@ -34,8 +35,13 @@ class Table:
         """The stored rows, or only those of some partitions."""
         rows = self.spark.read.parquet(self.path)
         if partitions is not None:
-            rows = rows.where(F.col(PARTITION_COLUMN).cast("string").isin(list(partitions)))
-        return rows.drop(PARTITION_COLUMN)
+            rows = rows.where(F.col(self.partition_column).cast("string").isin(list(partitions)))
+        return rows.drop(self.partition_column)
+
+    def read_from(self, first: date) -> DataFrame:
+        """The rows of a table that is partitioned by dates, from the partition `first` on."""
+        is_wanted = F.col(self.partition_column).cast("string") >= first.isoformat()
+        return self.spark.read.parquet(self.path).where(is_wanted).drop(self.partition_column)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which `rows` belong."""
@@ -49,14 +55,14 @@ class Table:
         """Make `rows` the content of the table, or of the given partitions, which must hold all of them."""
         earlier_files = {folder: files.any_data_file(self.spark, folder) for folder in self._folders(partitions)}
         (
-            rows.selectExpr("*", f"{self.partition_by} AS {PARTITION_COLUMN}")
+            rows.selectExpr("*", f"{self.partition_by} AS {self.partition_column}")
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=PARTITION_COLUMN)
+            .parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
         )
         # A dynamic overwrite passes over partitions that get no rows, and leaves no schema if none gets any.
         to_empty = [folder for folder, file in earlier_files.items() if file and files.exists(self.spark, file)]
-        if not self.exists():
-            to_empty = [self._folder_of("all")]
+        if not any(self._folders(partitions or None)):
+            to_empty = [self._folder_of(quote(min(partitions), safe="") if partitions else "all")]
         for folder in to_empty:
             rows.limit(0).write.parquet(folder, mode="overwrite")
 
@@ -65,10 +71,10 @@ class Table:
         rows.write.parquet(self._folder_of(number), mode="overwrite")
 
     def _folder_of(self, partition: str | int) -> str:
-        return f"{self.path}/{PARTITION_COLUMN}={partition}"
+        return f"{self.path}/{self.partition_column}={partition}"
 
     def _folders(self, partitions: Collection[str] | None = None) -> Iterator[str]:
         for name in files.names_in(self.spark, self.path):
             column, _, value = name.partition("=")
-            if column == PARTITION_COLUMN and (partitions is None or unquote(value) in partitions):
+            if column == self.partition_column and (partitions is None or unquote(value) in partitions):
                 yield self._folder_of(value)

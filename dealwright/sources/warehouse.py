@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.functions.dates import month_start
-from dealwright.sources.export import Export
+from dealwright.sources.export import LoadedExport
 from dealwright.sources.scratch import scratch_folder
 from dealwright.sources.tables import UNPARTITIONED, Table
 
 PARTITIONING = {
+    "clean_activities": month_start("activity_date"),
     "deal_daily_snapshots": month_start("snapshot_date"),
     "lead_daily_snapshots": month_start("snapshot_date"),
     "model_metrics": "model",
@@ -33,14 +34,18 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     @property
-    def raw(self) -> Export:
-        """The loaded copy of the export, which is laid out like the export itself."""
-        return Export(self.spark, f"{self.folder}/raw")
+    def raw(self) -> LoadedExport:
+        """The loaded copy of the export, which is read like the export itself."""
+        return LoadedExport(self.spark, f"{self.folder}/raw")
 
     def table(self, name: str) -> Table:
         """The derived table of that name, whether or not it has been written."""
         return Table(self.spark, f"{self.folder}/tables/{name}", PARTITIONING.get(name, UNPARTITIONED))
 
+    def ledger(self, name: str) -> Table:
+        """Where merges note what the rows of a derived table were built from."""
+        return Table(self.spark, f"{self.folder}/ledgers/{name}")
+
     def read(self, name: str) -> DataFrame:
         """The rows of a derived table."""
         table = self.table(name)

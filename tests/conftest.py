@@ -22,8 +22,8 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    session = build_session("local[*]", SETTINGS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -54,6 +54,8 @@ def many_partitions(configure) -> None:
 
 @pytest.fixture(scope="session")
 def sample_export() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
@@ -80,9 +82,10 @@ def shared_analysis(spark: SparkSession, awkward_export: str) -> Analysis:
 
 @pytest.fixture(scope="session")
 def ask(spark: SparkSession, awkward_export: str, shared_analysis: Analysis) -> Callable[[Callable], DataFrame]:
-    """Runs a query on the awkward export. All such queries share one analysis, so each model is fitted once."""
+    """Runs a query on the awkward export. The queries share their models, but none reads what another published."""
 
     def run(query: Callable) -> DataFrame:
+        shared_analysis.stored.clear()
         with patch.object(Analysis, "of", return_value=shared_analysis):
             return query(spark, awkward_export)
 

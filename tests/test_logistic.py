@@ -2,8 +2,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from dealwright.models import batches, logistic
+from dealwright.models import batches
 from dealwright.models.design import Target
 from dealwright.models.inputs import Factor, Inputs
 from dealwright.models.logistic import fit_logistic, fit_logistic_models
@@ -53,18 +54,52 @@ def test_it_finds_the_textbook_optimum(model, table, examples):
     assert chances(model, table) == pytest.approx(expected.chances(examples), abs=1e-4)
 
 
-def test_mllib_finds_the_same_optimum_where_a_category_holds_free_text(spark, examples):
-    wordy = examples.assign(colour=[f"shade {number % 300}" for number in examples.id])
+@pytest.mark.parametrize("shades", [36, 300])
+def test_it_finds_the_same_optimum_where_a_category_holds_free_text(spark, examples, shades):
+    wordy = examples.assign(colour=[f"shade {number % shades}" for number in examples.id])
     table = spark.createDataFrame(pa.Table.from_pandas(wordy)).coalesce(1)
     fitted, unfitted = fit_logistic_models(table, INPUTS, [Target(), Target(through=day(999))], weight="weight")
     expected = Logistic(wordy, CATEGORIES, NUMBERS)
-    assert fitted.design.width > logistic.MAX_NEWTON_WIDTH
-    assert fitted.effects() == pytest.approx(expected.effects.to_dict(), abs=1e-3)
-    assert chances(fitted, table) == pytest.approx(expected.chances(wordy), abs=1e-3)
+    assert fitted.design.width == 4 + shades
+    assert fitted.effects() == pytest.approx(expected.effects.to_dict(), abs=1e-4)
+    assert chances(fitted, table) == pytest.approx(expected.chances(wordy), abs=1e-4)
     assert fitted.solution.weighted_means[1] == pytest.approx(np.average(wordy["size"], weights=wordy.weight))
     assert set(chances(unfitted, table)) == {0.0}
 
 
+def test_five_thousand_columns_in_two_categories_reach_a_zero_gradient(spark):
+    rows = spark.range(0, 30_000, numPartitions=2).selectExpr(
+        "DATE'2025-01-01' AS snapshot_date",
+        "string(id % 2503) AS colour",
+        "string(pmod(hash(id), 2500)) AS town",
+        "sin(id) AS size",
+        "int(pmod(hash(id, 1), 100) < 30 + 20 * size + 30 * (id % 2503 % 2)) AS label",
+        "1D AS weight",
+    )
+    fitted = fit_logistic(rows, Inputs(["colour", "town"], {"size": "size"}))
+    scored, effects = fitted.score(rows).toArrow().to_pandas(), pd.Series(fitted.effects())
+    errors = scored.chance - scored.label
+    assert fitted.design.width > 5000
+    assert errors.mean() == pytest.approx(0, abs=1e-4)
+    for category in ("colour", "town"):
+        gradient = errors.groupby(f"{category}_" + scored[category]).sum() + 2 * effects.filter(like=category)
+        assert gradient.abs().max(skipna=False) < 5e-3
+
+
+def test_more_values_than_a_solver_can_hold_are_refused(table, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_TEXT_VALUES", 3)
+    with pytest.raises(ValueError, match="different values"):
+        fit_logistic(table, INPUTS)
+
+
+def test_later_labels_leave_no_trace_in_an_earlier_model(table):
+    targets = [Target("label", day(30)), Target("label")]
+    flipped = table.withColumn("label", F.expr(f"if(snapshot_date > '{day(30)}', 1 - label, label)"))
+    (early, late), (still_early, other) = (fit_logistic_models(rows, INPUTS, targets) for rows in (table, flipped))
+    assert still_early.effects() == pytest.approx(early.effects(), abs=1e-12)
+    assert other.effects() != pytest.approx(late.effects(), abs=0.1)
+
+
 def test_models_fitted_together_see_only_their_own_rows(table, examples):
     targets = [Target("label", day(30)), Target("1 - label", day(10))]
     early, flipped = fit_logistic_models(table, INPUTS, targets)

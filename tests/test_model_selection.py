@@ -26,13 +26,25 @@ def backtest(spark):
 
 
 def test_boosting_wins_where_the_truth_is_not_a_line(backtest):
-    comparison = compare_models(backtest, INPUTS, "id")
+    comparison = compare_models(backtest, INPUTS, "id", trees=12)
     rows = {row.model: row for row in comparison.table("things").collect()}
     assert {kind: row.chosen for kind, row in rows.items()} == {BASELINE: False, LOGISTIC: False, BOOSTING: True}
     assert {(row.train_things, row.test_things) for row in rows.values()} == {(1500, 500)}
     assert rows[BASELINE].auc == pytest.approx(0.5)
     assert rows[LOGISTIC].auc < 0.6 < 0.75 < rows[BOOSTING].auc
-    assert comparison.choice.trees >= 1
+    assert comparison.choice == Choice(BOOSTING, trees=12)
+
+
+def test_every_tree_is_grown_on_every_row_even_if_it_gains_nothing(backtest):
+    noise = backtest.selectExpr("* EXCEPT (label)", "pmod(hash(id, 4), 2) AS label")
+    trees = fit_boosting(noise, INPUTS, "id", trees=12).forest.trees
+    assert [tree._java_obj.rootNode().impurityStats().rawCount() for tree in trees] == [noise.count()] * 12
+
+
+def test_boosting_learns_from_fewer_rows_than_a_category_may_have_values(backtest):
+    all_different = backtest.where("id < 100").selectExpr("* EXCEPT (colour)", "string(id) AS colour")
+    scored = fit_boosting(all_different, INPUTS, "id", trees=2).score(all_different)
+    assert scored.corr("label", "chance") > 0.3
 
 
 def test_the_same_rows_give_the_same_trees_however_they_are_partitioned(backtest):

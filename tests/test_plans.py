@@ -4,16 +4,20 @@ import re
 
 import pytest
 
-from dealwright.operators import contacts
+from dealwright.operators import change_log, contacts, deal_snapshots
 from dealwright.operators.joins import lookup
 from dealwright.operators.ordering import with_ranks
-from dealwright.queries import checks, cleaning, deal_model, history, lead_model, overview
+from dealwright.queries import briefing, checks, cleaning, deal_model, history, lead_model, next_steps, overview
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+SMALL_SKEW_THRESHOLDS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -32,13 +36,7 @@ def largest_share(rows) -> float:
 
 
 def test_a_lookup_in_an_aggregate_splits_a_hot_key_where_a_plain_join_cannot(spark, configure):
-    configure(AS_IF_LARGE)
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(AS_IF_LARGE | SMALL_SKEW_THRESHOLDS)
     rows = spark.range(0, 90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     lowest = rows.groupBy("key").min("value").toDF("key", "lowest")
     assert largest_share(rows.join(lowest, "key").where("value >= lowest")) > 1 / 3
@@ -59,6 +57,30 @@ def test_one_huge_person_is_spread_over_the_tasks(spark, configure):
     assert masters.where("master_contact_id = 0").count() == 3000
 
 
+def test_a_busy_deals_log_is_spread_despite_one_far_out_id(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "64"})
+    log = spark.range(9000).selectExpr(
+        "if(id = 0, shiftleft(1L, 62), id) AS history_id",
+        "if(id % 3 = 0, 0, id) AS deal_id",
+        "TIMESTAMP_NTZ'2025-01-01' AS changed_at",
+        *(f"'any' AS {column}" for column in ("change_type", "to_stage", *change_log.STATE_COLUMNS[1:])),
+    )
+    assert largest_share(change_log.in_blocks(log)) < 0.1
+
+
+def test_a_busy_reps_deals_meet_the_record_in_many_tasks(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"})
+    deals = spark.range(9000).selectExpr(
+        "id AS deal_id",
+        "if(id % 3 = 0, 0, id) AS owner_rep_id",
+        "true AS is_closed",
+        "true AS is_won",
+        *(f"DATE'2025-01-01' AS {column}" for column in ("change_date", "closed_date", "last_day")),
+    )
+    states = deals.select("deal_id", "change_date", "owner_rep_id")
+    assert largest_share(deal_snapshots.states_with_owner_record(states, deals, deals)) < 0.1
+
+
 def test_one_rep_with_nothing_but_ties_is_ranked_by_many_tasks(spark, configure):
     configure(AS_IF_LARGE)
     actions = spark.range(9000).selectExpr("id", "7 AS owner", "0D AS priority")
@@ -77,7 +99,14 @@ def test_large_tables_are_never_paired_broadcast_or_sent_to_python(spark, sample
 
 
 @pytest.mark.parametrize(
-    "query", [history.deal_daily_snapshots, history.lead_daily_snapshots, deal_model.deal_training_labels]
+    "query",
+    [
+        history.deal_daily_snapshots,
+        history.lead_daily_snapshots,
+        history.rep_track_record,
+        deal_model.deal_features,
+        deal_model.deal_training_labels,
+    ],
 )
 def test_spans_are_expanded_to_days_after_the_last_shuffle(spark, sample_export, configure, plan_of, query):
     configure(AS_IF_LARGE)
@@ -85,6 +114,21 @@ def test_spans_are_expanded_to_days_after_the_last_shuffle(spark, sample_export,
     assert from_the_top[0] == "Generate"
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        history.month_end_open_deals,
+        checks.open_set_reconciliation,
+        briefing.briefing_refresh_plan,
+        next_steps.customer_actions,
+    ],
+)
+def test_a_question_about_a_few_days_makes_only_those(spark, sample_export, plan_of, query):
+    plan = plan_of(query(spark, sample_export))
+    assert "explode(wanted_days" in plan
+    assert "explode(sequence(0" not in plan
+
+
 def test_queries_read_only_what_they_need(spark, sample_export, plan_of):
     assert "activities.parquet" not in plan_of(history.month_end_open_deals(spark, sample_export))
     bookings = plan_of(overview.monthly_bookings(spark, sample_export))

@@ -5,7 +5,9 @@ from datetime import timedelta
 import pytest
 
 from dealwright import cli
-from dealwright.operators import change_log, deal_scores, lead_scores
+from dealwright.operators import change_log, deal_scores, deal_snapshots, lead_scores
+from dealwright.plans import base
+from dealwright.plans.analysis import Analysis
 from dealwright.queries import deal_model, history, lead_model
 from dealwright.sources.export import Export
 from tests.support.compare import PlainSql, assert_same_rows, rows_of
@@ -55,11 +57,17 @@ def test_state_follows_the_log_through_cleared_amounts_and_unknown_stages(spark,
     ]
 
 
-@pytest.mark.parametrize("block_ids", [1, 700_000, 10**15])
-def test_the_size_of_log_blocks_does_not_matter(spark, awkward_export, block_ids):
+@pytest.mark.parametrize("blocks", [1, 7, 150])
+def test_the_size_of_log_blocks_does_not_matter(spark, awkward_export, blocks):
     log = Export(spark, awkward_export).table("deal_stage_history")
     expected = PlainSql(awkward_export).result("deal_end_of_day_state")
-    assert_same_rows(change_log.end_of_day_state(log, block_ids), expected)
+    assert_same_rows(change_log.end_of_day_state(log, blocks), expected)
+
+
+def test_the_owners_record_is_the_same_on_finished_snapshots(spark, awkward_export):
+    analysis, expected = Analysis.of(spark, awkward_export), PlainSql(awkward_export).result("rep_track_record")
+    recorded = deal_snapshots.with_owner_record(base.deal_days(analysis), base.tidy_deals(analysis), TODAY)
+    assert_same_rows(recorded.select(expected.column_names), expected)
 
 
 @pytest.mark.parametrize("snapshots", [history.deal_daily_snapshots, history.lead_daily_snapshots])

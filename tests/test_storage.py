@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import Row
 
 from dealwright.jobs.load import load_export
+from dealwright.session import concurrently
 from dealwright.sources import scratch
 from dealwright.sources.documents import read_document, to_json, write_document
 from dealwright.sources.export import Export, ExportDayError
-from dealwright.sources.merge import merge_into, with_merge_action
+from dealwright.sources.merge import merge_changed, with_merge_action
 from dealwright.sources.metrics import decoded_metrics, load_metrics, save_metrics
 from dealwright.sources.schemas import CRM_TABLES
 from dealwright.sources.scratch import small_table
@@ -54,7 +55,7 @@ def test_a_load_is_an_exact_copy_and_replaces_the_earlier_one(spark, sample_expo
     assert warehouse.raw.day == TODAY
     for name in CRM_TABLES:
         exported = export.table(name).toArrow()
-        assert_same_rows(warehouse.raw.table(name), exported)
+        assert_same_rows(spark.read.parquet(warehouse.raw.path_of(name)), exported)
         assert sizes[name] == (name, exported.num_rows, len(exported.column(0).unique()), TODAY)
 
 
@@ -75,31 +76,51 @@ def test_replacing_empties_partitions_that_get_no_rows(spark, tmp_path):
         assert rows_of(table.read()) == rows
 
 
-def test_a_merge_rewrites_only_partitions_with_changes(spark, tmp_path):
-    table, key = Table(spark, str(tmp_path), "shelf"), ["shelf", "id"]
+class Shelves:
+    """A table that is merged from its own rows, and the ids that the last merge had to build."""
+
+    def __init__(self, spark, folder: Path):
+        self.table, self.ledger = Table(spark, str(folder / "table"), "shelf"), Table(spark, str(folder / "ledger"))
+        self.key, self.built = ["shelf", "id"], []
+
+    def merge(self, rows: list[tuple]):
+        inputs = [small_table(self.table.spark, rows, SCHEMA)]
+        return merge_changed(self.table, self.ledger, self.key, inputs, self.build)
+
+    def build(self, rows):
+        self.built = [number for (number,) in rows_of(rows, "id")]
+        return rows
+
+
+def test_a_merge_builds_only_changed_entities_and_rewrites_only_their_partitions(spark, tmp_path):
+    shelves = Shelves(spark, tmp_path)
     before = [("gone", 1, 1, 1), ("kept", 2, None, None), ("mixed", 3, None, 7), ("mixed", 4, 1, 1)]
     after = [("kept", 2, None, None), ("mixed", 3, 7, None), ("mixed", 4, 1, 1), ("new", 5, 1, 1)]
-    assert merge_into(table, small_table(spark, before, SCHEMA), key).count() == len(before)
-    earlier_files = data_files(tmp_path)
+    assert shelves.merge(before).count() == len(before)
+    earlier_files = data_files(shelves.table.path)
 
-    changes = merge_into(table, small_table(spark, after, SCHEMA), key)
+    changes = shelves.merge(after)
+    assert shelves.built == [3, 5]
     assert rows_of(changes) == [("gone", 1, "deleted"), ("mixed", 3, "updated"), ("new", 5, "inserted")]
-    assert rows_of(table.read()) == after
-    assert {file.parent.name for file in earlier_files & data_files(tmp_path)} == {"part=kept"}
-    actions = rows_of(with_merge_action(table.read(), changes, key), "id", "merge_action")
+    assert rows_of(shelves.table.read()) == after
+    assert {file.parent.name for file in earlier_files & data_files(shelves.table.path)} == {"part=kept"}
+    actions = rows_of(with_merge_action(shelves.table.read(), changes, shelves.key), "id", "merge_action")
     assert actions == [(2, "unchanged"), (3, "updated"), (4, "unchanged"), (5, "inserted")]
 
-    merged_files = data_files(tmp_path)
-    assert merge_into(table, small_table(spark, after, SCHEMA), key).isEmpty()
-    assert data_files(tmp_path) == merged_files
+    merged_files = data_files(shelves.table.path)
+    assert shelves.merge(after).isEmpty()
+    assert shelves.built == []
+    assert data_files(shelves.table.path) == merged_files
 
 
-def test_a_half_done_merge_is_completed_by_the_next(spark, tmp_path):
-    table, wanted = Table(spark, str(tmp_path), "shelf"), [("a", 1, 2, 2), ("b", 2, 2, 2), ("c", 3, 2, 2)]
+def test_a_half_done_merge_is_completed_by_the_next_whatever_the_ledger_says(spark, tmp_path):
+    shelves, wanted = Shelves(spark, tmp_path), [("a", 1, 2, 2), ("b", 2, 2, 2), ("c", 3, 2, 2)]
+    shelves.merge(wanted)
     one_new_one_lost_one_old = [("a", 1, 2, 2), ("c", 3, 1, 1)]
-    table.replace(small_table(spark, one_new_one_lost_one_old, SCHEMA))
-    merge_into(table, small_table(spark, wanted, SCHEMA), ["shelf", "id"])
-    assert rows_of(table.read()) == wanted
+    shelves.table.replace(small_table(spark, one_new_one_lost_one_old, SCHEMA))
+    shelves.merge(wanted)
+    assert shelves.built == [2, 3]
+    assert rows_of(shelves.table.read()) == wanted
 
 
 def test_a_missing_table_names_itself(spark, tmp_path):
@@ -142,17 +163,25 @@ def test_a_save_replaces_only_its_own_models_metrics(spark, tmp_path):
 class SessionStub:
     """As much of a session as is needed to choose a scratch folder."""
 
-    def __init__(self, master: str, settings: dict[str, str]):
-        self.conf = settings
-        self.sparkContext = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    def __init__(self, settings: dict[str, str]):
+        self.conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse"} | settings
+        self.sparkContext = SimpleNamespace(getCheckpointDir=lambda: None, getLocalProperty=lambda name: None)
 
 
-def test_scratch_tables_lie_in_the_clusters_checkpoint_folder(monkeypatch):
+@pytest.mark.parametrize(
+    ("settings", "folder"),
+    [({"spark.checkpoint.dir": "hdfs:///shared"}, "hdfs:///shared/"), ({}, "hdfs:///warehouse/")],
+)
+def test_scratch_tables_lie_in_the_checkpoint_folder_or_else_in_the_warehouse(monkeypatch, settings, folder):
     monkeypatch.setattr(scratch.files, "make_temporary_folder", lambda _, parent, prefix: f"{parent}/{prefix}")
-    session = SessionStub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
-    assert scratch.scratch_folder(session, "table").startswith("hdfs:///shared/")
+    assert scratch.scratch_folder(SessionStub(settings), "table").startswith(folder)
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(SessionStub("yarn", {}), "table")
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        [inner] = concurrently(spark, [lambda: scratch.materialize(spark.range(3))])
+        inner_file = inner.inputFiles()[0]
+        assert scratch.files.exists(spark, inner_file)
+    assert not scratch.files.exists(spark, inner_file)
+    assert earlier.count() == scratch.materialize(earlier).count() == 3
