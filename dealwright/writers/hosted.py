@@ -2,7 +2,7 @@
 
 import json
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -59,18 +59,12 @@ class Client(Protocol):
         """The model's answer, or a `ServiceError`."""
 
 
-class Clock:
-    """Wall-clock time, which unlike a monotonic clock means the same on every machine."""
-
-    now = staticmethod(time.time)
-    sleep = staticmethod(time.sleep)
-
-
 @dataclass(frozen=True)
 class HostedWriter:
     """Sends requests, most important first, from `lanes` tasks that share one rate limit and one time budget.
 
     `models` are in order of preference. One that stays busy through all `retry_waits` is not asked again.
+    `now` is wall-clock time, which unlike a monotonic clock means the same on every machine.
     """
 
     client: Client
@@ -80,13 +74,14 @@ class HostedWriter:
     request_seconds: float = 60
     budget_seconds: float = 300
     lanes: int = 1
-    clock: Clock = Clock()
+    now: Callable[[], float] = time.time
+    sleep: Callable[[float], None] = time.sleep
     version: str = "hosted-1"
 
     def write(self, requests: DataFrame) -> DataFrame:
         """One draft or failure per request. The budget starts now, so a repeated task doesn't get a new one."""
         ship_package(requests.sparkSession)
-        deadline = self.clock.now() + self.budget_seconds
+        deadline = self.now() + self.budget_seconds
         schema = to_arrow_schema(StructType.fromDDL(DRAFT_SCHEMA))
 
         def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,16 +127,16 @@ class Lane:
             try:
                 return self._ask(model, request)
             except BusyError:
-                self.next_request_at = max(self.next_request_at, self.writer.clock.now() + wait)
+                self.next_request_at = max(self.next_request_at, self.writer.now() + wait)
         return self._ask(model, request)
 
     def _ask(self, model: str, request: str) -> Reply:
         writer = self.writer
-        now = writer.clock.now()
+        now = writer.now()
         start = max(now, self.next_request_at)
         if start >= self.deadline:
             raise OutOfTimeError("time budget used up")
-        writer.clock.sleep(start - now)
+        writer.sleep(start - now)
         self.next_request_at = start + 60 * writer.lanes / writer.requests_per_minute
         return writer.client.ask(model, INSTRUCTIONS, request, min(writer.request_seconds, self.deadline - start))
 

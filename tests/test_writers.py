@@ -40,7 +40,7 @@ class Script:
         self.seconds += seconds
 
     def drafts(self, count, deadline=300, lanes=1):
-        lane = Lane(HostedWriter(self, ["main", "spare"], lanes=lanes, clock=self), deadline)
+        lane = Lane(HostedWriter(self, ["main", "spare"], lanes=lanes, now=self.now, sleep=self.sleep), deadline)
         return [lane.draft("{}") for _ in range(count)]
 
 
