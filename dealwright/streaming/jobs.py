@@ -13,16 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dealwright.functions.dates import month_start
 from dealwright.operators import change_log, cleaning, engagement, silences
 from dealwright.plans import base
 from dealwright.plans.analysis import Analysis
 from dealwright.streaming.target import Target
 
-# Ids rise over time and recent records change most, so ranges of ids keep a batch to few partitions.
-IDS_PER_PARTITION = 5_000_000
-MAX_PARTITIONS = 4096
-
 
 class Job(NamedTuple):
     """The exported table whose feed a job reads, and the function that starts it."""
@@ -42,13 +37,13 @@ def track_daily_activity(activities: DataFrame, target: Target, _static: Analysi
     """Keep the activity counts of every lead and deal per day. A late row corrects its own day."""
     facts = engagement.activity_facts(activities, "lead_id", "deal_id").dropDuplicates(["activity_id"])
     key = ("object_type", "object_id", "activity_date")
-    return target.upsert(engagement.daily_counts_by_object(facts), key, month_start("activity_date"))
+    return target.upsert(engagement.daily_counts_by_object(facts), key)
 
 
 def track_deal_state(history: DataFrame, target: Target, _static: Analysis) -> StreamingQuery:
     """Keep each deal's state after its last log row. A lower id that arrives later doesn't replace it."""
     states = change_log.current_state(history.dropDuplicates(["history_id"]))
-    return target.upsert(states, ["deal_id"], _id_range("deal_id"))
+    return target.upsert(states, ["deal_id"])
 
 
 def track_account_engagement(activities: DataFrame, target: Target, static: Analysis) -> StreamingQuery:
@@ -58,7 +53,6 @@ def track_account_engagement(activities: DataFrame, target: Target, static: Anal
     return target.upsert(
         engagement.account_engagement(facts, static.as_of),
         ["account_id"],
-        _id_range("account_id"),
         lambda changed: changed.join(static.raw("accounts"), "account_id", "left_semi"),
     )
 
@@ -70,21 +64,15 @@ def track_silent_deals(activities: DataFrame, target: Target, static: Analysis)
     table starts out as if no buyer had ever responded; every response then redoes the alerts of its deal.
     """
     target.pin("export_day", static.as_of.isoformat())
-    lifetimes, table = base.deal_lifetimes(static), target.table(_id_range("deal_id"))
-    if not target.has_started():
-        table.replace(silences.alerts(lifetimes.selectExpr("*", "CAST(NULL AS ARRAY<DATE>) AS response_days")))
+    lifetimes = base.deal_lifetimes(static)
     return target.upsert(
         silences.response_days(engagement.activity_facts(activities, "deal_id")),
         ["deal_id"],
-        table.partition_by,
         lambda changed: silences.alerts(lifetimes.join(changed, "deal_id")),
+        initial=silences.alerts(lifetimes.selectExpr("*", "CAST(NULL AS ARRAY<DATE>) AS response_days")),
     )
 
 
-def _id_range(key: str) -> str:
-    return f"pmod({key} DIV {IDS_PER_PARTITION}, {MAX_PARTITIONS})"
-
-
 JOBS = {
     "clean_activities": Job("activities", append_clean_activities),
     "daily_activity": Job("activities", track_daily_activity),

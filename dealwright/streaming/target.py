@@ -3,11 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dealwright.operators.joins import lookup
 from dealwright.sources import files
-from dealwright.sources.tables import UNPARTITIONED, Table
+from dealwright.sources.documents import read_document, write_document
+from dealwright.sources.tables import Table
 
 # Exact deduplication remembers every id, which outgrows the heap that the default state store lives on.
 STATE_SETTINGS = {
@@ -19,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The partition with the rows that an upserted table starts from. Runs are numbered far below it.
+INITIAL_RUN = 99
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -33,13 +39,17 @@ class Target:
     folder: str
     until_drained: bool = False
 
-    def table(self, partition_by: str = UNPARTITIONED) -> Table:
-        """The table. Its partitioning matters only for writing."""
-        return Table(self.spark, f"{self.folder}/table", partition_by)
+    @property
+    def table(self) -> Table:
+        """The written rows, in numbered partitions."""
+        return Table(self.spark, f"{self.folder}/table")
 
     def read(self) -> DataFrame:
-        """The rows that have been written so far."""
-        return self.table().read()
+        """The table as it stands: all appended rows, or the latest upserted rows of each key."""
+        if not (progress := self._progress()):
+            return self.table.read()
+        runs = self.table.read([str(INITIAL_RUN), *map(str, _runs_after(progress["batches"]))])
+        return _latest(runs, progress["key"]).where("_is_row").drop("_batch", "_is_row")
 
     def has_started(self) -> bool:
         """Whether a stream has run on this target before."""
@@ -55,30 +65,45 @@ class Target:
 
     def append(self, new_rows: DataFrame, finish: Transform) -> StreamingQuery:
         """Add `finish` of each batch to the table. A batch is a partition, so a repeated one replaces itself."""
-        return self._start(new_rows, "append", lambda batch, number: self.table().put_partition(finish(batch), number))
+        return self._start(new_rows, "append", lambda batch, number: self.table.put_partition(finish(batch), number))
 
     def upsert(
-        self, changes: DataFrame, key: Sequence[str], partition_by: str, finish: Transform = lambda rows: rows
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        finish: Transform = lambda rows: rows,
+        initial: DataFrame | None = None,
     ) -> StreamingQuery:
-        """Replace the table's rows of each changed key with `finish` of the change, which may be no rows at all.
+        """Replace the rows of each changed key with `finish` of the change, which may be no rows at all.
 
-        Only the partitions of changed keys are rewritten. Their new content is staged in full before the
-        first one is touched, so a batch that is cut off halfway is completed from that copy on restart.
+        The table starts out as `initial`. A batch writes only its own keys, as a run that overrides the earlier runs.
+        Runs are compacted like the digits of a binary counter: run r holds 2 ** r batches. After n batches a row has
+        been rewritten at most log2(n) times, and a reader merges as many runs. A batch writes to a run that is not
+        in use and then records its number, so one that is cut off changes nothing and can be repeated.
         """
-        table, staged, marker = self.table(partition_by), f"{self.folder}/staged", f"{self.folder}/staged_batch"
+        key = list(key)
+        if initial is not None and not self.has_started():
+            self.table.put_partition(_as_run(initial, initial, key, batch_id=-1), INITIAL_RUN)
+            self._record(key, batches=0)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            partitions, rows = table.partitions_of(batch), finish(batch)
-            is_staged = files.exists(self.spark, marker) and files.read_text(self.spark, marker) == str(batch_id)
-            if not is_staged:
-                if table.exists():
-                    rows = rows.unionByName(table.read(partitions).join(batch, list(key), "left_anti"))
-                rows.write.parquet(staged, mode="overwrite")
-                files.write_file(self.spark, marker, str(batch_id).encode())
-            table.replace(self.spark.read.schema(rows.schema).parquet(staged), partitions)
+            if batch_id < self._progress().get("batches", 0):
+                return
+            rows, run = _as_run(batch, finish(batch), key, batch_id), _runs_after(batch_id + 1)[0]
+            if run:
+                rows = _latest(rows.unionByName(self.table.read([str(lower) for lower in range(run)])), key)
+            self.table.put_partition(rows, run)
+            self._record(key, batches=batch_id + 1)
 
         return self._start(changes, "update", write)
 
+    def _progress(self) -> dict:
+        path = f"{self.folder}/progress.json"
+        return read_document(self.spark, path) if files.exists(self.spark, path) else {}
+
+    def _record(self, key: list[str], batches: int) -> None:
+        write_document(self.spark, f"{self.folder}/progress.json", {"key": key, "batches": batches})
+
     def _start(self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Writing the batch runs its stateful plan exactly once. The copy is read outside the stream's own
@@ -97,3 +122,21 @@ class Target:
         finally:
             for name in unset:
                 self.spark.conf.unset(name)
+
+
+def _runs_after(batches: int) -> list[int]:
+    """The runs that are in use after so many batches, the latest first."""
+    return [run for run in range(batches.bit_length()) if batches >> run & 1]
+
+
+def _as_run(changed: DataFrame, rows: DataFrame, key: list[str], batch_id: int) -> DataFrame:
+    """The rows with their batch, and a placeholder for each changed key that has none any more."""
+    run = rows.withColumn("_is_row", F.lit(True))
+    if rows is not changed:
+        run = lookup(changed.select(*key).distinct(), run, key).select(*run.columns)
+    return run.withColumn("_batch", F.lit(batch_id).cast("long"))
+
+
+def _latest(runs: DataFrame, key: list[str]) -> DataFrame:
+    recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_batch")))
+    return runs.withColumn("_recency", recency).where("_recency = 1").drop("_recency")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -65,7 +66,6 @@ def test_shuffled_repeats_and_a_crash_change_nothing(spark, awkward_export, tmp_
 
     stream.deliver(shuffled[:half])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
-        patched.setattr(Table, "replace", crashing_halfway(Table.replace))
         patched.setattr(Table, "put_partition", crashing_halfway(Table.put_partition))
         stream.deliver(shuffled[half - 50 :])
     stream.catch_up()
@@ -85,6 +85,18 @@ def test_late_responses_correct_and_then_withdraw_an_alert(spark, tmp_path):
     assert rows_of(stream.target.read()) == []
 
 
+def test_a_small_batch_writes_only_its_own_rows(spark, empty_export, tmp_path):
+    stream = Stream(spark, empty_export, "deal_state", tmp_path)
+    stream.deliver([{"history_id": number, "deal_id": number} for number in range(500)])
+    stream.deliver([{"history_id": 600, "deal_id": 1, "to_stage": "Demo"}])
+    compacted = set(Path(stream.target.table.path).glob("part=1/*.parquet"))
+    stream.deliver([{"history_id": 601, "deal_id": 1, "to_stage": "Proposal"}])
+
+    files = set(Path(stream.target.table.path).rglob("*.parquet"))
+    assert [sum(pq.read_metadata(file).num_rows for file in run) for run in (compacted, files - compacted)] == [500, 1]
+    assert rows_of(stream.target.read().groupBy("stage").count()) == [("Proposal", 1), ("Prospecting", 499)]
+
+
 def test_a_backlog_is_split_into_batches(spark, awkward_export, tmp_path):
     for number in range(2):
         rows = [{"activity_id": 7}, {"activity_id": number}]
