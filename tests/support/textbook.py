@@ -32,8 +32,8 @@ class Textbook:
         splits = dict(list(self.rows("backtest_split").groupby("split")))
         return splits["test"].assign(chance=self.fit(splits["train"]).chances)
 
-    def contributions(self, factors, weighted: bool) -> pd.DataFrame:
-        sums = {factor.name: self.model.contribution(self.today, factor.inputs, weighted) for factor in factors}
+    def contributions(self, factors: dict[str, str], weighted: bool) -> pd.DataFrame:
+        sums = {name: self.model.contribution(self.today, inputs.split(), weighted) for name, inputs in factors.items()}
         return pd.DataFrame(sums, self.today.index)
 
     def chances_within(self, horizon: int, day) -> pd.Series:

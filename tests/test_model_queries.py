@@ -6,13 +6,32 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from dealwright.operators import deal_scores, lead_scores
 from dealwright.queries import deal_model, forecasting, lead_model, overview
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.exports import TODAY
 from tests.support.textbook import Textbook
 
+# The model inputs that make up each reason.
+LEAD_FACTORS = {name: name for name in ("source", "industry", "size_band", "region", "seniority")} | {
+    "customer": "is_existing_customer",
+    "job_title": "job_title_missing",
+    "age": "age_log",
+    "rep_effort": "touches_log days_since_touch",
+    "engagement": "responses_log responses_7d_log days_since_response meetings_log",
+}
+DEAL_FACTORS = {
+    "stage": "stage stage_order",
+    "buyer_engagement": "buyer_responses_30d responses_total_log meetings_total days_since_response",
+    "rep_activity": "activities_7d activities_30d days_since_activity",
+    "deal_age": "age_log days_in_stage_log",
+    "close_date": "days_to_close is_close_date_past close_date_pushes",
+    "deal_size": "amount_log amount_missing product_tier",
+    "company": "industry size_band region",
+    "lead_source": "source deal_type",
+    "owner_record": "rep_win_rate rep_closed_log",
+}
+
 
 @pytest.fixture(scope="module")
 def leads(plain) -> Textbook:
@@ -34,7 +53,7 @@ def test_lead_effects_and_their_highlights(ask, leads):
 
 
 def test_lead_reasons(ask, leads):
-    expected = leads.contributions(lead_scores.FACTORS, weighted=False)
+    expected = leads.contributions(LEAD_FACTORS, weighted=False)
     reasons = ask(lead_model.lead_score_reasons).collect()
     assert Counter(reason.lead_id for reason in reasons) == dict.fromkeys(expected.index, 3)
     for reason in reasons:
@@ -93,7 +112,7 @@ def test_win_chances(ask, deals):
 
 
 def test_deal_reasons(ask, deals):
-    expected = deals.contributions(deal_scores.FACTORS, weighted=True)
+    expected = deals.contributions(DEAL_FACTORS, weighted=True)
     reasons = ask(deal_model.deal_score_reasons).collect()
     assert Counter(reason.deal_id for reason in reasons) == dict.fromkeys(expected.index, 3)
     for reason in reasons:
