@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.llm import decontamination, language, queries, simhash, toxicity
 from dealwright.llm.corpus import read_table
-from dealwright.sources.scratch import materialize
+from dealwright.sources.scratch import scratch_folder, scratch_scope
 
 REJECT_TOXIC_FROM = 0.5
 
@@ -52,6 +52,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to shared storage and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
