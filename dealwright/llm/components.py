@@ -45,7 +45,7 @@ def contract(batches: Batches) -> Batches:
 
 
 def _towards_roots(forest: DataFrame) -> DataFrame:
-    """A node's link to its smallest parent moves on to the grandparent. Its other parents are linked to the smallest."""
+    """A node's link to its smallest parent moves on to the grandparent. Its other parents join the smallest."""
     smallest = forest.groupBy("node").agg(F.min("parent").alias("smallest"))
     grandparents = smallest.selectExpr("node AS parent", "smallest AS grandparent")
     return (

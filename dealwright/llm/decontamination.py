@@ -71,7 +71,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of `documents` whose text holds no copy of an item, whatever their id, with their columns as they are."""
+    """The rows of `documents` whose text holds no copy of an item, whatever their id, with all their columns."""
     tainted = materialize(_copies(documents, benchmark, matching).select("doc_id", "text_hash").distinct())
     same_id = documents["doc_id"].cast("long").eqNullSafe(tainted["doc_id"])
     return documents.join(tainted, same_id & (F.xxhash64(documents["text"]) == tainted["text_hash"]), "left_anti")

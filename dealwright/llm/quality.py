@@ -6,7 +6,6 @@ observed preferences on the differences of the statistics. Strengths only rank,
 strengths of the whole corpus. Texts are read once; everything after that works on the narrow table of statistics.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np

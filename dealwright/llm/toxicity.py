@@ -77,7 +77,7 @@ def _word_memory(machine_key: bytes) -> WordMemory:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model, whose size is fixed by the number of landmarks. It has no machine if there was nothing to learn."""
+    """A fitted model, whose size the number of landmarks fixes. With nothing to learn from, it has no machine."""
 
     machine: Machine | None = None
     calibration: np.ndarray | None = None
@@ -104,7 +104,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from a sample, bounded by `training.sample`, of `documents` (doc_id, text) with `labels` (doc_id, toxic)."""
+    """Learn from the bounded `training.sample` of `documents` (doc_id, text) with `labels` (doc_id, toxic)."""
     classes = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     sample = sample_labelled(documents, classes, training.sample)
     toxic, class_sizes = (sample[column].to_numpy() for column in ("label", "class_size"))

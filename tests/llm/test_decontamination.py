@@ -51,7 +51,8 @@ def test_exact_edited_and_mass_copied_items_are_found_and_clean_texts_are_not(sp
         **{number: f"{prose(draw, 5)} {ITEM}" for number in range(100, 200)},
     }
     documents = table(spark, list(texts.items()), clashing="score item_id gram passage offset")
-    benchmark = table(spark, [(1, ITEM), (1, ITEM), (2, long_item), (3, None), (4, ""), (5, "one")], BENCHMARK, "doc_id")
+    items = [(1, ITEM), (1, ITEM), (2, long_item), (3, None), (4, ""), (5, "one")]
+    benchmark = table(spark, items, BENCHMARK, clashing="doc_id")
     found = {row[:2]: row for row in find_contamination(documents, benchmark).collect()}
     assert found.keys() == {(5, 2), *((number, 1) for number in (1, 2, 3, 4, *range(100, 200)))}
     assert found[1, 1][2:] == (2 * len(words), 1.0, 30_000, 30_000 + len(words))
