@@ -62,8 +62,8 @@ class LanguageModel:
         """`documents` (text) with the struct `language` (lang_pred, score, rejected) added or replaced.
 
         Only the text is read, and all of it, so copies get the same result. Ties go to the language that sorts
-        first. A null text or one without a letter is `und`, has score 0 and is rejected; so is every text if the
-        model has learnt no language.
+        first. A null text or one without a letter is `und`, has score 0 and is rejected. A model that has learnt no
+        language gives `und` and 0 to every text, but has no ground to reject those with letters.
         """
         return documents.withColumn("language", per_text(documents.sparkSession, self.predict, PREDICTION_TYPE))
 
@@ -76,10 +76,11 @@ class LanguageModel:
         words = _letter_words(texts)
         logits, known = self._evidence(words)
         chances = _softmax(logits)
-        decided = (words.totals(words.matching(r"\pL")) > 0) & bool(self.languages)
+        has_letter = words.totals(words.matching(r"\pL")) > 0
+        decided = has_letter & bool(self.languages)
         best = np.where(decided, chances.argmax(axis=1), len(self.languages))
         score = np.where(decided, chances.max(axis=1), 0.0)
-        rejected = ~decided | (score < self.min_confidence) | (known < self.min_known)
+        rejected = ~has_letter | decided & ((score < self.min_confidence) | (known < self.min_known))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, score, rejected], ["lang_pred", "score", "rejected"])
 

@@ -50,7 +50,7 @@ def test_odd_rows(spark, model):
     assert model.accepted(documents).collect().count((None, "kama loni", "?", "?", "?")) == 2
 
 
-@pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0, True)), ("aa", ("aa", 1, False))])
+@pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0, False)), ("aa", ("aa", 1, False))])
 def test_no_language_or_only_one(spark, lang, expected):
     documents = table(spark, [(1, "kama loni", lang), (2, None, "bb"), (None, "berg", "bb")], LABELLED)
     assert language.fit_language_model(documents).identify(documents.where("doc_id = 1")).first().language == expected
