@@ -27,6 +27,7 @@ from dealwright.sources.scratch import materialize
 SHINGLE_WORDS = 4
 DISTANCE = 4
 HASH_SEED = 42
+IDENTITY = ("id_or_zero", "row_hash")
 # Votes for a bit are counted in 16 bits, this many shingles at a time.
 SHINGLES_PER_COUNT = 2**16 - 1
 
@@ -53,20 +54,15 @@ def drop_near_duplicates(
     A hash of the text decides between rows with the same id, and of repeated rows any one stays.
     """
     rows = _fingerprinted(documents, shingle_words)
-    preference = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
-    keepers = (
-        _first_of_group(rows, preference, distance)
-        .where("own_first = first")
-        .select(F.struct("first.doc_id", "first.text_hash").alias("identity"))
-    )
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    preference = F.struct(F.isnull("doc_id").alias("lacks_id"), *IDENTITY)
+    keepers = _first_of_group(rows, preference, distance).where("own_first = first").select("first.*")
     # Spark applies a limit on a row number before the shuffle as well, so masses of repeated rows do not meet.
-    nth_repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity.text_hash"))
+    nth_repeat = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(*IDENTITY))
     return (
-        documents.select(identity.alias("identity"), F.struct("*").alias("document"))
+        documents.select(*_identity(), F.struct("*").alias("document"))
         .withColumn("nth_repeat", nth_repeat)
         .where("nth_repeat = 1")
-        .join(keepers, "identity", "left_semi")
+        .join(keepers, list(IDENTITY), "left_semi")
         .select("document.*")
     )
 
@@ -92,11 +88,13 @@ def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     fingerprints = per_text(documents.sparkSession, partial(_fingerprints, shingle_words), "long")
-    return materialize(
-        documents.select(
-            F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), fingerprints.alias("fingerprint")
-        )
-    )
+    return materialize(documents.select(F.col("doc_id").cast("long"), *_identity(), fingerprints.alias("fingerprint")))
+
+
+def _identity() -> list[Column]:
+    """Two columns that are never null and that together are equal only for rows with the same id and text."""
+    doc_id = F.col("doc_id").cast("long")
+    return [F.coalesce(doc_id, F.lit(0)).alias(IDENTITY[0]), F.xxhash64(doc_id, "text").alias(IDENTITY[1])]
 
 
 def _first_of_group(rows: DataFrame, order: Column, distance: int) -> DataFrame:
