@@ -11,7 +11,9 @@ from dealwright.llm.arrays import bounds_of, slices_within
 from dealwright.sources.scratch import ship_package
 
 # A task works on this much text at a time. A longer text is worked on alone, and whole.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 5 << 20
+# Spark's own batches are many times a chunk, and both the JVM and Python hold copies of one.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -35,15 +37,22 @@ def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library, which the executors need not have installed."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that `function` computes from chunks of the column `text`. Other columns stay in the JVM."""
-    ship_package(spark)
+    _prepare(spark)
 
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunk_slices(texts)])
 
     return F.arrow_udf(in_chunks, result_type)(text_or_empty())
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, keep its Arrow batches about as small as a chunk."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
