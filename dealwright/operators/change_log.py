@@ -3,10 +3,13 @@
 The log's order is `history_id`. Dates need not follow it, because late entries are dated back.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.functions.sql import exprs
+from dealwright.functions.dates import days_between
+from dealwright.functions.sql import exprs, literal
 
 STATE_COLUMNS = ("stage", "amount_usd", "probability_pct", "expected_close_date", "owner_rep_id")
 
@@ -52,8 +55,12 @@ def in_blocks(history: DataFrame, blocks: int | None = None) -> DataFrame:
         f"{IS_PUSH} AS is_push",
         f"{ENTERS_STAGE} AS enters_stage",
     )
+    return _with_block(changes, blocks).distinct()
+
+
+def _with_block(changes: DataFrame, blocks: int | None) -> DataFrame:
     in_ranges = changes.repartitionByRange(*([blocks] if blocks else []), "deal_id", "history_id")
-    return in_ranges.withColumn("block", F.spark_partition_id()).repartition("deal_id", "block").distinct()
+    return in_ranges.withColumn("block", F.spark_partition_id()).repartition("deal_id", "block")
 
 
 def end_of_day_state(history: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -92,3 +99,37 @@ def end_of_day_state(history: DataFrame, blocks: int | None = None) -> DataFrame
         .where("ends_day")
         .drop("ends_day")
     )
+
+
+def stays(history: DataFrame, as_of: date, blocks: int | None = None) -> DataFrame:
+    """One row per unbroken run of a deal's log rows in one stage: deal_id, stage, next_stage and its length in days.
+
+    Rows dated after `as_of` are left out, and repeated rows count once. A deal's last stay lasts until `as_of` and
+    has its own stage as the next. A stay whose successor is dated before it has a length of 0.
+
+    Runs are found within blocks of the log. Only a block's first and last run can reach beyond it, so only those
+    meet the runs of the deal's other blocks. The number of blocks does not affect the result.
+    """
+    changes = history.selectExpr("deal_id", "history_id", "to_stage AS stage", "date(changed_at) AS day")
+    in_block = "OVER (PARTITION BY deal_id, block ORDER BY history_id)"
+    runs = (
+        _with_block(changes.where(f"day <= {literal(as_of)}"), blocks)
+        .selectExpr("*", f"lag(stage) {in_block} AS previous")
+        .where("NOT stage <=> previous")
+        .selectExpr("*", f"lead(struct(stage, day)) {in_block} AS next")
+        .selectExpr("*", "if(previous IS NULL OR next IS NULL, NULL, block) AS enclosing_block")
+    )
+
+    linked = "PARTITION BY deal_id, enclosing_block ORDER BY history_id"
+    start = f"last(if(stage = previous, NULL, day), true) OVER ({linked} ROWS UNBOUNDED PRECEDING)"
+    length = days_between("start", f"coalesce(next.day, {literal(as_of)})")
+    return (
+        runs.selectExpr(
+            "* EXCEPT (previous, next)",
+            f"coalesce(previous, lag(stage) OVER ({linked})) AS previous",
+            f"coalesce(next, lead(struct(stage, day)) OVER ({linked})) AS next",
+        )
+        .selectExpr("*", f"{start} AS start")
+        .where("NOT stage <=> next.stage")
+        .selectExpr("deal_id", "stage", "coalesce(next.stage, stage) AS next_stage", f"greatest({length}, 0) AS days")
+    )

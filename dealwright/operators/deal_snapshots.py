@@ -117,10 +117,14 @@ def daily_snapshots(described: DataFrame, day_states: DataFrame, facts: DataFram
     )
 
 
+def state_spans(described: DataFrame, day_states: DataFrame) -> DataFrame:
+    """The days of the `daily_snapshots` as runs (`valid_from`, `valid_to`) in which the recorded state is the same."""
+    return build_spans(described, "deal_id", states=_states(day_states)).where("stage_order IS NOT NULL")
+
+
 def first_snapshot_day(described: DataFrame, day_states: DataFrame) -> date | None:
     """The date of the earliest of the `daily_snapshots`, found without making any."""
-    spans = build_spans(_bare(described), "deal_id", states=_states(day_states))
-    return spans.where("stage_order IS NOT NULL").agg(F.min("valid_from")).first()[0]
+    return state_spans(_bare(described), day_states).agg(F.min("valid_from")).first()[0]
 
 
 def states_with_owner_record(day_states: DataFrame, lifetimes: DataFrame, deals: DataFrame) -> DataFrame:
