@@ -18,6 +18,11 @@ def percent(share: str) -> str:
     return f"rint(100 * {share} * 10) / 10"
 
 
+def whole(value: str) -> str:
+    """The nearest whole number, with halves going to the even one."""
+    return f"bigint(rint({value}))"
+
+
 def weighted_mean(value: str, weight: str = "weight") -> str:
     """Aggregate: the weighted mean, null where the weights add up to nothing."""
     return f"try_divide(sum({weight} * {value}), sum({weight}))"

@@ -28,6 +28,11 @@ def phrase(template: str, *values: str, if_null: str | None = None) -> str:
     return filled if if_null is None else f"coalesce({filled}, {literal(if_null)})"
 
 
+def clauses(*texts: str) -> str:
+    """The texts that are not null, separated by commas."""
+    return f"concat_ws(', ', {', '.join(texts)})"
+
+
 def counted(number: str, one: str, many: str | None = None) -> str:
     """A number with its noun: '1 day', '3 days'. `many` gives an irregular plural."""
     return phrase("{} {}", number, f"if(abs({number}) = 1, {literal(one)}, {literal(many or one + 's')})")

@@ -19,9 +19,10 @@ from dealwright.functions.crm import (
     SLIPPING_PUSHES,
 )
 from dealwright.functions.dates import days_before
-from dealwright.functions.numbers import percent
+from dealwright.functions.numbers import whole
 from dealwright.functions.sql import exprs, first_match, is_in, literal, mapped, switch
-from dealwright.functions.text import counted, dollars, phrase
+from dealwright.functions.text import clauses, counted, dollars, phrase
+from dealwright.operators.cleaning import STALE_LEAD_DAYS
 from dealwright.operators.deal_scores import has_risk
 from dealwright.operators.joins import lookup, side_by_side
 from dealwright.operators.labels import DEALS
@@ -52,62 +53,104 @@ RANKS = {"rank_overall": [], "rank_for_rep": ["owner_rep_id"]}
 
 TODO_LIST_LENGTH = 5
 
+# The columns that justify an action, as opposed to the facts that decided it.
+JUSTIFICATION = ("reason", "figure")
+
+# From this many percentage points above the model, a rep's hopes keep a deal from counting as going well.
+DOUBT_GAP = 15
+
 
 class Rule(NamedTuple):
-    """An action, SQL for when it applies and SQL for the sentence that justifies it. The first match wins."""
+    """An action, with SQL for when it applies, for the sentence that justifies it and for its leading number.
+
+    The first match wins. A sentence leaves out the facts that are missing.
+    """
 
     action: str
     applies: str
     reason: str
+    figure: str = "NULL"
 
 
-_LEAD_STANDING = phrase("grade {} with a score of {} ({})", "grade", "score", "top_reasons")
+_LEAD_STANDING = phrase("a score of {} and grade {} ({})", whole("score"), "grade", "top_reasons")
 _SILENCE = counted("days_since_response", "day")
-_GAP = "rep_probability_pct - win_probability_pct"
-_BOTH_VIEWS = phrase("the model gives it {}% and the rep {}%", "win_probability_pct", "rep_probability_pct")
+_NO_RESPONSE = phrase("the buyer has not responded in {}", _SILENCE)
+_WIN = "win_probability_pct"
+_QUICK_WIN = "100 * p_won_30d"
+_GAP = f"rep_probability_pct - {_WIN}"
+_IS_DOUBTED = f"{_GAP} >= {DOUBT_GAP}"
+_BOTH_VIEWS = phrase("the model gives it {}% and the rep {}%", whole(_WIN), "rep_probability_pct")
+_WEAKNESS = first_match(
+    [(_IS_DOUBTED, phrase("the rep is {} points above the model", whole(_GAP)))],
+    phrase("a chance of {}% is not safe", whole(_WIN)),
+)
+_TENURE = phrase("became a customer {} ago", counted("customer_days", "day"))
 
 LEAD_RULES = (
-    Rule("retire_lead", "is_stale", "'still open, but without any activity for over 30 days'"),
+    Rule(
+        "retire_lead",
+        "is_stale",
+        literal(f"still open, but without any activity for over {STALE_LEAD_DAYS} days"),
+        literal(STALE_LEAD_DAYS),
+    ),
     Rule(
         "call_today",
         "grade = 'A' AND days_since_response <= 7",
         phrase("{} and quiet for only {}", _LEAD_STANDING, _SILENCE),
+        "score",
     ),
-    Rule("follow_up", "grade IN ('A', 'B')", _LEAD_STANDING),
-    Rule("nurture", "true", phrase("only {}", _LEAD_STANDING)),
+    Rule("follow_up", "grade IN ('A', 'B')", _LEAD_STANDING, "score"),
+    Rule("nurture", "true", phrase("only {}", _LEAD_STANDING), "score"),
 )
 
 # What blocks a deal comes first: one that keeps slipping needs a plan more than it needs a push.
 DEAL_RULES = (
     Rule(
         "close_as_lost",
-        "days_since_response >= 90 OR win_probability_pct < 2",
-        phrase("a {}% chance after {} without a response", "win_probability_pct", _SILENCE),
+        f"days_since_response >= 90 OR {_WIN} < 2",
+        clauses(
+            phrase("{} without a response", _SILENCE),
+            phrase("a chance of {}%", _WIN),
+            phrase("{} to take out of the pipeline", dollars("expected_amount")),
+        ),
+        "days_since_response",
     ),
-    Rule("re_engage", f"days_since_response >= {SILENT_DAYS}", phrase("the buyer has not responded in {}", _SILENCE)),
-    Rule("reset_close_date", "is_close_date_past", phrase("it was meant to close on {}", "expected_close_date")),
+    Rule("re_engage", f"days_since_response >= {SILENT_DAYS}", _NO_RESPONSE, "days_since_response"),
+    Rule("reset_close_date", "is_close_date_past", phrase("its close date of {} has passed", "expected_close_date")),
     Rule(
         "close_plan",
         f"close_date_pushes >= {SLIPPING_PUSHES}",
         phrase("its close date has been changed {}", counted("close_date_pushes", "time")),
+        "close_date_pushes",
+    ),
+    Rule("requalify", f"{_GAP} >= {OPTIMISM_GAP}", phrase("the rep is far more hopeful: {}", _BOTH_VIEWS)),
+    Rule("push_to_close", "p_won_30d >= 0.6", phrase("{}% likely to be won in 30 days", whole(_QUICK_WIN)), _QUICK_WIN),
+    Rule(
+        "unstick",
+        "is_stuck",
+        phrase("{} in {} is unusually long", counted("days_in_stage", "day"), "stage"),
+        "days_in_stage",
     ),
-    Rule("requalify", f"{_GAP} >= {OPTIMISM_GAP}", _BOTH_VIEWS),
-    Rule("push_to_close", "p_won_30d >= 0.6", phrase("{}% likely to be won in 30 days", percent("p_won_30d"))),
-    Rule("unstick", "is_stuck", phrase("{} in {} is unusually long", counted("days_in_stage", "day"), "stage")),
     Rule(
         "follow_up",
         "days_since_activity >= 14",
         phrase("nothing has been logged in {}", counted("days_since_activity", "day")),
+        "days_since_activity",
     ),
-    Rule("decide", "win_probability_pct < 10", phrase("a {}% chance may not repay the effort", "win_probability_pct")),
+    Rule("decide", f"{_WIN} < 10", phrase("a chance of {}% may not repay the effort", whole(_WIN)), _WIN),
     Rule("qualify", is_in("stage", EARLY_STAGES), phrase("it has not got past {}", "stage")),
-    Rule("keep_momentum", f"win_probability_pct >= 50 AND {_GAP} < 15", phrase("going well: {}", _BOTH_VIEWS)),
-    Rule("strengthen", "true", phrase("nothing blocks it, but it is not safe: {}", _BOTH_VIEWS)),
+    Rule("keep_momentum", f"{_WIN} >= 50 AND NOT {_IS_DOUBTED}", phrase("going well: {}", _BOTH_VIEWS)),
+    Rule("strengthen", "true", phrase("nothing blocks it, but {}", _WEAKNESS), f"if({_IS_DOUBTED}, {_GAP}, {_WIN})"),
 )
 
 CUSTOMER_RULES = (
-    Rule("onboarding", "customer_days < 90", phrase("became a customer {} ago", counted("customer_days", "day"))),
-    Rule("pitch_expansion", "true", phrase("has bought for {} and has no open deal", dollars("lifetime_revenue_usd"))),
+    Rule("onboarding", "customer_days < 90", _TENURE, "customer_days"),
+    Rule(
+        "pitch_expansion",
+        "true",
+        clauses(_TENURE, phrase("has bought for {}", dollars("lifetime_revenue_usd")), "'has no open deal'"),
+        "customer_days",
+    ),
 )
 
 
@@ -210,6 +253,7 @@ def _decide(facts: DataFrame, rules: Sequence[Rule], value: str, shown: Sequence
         f"if({is_hygiene}, 'hygiene', 'revenue') AS category",
         f"if({is_hygiene}, 0, {value}) AS value_usd",
         f"{switch('action', {rule.action: rule.reason for rule in rules})} AS reason",
+        f"double({switch('action', {rule.action: rule.figure for rule in rules})}) AS figure",
     )
 
 
@@ -223,7 +267,7 @@ def prioritised(actions: DataFrame, object_type: str, key: str) -> DataFrame:
         "owner_rep_id",
         "action",
         "category",
-        "reason",
+        *JUSTIFICATION,
         "rint(value_usd) AS value_usd",
         f"{urgency} AS urgency",
         f"rint(value_usd * {urgency}) AS priority",
@@ -247,6 +291,12 @@ def ranked(owned: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     return _published(with_ranks(named, _by_importance(), RANKS), as_of)
 
 
+def with_rank_for_rep(owned: DataFrame) -> DataFrame:
+    """Add only the `rank_for_rep` of `ranked`."""
+    numbered = with_ranks(owned, _by_importance(), {"rank_for_rep": RANKS["rank_for_rep"]})
+    return numbered.selectExpr(*owned.columns, _of_revenue_actions("rank_for_rep"))
+
+
 def top_ranked(owned: DataFrame, accounts: DataFrame, as_of: date, size: int) -> DataFrame:
     """The first `size` rows of `ranked`. All that precedes one of them is among them, so no other row is ranked."""
     first = top(owned.where("category = 'revenue'"), _by_importance(), size).selectExpr(
@@ -260,6 +310,10 @@ def _by_importance() -> Order:
     return [revenue_first, F.desc("priority"), F.expr(mapped("object_type", OBJECT_ORDER)), "object_id"]
 
 
+def _of_revenue_actions(rank: str) -> str:
+    return f"if(category = 'revenue', bigint({rank}), NULL) AS {rank}"
+
+
 def _published(ranked_actions: DataFrame, as_of: date) -> DataFrame:
     return ranked_actions.selectExpr(
         f"{literal(as_of)} AS as_of_date",
@@ -276,7 +330,7 @@ def _published(ranked_actions: DataFrame, as_of: date) -> DataFrame:
         "value_usd",
         "urgency",
         "priority",
-        *(f"if(category = 'revenue', bigint({rank}), NULL) AS {rank}" for rank in RANKS),
+        *map(_of_revenue_actions, RANKS),
     )
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from dealwright.functions.crm import DAYS_WITHOUT_RESPONSE
+from dealwright.functions.numbers import whole
 from dealwright.functions.sql import first_match, mapped
-from dealwright.functions.text import counted, dollars, phrase
+from dealwright.functions.text import clauses, counted, dollars, phrase, split_list
+from dealwright.operators.deal_scores import RISKS
 
 ACTION_TITLES = {
     "call_today": "Phone this lead today",
@@ -29,29 +31,42 @@ ACTION_TITLES = {
 # A rep and the model agree if they are fewer percentage points apart than this.
 AGREEMENT_POINTS = 10
 
-_GAP = "int(bround(rep_probability_pct - win_probability_pct))"
+# Beyond these limits, a flag says only "at least".
+MOST_MOVES_SHOWN = 10
+MOST_SILENT_DAYS_SHOWN = 120
+
+_TITLE = f"{mapped('action', ACTION_TITLES)} AS action_title"
+_MODEL_VIEW = whole("win_probability_pct")
+_GAP = f"rep_probability_pct - {_MODEL_VIEW}"
 _POINTS = counted(f"abs({_GAP})", "point")
 
-RISK_DETAILS = {
+RISK_FIGURES = (
+    f"if(is_slipping, least(close_date_pushes, {MOST_MOVES_SHOWN}), NULL) AS times_moved",
+    f"if(is_silent, least({DAYS_WITHOUT_RESPONSE}, {MOST_SILENT_DAYS_SHOWN}), NULL) AS silent_days",
+    "if(is_stuck, days_in_stage, NULL) AS stuck_days",
+)
+
+
+def _up_to(limit: int, number: str, noun: str) -> str:
+    return phrase("{}{}", f"if({number} = {limit}, 'at least ', '')", counted(number, noun))
+
+
+RISK_TEXTS = {
     "overdue": phrase("the close date passed {} ago", counted("-days_to_expected_close", "day")),
-    "slipping": phrase("the close date has moved {}", counted("close_date_pushes", "time")),
-    "silent": phrase("nothing heard from the buyer in {}", counted(DAYS_WITHOUT_RESPONSE, "day")),
-    "stuck": phrase(
-        "{} in {}, where won deals rarely need over {}",
-        counted("days_in_stage", "day"),
-        "stage",
-        "floor(stuck_after_days)",
-    ),
+    "slipping": phrase("the close date has moved {}", _up_to(MOST_MOVES_SHOWN, "times_moved", "time")),
+    "silent": phrase("nothing heard from the buyer in {}", _up_to(MOST_SILENT_DAYS_SHOWN, "silent_days", "day")),
+    "stuck": phrase("{} in {}, longer than won deals usually need", counted("stuck_days", "day"), "stage"),
     "optimistic": phrase("the rep is {} above the model", _POINTS),
 }
 
 
-def deal_explanations(flagged: DataFrame, actions: DataFrame, deals: DataFrame) -> DataFrame:
-    """Per flagged snapshot: its risks with their figures, its action's title and reason, and both probabilities."""
-    of_deals = actions.where("object_type = 'deal'").selectExpr(
-        "object_id AS deal_id", "owner_name", "action", "reason", "priority"
-    )
-    risks = ", ".join(f"if(is_{risk}, {detail}, NULL)" for risk, detail in RISK_DETAILS.items())
+def deal_explanations(flagged: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per flagged snapshot: both probabilities, its risks with their figures, and its action's title and reason.
+
+    `risk_texts` words the `risk_flags` in their order. A risk's figure is null unless its flag holds.
+    """
+    of_deals = actions.where("object_type = 'deal'").selectExpr("object_id AS deal_id", "action", "reason")
+    texts = ", ".join(f"if(is_{risk}, {RISK_TEXTS[risk]}, NULL)" for risk in RISKS)
     comparison = first_match(
         [
             (f"abs({_GAP}) < {AGREEMENT_POINTS}", "'they roughly agree'"),
@@ -59,24 +74,44 @@ def deal_explanations(flagged: DataFrame, actions: DataFrame, deals: DataFrame)
         ],
         phrase("the rep is {} more cautious", _POINTS),
     )
-    views = ("rep_probability_pct", f"rep_probability_pct - {_GAP}", comparison)
+    both_views = phrase("The rep says {}% and the model {}%: {}.", "rep_probability_pct", _MODEL_VIEW, comparison)
     return (
-        flagged.join(of_deals, "deal_id")
-        .join(deals.select("deal_id", "deal_name"), "deal_id")
+        flagged.selectExpr("*", *RISK_FIGURES)
+        .join(of_deals, "deal_id")
         .selectExpr(
             "deal_id",
-            "deal_name",
-            "owner_name",
             "stage",
-            "priority",
-            f"array_compact(array({risks})) AS risks",
-            f"{mapped('action', ACTION_TITLES)} AS action_title",
-            "reason AS action_reason",
-            f"{phrase('The rep says {}% and the model {}%: {}.', *views)} AS rep_vs_model",
+            "rep_probability_pct",
+            "win_probability_pct",
+            f"{both_views} AS rep_vs_model",
+            f"{split_list('risk_flags')} AS risk_flags",
+            "times_moved",
+            "silent_days",
+            "stuck_days",
+            f"array_compact(array({texts})) AS risk_texts",
+            "action",
+            _TITLE,
+            "reason",
         )
     )
 
 
+def action_explanations(ranked_actions: DataFrame, customer_segments: DataFrame) -> DataFrame:
+    """Each action with its title, its leading number and its reason, which for a pitch also names the segment."""
+    pitches = customer_segments.selectExpr("account_id AS object_id", "'pitch_expansion' AS action", "segment_name")
+    return ranked_actions.join(pitches, ["object_id", "action"], "left").selectExpr(
+        "object_type",
+        "object_id",
+        "owner_rep_id",
+        "owner_is_active",
+        "rank_for_rep",
+        "action",
+        _TITLE,
+        "figure",
+        f"{clauses(phrase('in the segment {}', 'segment_name'), 'reason')} AS reason",
+    )
+
+
 def agenda(ranked_actions: DataFrame) -> DataFrame:
     """Each revenue action with its title, and as one line of text."""
     company = "coalesce(account_name, 'unknown company')"
@@ -87,6 +122,6 @@ def agenda(ranked_actions: DataFrame) -> DataFrame:
         "rank_for_rep",
         "object_type",
         "object_id",
-        f"{mapped('action', ACTION_TITLES)} AS action_title",
+        _TITLE,
         f"{line} AS line",
     )

@@ -38,9 +38,9 @@ def deal_priorities(analysis: Analysis) -> DataFrame:
     return actions.with_owner(actions.prioritised(deal_actions(analysis), "deal", "deal_id"), base.clean_reps(analysis))
 
 
-@derived(stored_in="next_best_actions")
-def owned_actions(analysis: Analysis) -> DataFrame:
-    """All actions with priority and owner."""
+@derived()
+def justified_actions(analysis: Analysis) -> DataFrame:
+    """All actions with priority and owner, and with the leading number of each reason, which is not published."""
     of_leads, of_deals, of_customers = analysis.together(lead_actions, deal_actions, customer_actions)
     combined = union_all(
         [
@@ -52,6 +52,12 @@ def owned_actions(analysis: Analysis) -> DataFrame:
     return actions.with_owner(combined, base.clean_reps(analysis))
 
 
+@derived(stored_in="next_best_actions")
+def owned_actions(analysis: Analysis) -> DataFrame:
+    """All actions with priority and owner."""
+    return justified_actions(analysis).drop("figure")
+
+
 @derived(stored_in="next_best_actions")
 def ranked_actions(analysis: Analysis) -> DataFrame:
     """All actions, ranked overall and per rep."""

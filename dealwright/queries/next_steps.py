@@ -15,12 +15,12 @@ def action_value_benchmarks(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def lead_actions(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each open lead's action, its value and the facts that decided it."""
-    return recommendations.lead_actions(Analysis.of(spark, export_dir)).drop("reason")
+    return recommendations.lead_actions(Analysis.of(spark, export_dir)).drop(*actions.JUSTIFICATION)
 
 
 def deal_actions(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each open deal's action, its value and the facts that decided it."""
-    return recommendations.deal_actions(Analysis.of(spark, export_dir)).drop("reason")
+    return recommendations.deal_actions(Analysis.of(spark, export_dir)).drop(*actions.JUSTIFICATION)
 
 
 def customer_actions(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -28,15 +28,20 @@ def customer_actions(spark: SparkSession, export_dir: str) -> DataFrame:
     analysis = Analysis.of(spark, export_dir)
     customers, benchmarks = analysis.together(segments.customer_accounts, recommendations.benchmarks)
     open_deals = base.deal_days_on(analysis, base.export_day(analysis))
-    return actions.customer_actions(customers, open_deals, benchmarks).drop("reason")
+    return actions.customer_actions(customers, open_deals, benchmarks).drop(*actions.JUSTIFICATION)
 
 
 def deal_explanations(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each open deal in words: its risks with their figures, what to do and why, and the rep against the model."""
     analysis = Analysis.of(spark, export_dir)
-    return explanations.deal_explanations(
-        *analysis.together(deals.flagged, recommendations.deal_priorities, base.tidy_deals)
-    )
+    return explanations.deal_explanations(*analysis.together(deals.flagged, recommendations.deal_priorities))
+
+
+def action_explanations(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every action on a lead, deal or customer with a readable title, and a reason that states the facts behind it."""
+    analysis = Analysis.of(spark, export_dir)
+    justified, customers = analysis.together(recommendations.justified_actions, segments.customer_segments)
+    return explanations.action_explanations(actions.with_rank_for_rep(justified), customers)
 
 
 def action_agenda(spark: SparkSession, export_dir: str) -> DataFrame:

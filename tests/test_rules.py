@@ -1,5 +1,7 @@
 """The rule tables at their boundaries."""
 
+import re
+
 import pytest
 
 from dealwright.operators import actions, customers, forecast, lead_scores
@@ -18,6 +20,7 @@ HEALTHY_DEAL = {
     "age bigint": 10,
     "overdue boolean": False,
     "pushes bigint": 0,
+    "amount double": 1000.0,
 }
 
 DEAL_CASES = [
@@ -40,10 +43,28 @@ DEAL_CASES = [
     ({"win": 49.9}, "strengthen"),
 ]
 
+# A deal, the figure of its action, and the numbers that the reason shows.
+REASON_CASES = [
+    ({"response": 95, "win": 12.5, "amount": 1234.5}, 95, ["95", "12.5", "1,234"]),
+    ({"win": 1.0, "amount": None}, 1, ["1", "1.0"]),
+    ({"response": 30}, 30, ["30"]),
+    ({"pushes": 14}, 14, ["14"]),
+    ({"rep": 90, "win": 20.5}, None, ["20", "90"]),
+    ({"win": 70.0, "soon": 0.625}, 62.5, ["62", "30"]),
+    ({"flags": "stuck", "age": 44}, 44, ["44"]),
+    ({"activity": 17}, 17, ["17"]),
+    ({"win": 7.5, "rep": 5}, 7.5, ["8"]),
+    ({"stage": "Qualified"}, None, []),
+    ({"win": 43.5}, 16.5, ["16"]),
+    ({"win": 45.5}, 45.5, ["46"]),
+]
 
-def test_the_first_matching_deal_rule_wins(spark):
-    defaults = {column.split()[0]: value for column, value in HEALTHY_DEAL.items()}
-    cases = [defaults | changes for changes, _ in DEAL_CASES]
+
+def healthy_but(changes: dict) -> dict:
+    return {column.split()[0]: value for column, value in HEALTHY_DEAL.items()} | changes
+
+
+def decide(spark, cases: list[dict]) -> list:
     deals = small_table(
         spark, [(*case.values(), n) for n, case in enumerate(cases)], ", ".join([*HEALTHY_DEAL, "deal_id int"])
     )
@@ -64,10 +85,14 @@ def test_the_first_matching_deal_rule_wins(spark):
         "pushes AS close_date_pushes",
     )
     outlook = deals.selectExpr(
-        "deal_id", "stack(2, 30, soon, 1D, 90, 1D, 1000D) AS (horizon_days, p_won, expected_amount)"
+        "deal_id", "stack(2, 30, soon, 1D, 90, 1D, amount) AS (horizon_days, p_won, expected_amount)"
     )
-    decided = actions.deal_actions(flagged, snapshots, outlook).orderBy("deal_id").collect()
+    return actions.deal_actions(flagged, snapshots, outlook).orderBy("deal_id").collect()
+
 
+def test_the_first_matching_deal_rule_wins(spark):
+    cases = [healthy_but(changes) for changes, _ in DEAL_CASES]
+    decided = decide(spark, cases)
     assert [row.action for row in decided] == [action for _, action in DEAL_CASES]
     for row, case in zip(decided, cases, strict=True):
         expected = ("hygiene", 0) if row.action == "close_as_lost" else ("revenue", pytest.approx(10 * case["win"]))
@@ -75,6 +100,12 @@ def test_the_first_matching_deal_rule_wins(spark):
         assert row.reason
 
 
+def test_a_reason_rounds_its_numbers_to_even_and_leaves_out_missing_ones(spark):
+    decided = decide(spark, [healthy_but(changes) for changes, *_ in REASON_CASES])
+    shown = [(row.figure, re.findall(r"\d+(?:[.,]\d+)*", row.reason)) for row in decided]
+    assert shown == [case[1:] for case in REASON_CASES]
+
+
 def test_every_action_is_either_hygiene_or_has_an_urgency():
     named = {rule.action for rule in actions.LEAD_RULES + actions.DEAL_RULES + actions.CUSTOMER_RULES}
     assert sorted(named) == sorted([*actions.URGENCY, *actions.HYGIENE_ACTIONS])
@@ -85,7 +116,7 @@ def test_priority_comes_from_the_unrounded_value_and_halves_go_to_even(spark):
         spark,
         [(1, "call_today", 0.4), (2, "follow_up", 2.5), (3, "nurture", 7.0)],
         "id int, action string, value_usd double",
-    ).selectExpr("*", "1 AS account_id", "1 AS owner_rep_id", "'revenue' AS category", "'' AS reason")
+    ).selectExpr("*", "1 AS account_id", "1 AS owner_rep_id", "'revenue' AS category", "'' AS reason", "0D AS figure")
     result = actions.prioritised(rows, "lead", "id")
     assert rows_of(result, "object_id", "value_usd", "priority") == [(1, 0.0, 1.0), (2, 2.0, 2.0), (3, 7.0, 4.0)]
 

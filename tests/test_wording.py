@@ -66,23 +66,37 @@ def test_every_action_has_a_title():
 
 def test_explanations_give_the_figures_behind_flags_and_action(spark):
     never_answered = {"win_probability_pct": "80D", "days_since_buyer_response": "NULL"}
-    flagged, planned = deals_like(spark, {}, TROUBLE, never_answered)
-    explained = explanations.deal_explanations(flagged.drop("deal_name", "owner_name"), planned, flagged)
+    explained = explanations.deal_explanations(*deals_like(spark, {}, TROUBLE, never_answered))
     calm, troubled, underrated = sorted(explained.collect())
-    assert (calm.risks, calm.rep_vs_model) == ([], "The rep says 50% and the model 48%: they roughly agree.")
-    assert troubled.risks == [
+    assert (calm.risk_texts, calm.rep_vs_model) == ([], "The rep says 50% and the model 48%: they roughly agree.")
+    assert (calm.risk_flags, calm.times_moved, calm.silent_days, calm.stuck_days) == ([], None, None, None)
+    assert troubled.risk_flags == ["overdue", "slipping", "silent", "stuck", "optimistic"]
+    assert (troubled.times_moved, troubled.silent_days, troubled.stuck_days) == (3, 25, 41)
+    assert troubled.risk_texts == [
         "the close date passed 1 day ago",
         "the close date has moved 3 times",
         "nothing heard from the buyer in 25 days",
-        "41 days in Demo, where won deals rarely need over 30",
+        "41 days in Demo, longer than won deals usually need",
         "the rep is 38 points above the model",
     ]
-    assert (troubled.action_title, troubled.action_reason) == ("Get back in touch with the buyer", "it is not safe")
+    assert (troubled.action_title, troubled.reason) == ("Get back in touch with the buyer", "it is not safe")
     assert troubled.rep_vs_model == "The rep says 50% and the model 12%: the rep is 38 points more hopeful."
-    assert underrated.risks == ["nothing heard from the buyer in 60 days"]
+    assert underrated.risk_texts == ["nothing heard from the buyer in 60 days"]
     assert underrated.rep_vs_model.endswith("the rep is 30 points more cautious.")
 
 
+def test_explanations_limit_large_figures_and_round_the_model_to_even(spark):
+    extreme = {"close_date_pushes": "14", "days_since_buyer_response": "300"}
+    halfway = {"probability_pct": "45", "win_probability_pct": "46.5D"}
+    row = explanations.deal_explanations(*deals_like(spark, extreme | halfway)).first()
+    assert (row.times_moved, row.silent_days) == (10, 120)
+    assert row.risk_texts == [
+        "the close date has moved at least 10 times",
+        "nothing heard from the buyer in at least 120 days",
+    ]
+    assert row.rep_vs_model.startswith("The rep says 45% and the model 46%")
+
+
 def test_template_sentences_hold_the_deals_own_facts(spark):
     calm, troubled = sorted(TemplateWriter().write(requests_for(spark, {}, TROUBLE)).collect())
     assert calm.situation == "The deal is in Demo, worth $12,500, with a 48% chance to be won."
