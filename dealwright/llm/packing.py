@@ -3,7 +3,7 @@
 A document is cut into as many pieces of the longest length as fit, and the rest by the binary digits of its
 length, longest first: 5,000 tokens become 2048 + 2048 + 512 + 256 + 128 + 8. Each piece is a sequence of its own,
 and sequences of one length form a bucket. A batch drawn from a bucket needs no padding, and no sequence crosses
-from one document into the next. Tokens are never shuffled: each task writes its part of every bucket.
+from one document into the next. Packing shuffles no tokens: each task writes its part of every bucket.
 """
 
 from functools import partial
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dealwright.llm.arrays import binaries, bounds_of
 from dealwright.llm.tasks import Batches, map_batches, text_chunks, text_or_empty
 from dealwright.llm.tokenizing import DocumentEncoder
+from dealwright.sources.scratch import materialize
 
 PIECE_SCHEMA = "shard int, ordinal long, doc_id long, start long, doc_tokens long, ids binary, length long"
 WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 << 20)}
@@ -46,13 +47,13 @@ def read_sequences(spark: SparkSession, path: str) -> DataFrame:
     reads the ids of that bucket only.
     """
     pieces = spark.read.schema(PIECE_SCHEMA).parquet(path)
-    # One row per writing task and bucket, however many sequences there are.
-    firsts = (
+    # One row per writing task and bucket. Written out, its size is known, and Spark broadcasts it only if it fits.
+    firsts = materialize(
         pieces.groupBy("length", "shard")
         .count()
         .selectExpr("length", "shard", "sum(count) OVER (ORDER BY length DESC, shard) - count AS first_id")
     )
-    return pieces.join(F.broadcast(firsts), ["length", "shard"]).selectExpr(
+    return pieces.join(firsts, ["length", "shard"]).selectExpr(
         "first_id + ordinal AS sequence_id", "length", "doc_id", "start", "doc_tokens", "ids"
     )
 

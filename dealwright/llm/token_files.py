@@ -87,9 +87,9 @@ class TokenFiles:
         return map_batches(segments, partial(_decode_range, first, stop), "start long, ids binary")
 
     def _placed(self) -> DataFrame:
-        """Segments with their `start` in the stream. There is one shard per writing task, which bounds the table."""
+        """Segments with their `start` in the stream. Spark broadcasts the table of shards only if it fits."""
         shards = self.spark.read.schema(SHARD_SCHEMA).parquet(f"{self.path}/shards")
-        return self.segments().join(F.broadcast(shards), "shard").withColumn("start", F.expr("shard_start + offset"))
+        return self.segments().join(shards, "shard").withColumn("start", F.expr("shard_start + offset"))
 
 
 def _encode_shard(encoder: DocumentEncoder, percentile: float, batches: Batches) -> Batches:

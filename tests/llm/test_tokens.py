@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from dealwright.llm import pfor, queries, token_files, words
-from dealwright.llm.packing import binary_pieces, pack_documents
+from dealwright.llm.packing import binary_pieces, pack_documents, read_sequences
 from dealwright.llm.token_files import write_token_files
 from dealwright.llm.tokenizing import DocumentEncoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, plain_ids, prose, read_rows, table
@@ -143,6 +143,20 @@ def test_every_id_lies_in_exactly_one_full_sequence(spark, odd_rows, tmp_path):
     assert placed == Counter((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))
 
 
+def test_files_are_read_alike_when_their_index_is_too_large_to_broadcast(spark, odd_rows, tmp_path, configure, capsys):
+    documents, packed = table(spark, odd_rows), str(tmp_path / "packed")
+    stored = write_token_files(documents, str(tmp_path / "tokens"), encoder(WORD_BPE, 1))
+    pack_documents(documents, packed, encoder(WORD_BPE, 1))
+    results = []
+    for threshold, broadcasts in (("10m", True), ("1b", False)):
+        configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        for rows in (stored.documents(), read_sequences(spark, packed)):
+            rows.explain()
+            assert ("Broadcast" in capsys.readouterr().out) == broadcasts
+            results.append(rows_of(rows))
+    assert results[:2] == results[2:]
+
+
 def test_sequences_of_the_sample_corpus(spark, sample_corpus):
     ids = {row["doc_id"]: plain_ids(WORD_BPE, row["text"], 1) for row in read_rows(sample_corpus, "documents")}
     covered = defaultdict(int)
