@@ -7,7 +7,18 @@ import pytest
 from dealwright.operators import change_log, contacts, deal_snapshots
 from dealwright.operators.joins import lookup
 from dealwright.operators.ordering import with_ranks
-from dealwright.queries import briefing, checks, cleaning, deal_model, history, lead_model, next_steps, overview
+from dealwright.queries import (
+    briefing,
+    checks,
+    cleaning,
+    deal_model,
+    history,
+    lead_model,
+    movement,
+    next_steps,
+    overview,
+)
+from tests.support.exports import TODAY
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,6 +79,19 @@ def test_a_busy_deals_log_is_spread_despite_one_far_out_id(spark, configure):
     assert largest_share(change_log.in_blocks(log)) < 0.1
 
 
+def test_the_stays_of_a_deal_that_keeps_flipping_are_found_by_many_tasks(spark, configure):
+    configure(AS_IF_LARGE)
+    log = spark.range(9000).selectExpr(
+        "id AS history_id",
+        "if(id % 3 = 0, 0, id) AS deal_id",
+        "TIMESTAMP_NTZ'2025-01-01' AS changed_at",
+        "string(id % 2) AS to_stage",
+    )
+    stays = change_log.stays(log, TODAY)
+    assert largest_share(stays) < 0.1
+    assert stays.where("stage != next_stage").count() == 2999
+
+
 def test_a_busy_reps_deals_meet_the_record_in_many_tasks(spark, configure):
     configure(AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"})
     deals = spark.range(9000).selectExpr(
@@ -129,6 +153,12 @@ def test_a_question_about_a_few_days_makes_only_those(spark, sample_export, plan
     assert "explode(sequence(0" not in plan
 
 
+def test_the_value_bridge_makes_no_days_and_reads_the_log_once(spark, sample_export, plan_of):
+    plan = plan_of(movement.open_value_bridge(spark, sample_export))
+    assert "snapshot_date" not in plan
+    assert plan.count("deal_stage_history.parquet") == 1
+
+
 def test_queries_read_only_what_they_need(spark, sample_export, plan_of):
     assert "activities.parquet" not in plan_of(history.month_end_open_deals(spark, sample_export))
     bookings = plan_of(overview.monthly_bookings(spark, sample_export))

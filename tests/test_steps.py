@@ -8,11 +8,12 @@ import pandas as pd
 import pytest
 
 from dealwright.models.selection import BASELINE, BOOSTING, LOGISTIC
-from dealwright.queries import deal_model, lead_model, steps
+from dealwright.queries import deal_model, forecasting, lead_model, steps
 from dealwright.sources.metrics import load_metrics
 from dealwright.sources.warehouse import Warehouse
 from tests.support import brute_force
-from tests.support.exports import TODAY, day
+from tests.support.compare import assert_same_rows
+from tests.support.exports import TODAY, awkward_tables, day, write_export
 from tests.support.textbook import Textbook
 
 
@@ -103,6 +104,34 @@ def test_revenue_forecast(spark, awkward_export, forecasts):
     assert {row.horizon_days: row.forecast_usd for row in rows} == pytest.approx(forecasts, rel=1e-4)
 
 
+def test_later_outcomes_change_no_earlier_forecast(spark, ask, tmp_path):
+    def by_day(backtest) -> pd.DataFrame:
+        return backtest.drop("window_end").toPandas().set_index(["forecast_date", "horizon_days"]).sort_index()
+
+    real = by_day(ask(forecasting.forecast_backtest))
+    cutoff = real.index[len(real) // 2][0]
+    tables = awkward_tables()
+    for deal in tables["deals"]:
+        if deal.get("closed_at") and deal["closed_at"].date() > cutoff:
+            deal["is_won"] = not deal.get("is_won")
+    flipped = by_day(forecasting.forecast_backtest(spark, write_export(tmp_path, **tables)))
+
+    earlier, expected = (rows.loc[:cutoff].drop(columns="actual_usd").to_numpy() for rows in (flipped, real))
+    assert earlier == pytest.approx(expected, rel=1e-12)
+    assert flipped.open_deals_usd.tolist() != pytest.approx(real.open_deals_usd.tolist())
+
+
+def test_the_transform_step_writes_and_counts_the_right_tables(spark, awkward_export, plain, tmp_path):
+    manifest = steps.transform_export(spark, awkward_export, str(tmp_path)).collect()
+    failed = plain.run("FROM data_checks_gate WHERE NOT passed", "data_checks_gate").num_rows
+    assert failed > 0
+    assert len({row.table_name for row in manifest}) == len(manifest) == 11
+    for row in manifest:
+        expected = plain.result(row.table_name)
+        assert (row.row_count, row.failed_checks) == (expected.num_rows, failed)
+        assert_same_rows(Warehouse(spark, str(tmp_path)).read(row.table_name), expected)
+
+
 def test_the_ten_members_of_the_dashboard(spark, awkward_export, plain, textbooks, forecasts):
     rows = steps.dashboard_export(spark, awkward_export).collect()
     members = {row.section: json.loads(row.content) for row in rows}
