@@ -5,11 +5,16 @@ the last return some of those rows with their columns unchanged, extra columns i
 table into an empty one. Texts are always judged whole.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.llm import decontamination, language, queries, simhash, toxicity
 from dealwright.llm.corpus import read_table
-from dealwright.sources.scratch import scratch_folder, scratch_scope
+from dealwright.llm.stages import run_stages
+from dealwright.session import build_session
+from dealwright.sources.scratch import scratch_folder
 
 REJECT_TOXIC_FROM = 0.5
 
@@ -49,12 +54,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_folder(spark, name)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written to shared storage and read again.
+
+    Results in an `output_dir` outlast the application, and a further run with it goes on after the finished stages.
+    """
+    results = run_stages(spark, STAGES, sf_dir, output_dir or scratch_folder(spark, "pipeline"))
+    return spark.read.parquet(results[-1].path)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage wrote and where."""
+    parser = ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results; stages that finished there are not repeated")
+    arguments = parser.parse_args(argv)
+    for result in run_stages(build_session(), STAGES, arguments.corpus, arguments.output):
+        print(f"{result.stage:<16} {result.rows:>14,} rows  {result.path}")
+
+
+if __name__ == "__main__":
+    main()
