@@ -1,6 +1,6 @@
-"""Allowing and blocking URLs by rules, and by the character language models that those rules teach.
+"""Allowing and blocking URLs by rules, and by character language models that those rules and labelled URLs teach.
 
-The URLs that rules allow and block train one variable-order Markov model each: probabilities are interpolated from
+The allowed and the blocked URLs train one variable-order Markov model each: probabilities are interpolated from
 the longest context down by Witten-Bell smoothing, and a context that a model has hardly seen is left out of it. A
 URL without a rule is judged by the difference of its log-likelihoods per character, which URLs held out of the
 counts calibrate to a probability.
@@ -69,19 +69,28 @@ class Model:
     hot_grams: int = 100_000
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: Model = Model()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], model: Model = Model(), examples: DataFrame | None = None
+) -> DataFrame:
     """Per row of `pages` (page_id, url): page_id, host, path, rule, verdict, log_ratio and block_probability.
 
     The host follows the first `://` up to `/`, `?` or `#` and is lower-cased from A to Z; the path runs on to `?` or
     `#`. A null URL or one without `://` has both empty and is judged like any other. The longest rule that fits
-    decides, of equally long ones the first; without one, `rule` is null and the models decide. If the rules have not
-    given both models a URL, the probability is null and such URLs are allowed. A URL counts once in the models, and
+    decides, of equally long ones the first; without one, `rule` is null and the models decide. If either model has
+    not been given a URL, the probability is null and such URLs are allowed. A URL counts once in the models, and
     whole, however often it is repeated. Other columns are ignored, and an empty table gives no rows.
+
+    The models learn from the pages that a rule decides and from all `examples` (url, verdict), such as reviewed lists.
+    A URL that is given both verdicts teaches the block model, and an example with neither teaches nothing.
     """
-    ruled = with_rules(pages, rules).withColumn("address", F.concat("host", "path"))
-    keyed = ruled.withColumn("key", F.unhex(F.md5("address")))
+    address, key = F.concat("host", "path"), F.unhex(F.md5("address"))
+    keyed = with_rules(pages, rules).withColumn("address", address).withColumn("key", key)
+    known = keyed.select("address", "verdict")
+    if examples is not None:
+        listed = examples.where(F.col("verdict").isin(*VERDICTS)).select(*_host_and_path(), "verdict")
+        known = known.union(listed.select(address, "verdict"))
     held_out = F.pmod(F.xxhash64("address"), F.lit(CALIBRATION_EVERY)) == 0
-    addresses = materialize(keyed.select("key", "address", "verdict", held_out.alias("held_out")).distinct())
+    addresses = materialize(_one_verdict_each(known).withColumns({"key": key, "held_out": held_out}))
 
     uses = _gram_uses(addresses, model.order)
     taught = (f"count_if(verdict = '{verdict}' AND NOT held_out) AS {verdict}" for verdict in VERDICTS)
@@ -99,19 +108,28 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: Model = Model())
 
 def with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """page_id, host, path, and the name and verdict of the longest rule that fits, or nulls."""
-    url = F.coalesce("url", F.lit(""))
-    host = F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
     outcomes = (
         F.when(rule.fits(), F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")))
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     )
     return (
-        pages.select("page_id", host.alias("host"), F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"))
+        pages.select("page_id", *_host_and_path())
         .withColumn("outcome", F.coalesce(*outcomes, F.lit(None).cast("struct<rule: string, verdict: string>")))
         .select("page_id", "host", "path", "outcome.*")
     )
 
 
+def _host_and_path() -> tuple[Column, Column]:
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, group) for group in (1, 2))
+    return F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")
+
+
+def _one_verdict_each(addresses: DataFrame) -> DataFrame:
+    """Each address once. Blocking outweighs allowing, and either outweighs no verdict."""
+    is_blocked = F.max(F.col("verdict") == BLOCK)
+    return addresses.groupBy("address").agg(F.when(is_blocked, BLOCK).when(~is_blocked, ALLOW).alias("verdict"))
+
+
 def _gram_uses(addresses: DataFrame, order: int) -> DataFrame:
     """A row per character of each address and for its end, with the n-gram that ends there."""
     marked = F.concat(F.lit(START_MARK * (order - 1)), "address", F.lit(END_MARK))

@@ -86,6 +86,19 @@ def test_the_models_equal_plain_ones_and_judge_hosts_without_a_rule(spark, sprea
             assert row.verdict in (ALLOW, BLOCK)
 
 
+def test_labelled_lists_teach_the_models_but_overrule_no_rule(spark):
+    examples = [
+        (f"http://listed.example/{word}/{number}", verdict)
+        for word, verdict in (("library", ALLOW), ("casino", BLOCK), ("library-hours", "unsure"))
+        for number in range(40)
+    ]
+    examples += [(None, None), ("http://good.example/casino", BLOCK)]
+    urls = ["http://new.example/library/77", "http://new.example/casino/77", "http://good.example/casino"]
+    listed = table(spark, examples, "url string, verdict string", clashing="host path address")
+    judged = judge_urls(table(spark, list(enumerate(urls)), PAGES), RULES, examples=listed)
+    assert sorted(judged.select("page_id", "verdict").collect()) == [(0, ALLOW), (1, BLOCK), (2, ALLOW)]
+
+
 def test_without_examples_of_both_verdicts_only_rules_block(spark):
     pages = table(spark, [(1, "http://bad.example/a"), (2, "http://bad.example.net/a")], PAGES)
     judged = judge_urls(pages, RULES).select("page_id", "verdict", "block_probability")
