@@ -159,12 +159,13 @@ def states_with_owner_record(day_states: DataFrame, lifetimes: DataFrame, deals:
     )
 
 
-def with_owner_record(snapshots: DataFrame, deals: DataFrame, as_of: date) -> DataFrame:
-    """Add to finished snapshots how many deals the day's owner had closed and won by then, and the win rate."""
-    records = _rep_records(deals).withColumnRenamed("closed_date", "snapshot_date")
-    last_day = deals.selectExpr(f"greatest(max(closed_date), {literal(as_of)})").scalar()
-    with_record = as_of_join(snapshots, records, "owner_rep_id", "snapshot_date", last_day)
-    return with_record.fillna(dict.fromkeys(_RECORD, 0)).selectExpr("*", _WIN_RATE)
+def with_owner_record(snapshots: DataFrame, recorded_states: DataFrame) -> DataFrame:
+    """Add to finished snapshots the record from `states_with_owner_record`, and the win rate.
+
+    The days meet the record by deal and not by rep, so a busy rep's days are spread like any others.
+    """
+    records = recorded_states.selectExpr("deal_id", "change_date AS snapshot_date", *_RECORD)
+    return as_of_join(snapshots, records, "deal_id", "snapshot_date").selectExpr("*", _WIN_RATE)
 
 
 def month_ends(as_of: date) -> str:

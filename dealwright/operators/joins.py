@@ -7,11 +7,9 @@ shuffles both sides otherwise.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-AS_OF_BUCKET_DAYS = 16
-
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose key may be hot, to a `dimension` with one row per key. A null key matches a null key.
@@ -27,25 +25,20 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return rows.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, last_day: Column) -> DataFrame:
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
     """Give each row the columns of its key's latest version dated on or before it, or nulls if there is none.
 
-    Both sides have `key` and `day`; `versions` has at most one row per pair, and no row is dated after
-    `last_day`. Rows meet versions by key and calendar bucket. That spreads a hot key over the buckets and
-    leaves each row at most one candidate per day of its bucket.
+    Both sides have at most one row per `key` and `day`, so the calendar bounds the work on any key. The result is
+    partitioned by `key`, and further windows over it need no shuffle.
     """
-    next_version = F.expr(f"lead({day}) OVER (PARTITION BY {key} ORDER BY {day})")
-    bucketed = (
-        versions.withColumn("_until", F.coalesce(F.date_sub(next_version, 1), F.greatest(day, last_day)))
-        .withColumnsRenamed({key: "_key", day: "_since"})
-        .selectExpr("*", f"explode(sequence({_bucket('_since')}, {_bucket('_until')})) AS _bucket")
+    packed = versions.selectExpr(key, day, f"struct(* EXCEPT ({key}, {day})) AS _version")
+    versions_first = f"PARTITION BY {key} ORDER BY {day}, _version IS NULL ROWS UNBOUNDED PRECEDING"
+    return (
+        union_all([rows, packed])
+        .selectExpr("*", f"last(_version, true) OVER ({versions_first}) AS _in_force")
+        .where("_version IS NULL")
+        .select(*rows.columns, "_in_force.*")
     )
-    in_force = F.expr(f"{key} = _key AND {_bucket(day)} = _bucket AND {day} >= _since AND {day} <= _until")
-    return rows.join(bucketed, in_force, "left").drop("_key", "_bucket", "_since", "_until")
-
-
-def _bucket(day: str) -> str:
-    return f"unix_date({day}) DIV {AS_OF_BUCKET_DAYS}"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

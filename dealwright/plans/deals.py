@@ -18,8 +18,7 @@ def recorded_snapshots(analysis: Analysis) -> DataFrame:
     Unless they are stored already, the record joins the deals' states before any day is made.
     """
     if "deal_daily_snapshots" in analysis.stored:
-        stored = base.deal_daily_snapshots(analysis)
-        return deal_snapshots.with_owner_record(stored, base.tidy_deals(analysis), analysis.as_of)
+        return deal_snapshots.with_owner_record(base.deal_daily_snapshots(analysis), base.recorded_day_states(analysis))
     facts = base.activity_facts(analysis, "deal_id")
     return deal_snapshots.daily_snapshots(base.described_deals(analysis), base.recorded_day_states(analysis), facts)
 

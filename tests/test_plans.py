@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from dealwright.operators import change_log, contacts, deal_snapshots
+from dealwright.operators import change_log, contacts, deal_snapshots, labels
 from dealwright.operators.joins import lookup
 from dealwright.operators.ordering import with_ranks
 from dealwright.queries import (
@@ -105,6 +105,24 @@ def test_a_busy_reps_deals_meet_the_record_in_many_tasks(spark, configure):
     assert largest_share(deal_snapshots.states_with_owner_record(states, deals, deals)) < 0.1
 
 
+def test_finished_snapshots_are_shuffled_once_for_the_record_and_the_weights(spark, configure, plan_of):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"})
+    snapshots = spark.range(9000).selectExpr(
+        "id DIV 10 AS deal_id",
+        "0L AS owner_rep_id",
+        "int(id % 10) AS days_since_created",
+        "DATE'2024-01-01' + days_since_created AS snapshot_date",
+        "true AS outcome_is_won",
+        "DATE'2024-01-11' AS outcome_closed_date",
+    )
+    states = spark.range(900).selectExpr(
+        "id AS deal_id", "DATE'2024-01-01' AS change_date", "10L AS rep_closed_deals", "7L AS rep_won_deals"
+    )
+    labelled = labels.with_labels(deal_snapshots.with_owner_record(snapshots, states), labels.DEALS, TODAY)
+    assert plan_of(labelled).count("hashpartitioning") == 1
+    assert largest_share(labelled.where("rep_win_rate = 0.5 AND weight = 0.1")) < 0.1
+
+
 def test_one_rep_with_nothing_but_ties_is_ranked_by_many_tasks(spark, configure):
     configure(AS_IF_LARGE)
     actions = spark.range(9000).selectExpr("id", "7 AS owner", "0D AS priority")

@@ -66,7 +66,7 @@ def test_the_size_of_log_blocks_does_not_matter(spark, awkward_export, blocks):
 
 def test_the_owners_record_is_the_same_on_finished_snapshots(spark, awkward_export):
     analysis, expected = Analysis.of(spark, awkward_export), PlainSql(awkward_export).result("rep_track_record")
-    recorded = deal_snapshots.with_owner_record(base.deal_days(analysis), base.tidy_deals(analysis), TODAY)
+    recorded = deal_snapshots.with_owner_record(base.deal_days(analysis), base.recorded_day_states(analysis))
     assert_same_rows(recorded.select(expected.column_names), expected)
 
 
