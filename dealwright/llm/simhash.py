@@ -51,20 +51,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the least doc_id, a null id coming last.
 
-    A hash of the text decides between rows with the same id, and of repeated rows any one stays.
+    A hash of the text decides between rows with the same id, and of repeated rows any one stays. The texts are
+    shuffled only if the list of rows to drop is too long for Spark to broadcast, and then once.
     """
-    rows = _fingerprinted(documents, shingle_words)
-    preference = F.struct(F.isnull("doc_id").alias("lacks_id"), *IDENTITY)
-    keepers = _first_of_group(rows, preference, distance).where("own_first = first").select("first.*")
+    rows, identity = _fingerprinted(documents, shingle_words), list(IDENTITY)
+    preference = F.struct(F.isnull("doc_id").alias("lacks_id"), *identity)
+    keepers = _first_of_group(rows, preference, distance).where("own_first = first")
+    fates = rows.groupBy(identity).count().join(keepers.selectExpr("first.*", "true AS stays"), identity, "left")
+    dropped_or_repeated = materialize(fates.where("stays IS NULL OR count > 1").drop("count"))
+    repeated_keepers = materialize(dropped_or_repeated.where("stays"))
+
+    identified = documents.select(*_identity(), F.struct("*").alias("document"))
     # Spark applies a limit on a row number before the shuffle as well, so masses of repeated rows do not meet.
-    nth_repeat = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(*IDENTITY))
-    return (
-        documents.select(*_identity(), F.struct("*").alias("document"))
-        .withColumn("nth_repeat", nth_repeat)
-        .where("nth_repeat = 1")
-        .join(keepers, list(IDENTITY), "left_semi")
-        .select("document.*")
-    )
+    nth_repeat = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
+    repeats = identified.join(repeated_keepers, identity, "left_semi").withColumn("nth_repeat", nth_repeat)
+    singles = identified.join(dropped_or_repeated, identity, "left_anti")
+    return singles.select("document.*").union(repeats.where("nth_repeat = 1").select("document.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
