@@ -42,7 +42,9 @@ def test_on_awkward_rows(spark, awkward_export, name):
 @pytest.mark.parametrize(
     "name", ["clean_contacts", "clean_deals", "deal_features", "lead_daily_snapshots", "briefing_refresh_plan"]
 )
-def test_on_the_sample(spark, sample_export, name):
+@pytest.mark.parametrize("generated_code", ["false", "true"])
+def test_on_the_sample(spark, sample_export, configure, name, generated_code):
+    configure({"spark.sql.codegen.wholeStage": generated_code, "spark.sql.codegen.fallback": "false"})
     assert_same_rows(QUERIES[name](spark, sample_export), plain_sql(sample_export).result(name))
 
 
