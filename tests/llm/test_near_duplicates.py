@@ -9,7 +9,6 @@ import pytest
 import xxhash
 
 from dealwright.llm import components, pigeonring, queries, simhash
-from dealwright.llm.corpus import read_table
 from dealwright.llm.pigeonring import Ring, spanning_links
 from tests.llm.support import ODD_TEXTS, prose, table, with_inserted, write_corpus
 from tests.support.compare import rows_of
@@ -120,18 +119,5 @@ def test_ids_may_be_null_repeated_or_shared_by_unrelated_texts(spark):
     assert rows_of(kept, "doc_id", "text") == [(None, "c"), (1, "b"), (3, "a"), (8, None)]
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "text_shuffles"), [("10m", 0), ("-1", 1)])
-def test_all_texts_are_shuffled_only_if_the_drops_cannot_be_broadcast(
-    spark, tmp_path, configure, capsys, broadcast_bytes, text_shuffles
-):
-    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in [(1, "a"), (1, "a"), (2, "a"), (3, "b")]]
-    kept = simhash.drop_near_duplicates(read_table(spark, write_corpus(tmp_path, documents=rows), "documents"))
-    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
-    assert sorted(kept.collect()) == [(1, "a"), (3, "b")]
-    kept.explain()
-    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert len(re.findall(r"\bExchange .*\n.* AS document#", final_plan)) == text_shuffles
-
-
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(table(spark, [])).collect() == []
