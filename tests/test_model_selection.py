@@ -1,6 +1,9 @@
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 
-from dealwright.models.boosting import TREE_DEPTH, fit_boosting
+from dealwright.models import boosting
+from dealwright.models.boosting import LEARNING_RATE, MIN_LEAF_ROWS, TREE_DEPTH, BoostedModel, fit_boosting
 from dealwright.models.inputs import Inputs
 from dealwright.models.selection import BASELINE, BOOSTING, LOGISTIC, Choice, better_kind, compare_models
 from dealwright.plans import deals, leads, revenue
@@ -41,6 +44,41 @@ def test_every_tree_is_grown_on_every_row_even_if_it_gains_nothing(backtest):
     assert [tree._java_obj.rootNode().impurityStats().rawCount() for tree in trees] == [noise.count()] * 12
 
 
+def test_each_further_tree_costs_one_pass(spark, backtest):
+    def jobs(trees: int) -> int:
+        context, group = spark.sparkContext, f"growing {trees} trees"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            assert fit_boosting(backtest, INPUTS, "id", trees).trees == trees
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(22) - jobs(2) == pytest.approx(20, abs=3)
+
+
+def test_trees_that_grow_side_by_side_give_the_chances_of_trees_grown_in_turn(backtest):
+    inputs = Inputs([], {"size": "size", "shape": "shape"})
+    rows = backtest.selectExpr("* EXCEPT (weight)", "id % 2 AS shape", "1 / (1 + id % 3) AS weight").coalesce(1)
+    in_turn = GBTClassifier(
+        maxIter=16, stepSize=LEARNING_RATE, maxDepth=TREE_DEPTH, minInstancesPerNode=MIN_LEAF_ROWS, weightCol="weight"
+    ).fit(VectorAssembler(inputCols=list(inputs.numbers), outputCol="features").transform(rows))
+    expected, found = (
+        dict(model.score(rows).select("id", "chance").collect())
+        for model in (BoostedModel(inputs, in_turn), fit_boosting(rows, inputs, "id", trees=16))
+    )
+    assert found == pytest.approx(expected, abs=0.01)
+
+
+def test_runs_of_equal_days_count_in_full_in_any_number_of_tasks(backtest, monkeypatch):
+    days = backtest.selectExpr("*", "explode(sequence(0, id % 4)) AS day").selectExpr("*", "4 * id + day AS own")
+    in_runs = fit_boosting(days, INPUTS, "id", trees=6)
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", (1000, 1000))
+    scattered = fit_boosting(days.orderBy("day"), INPUTS, "own", trees=6)
+    assert rows_of(in_runs.score(backtest), "id", "chance") == rows_of(scattered.score(backtest), "id", "chance")
+
+
 def test_boosting_learns_from_fewer_rows_than_a_category_may_have_values(backtest):
     all_different = backtest.where("id < 100").selectExpr("* EXCEPT (colour)", "string(id) AS colour")
     scored = fit_boosting(all_different, INPUTS, "id", trees=2).score(all_different)
