@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dealwright.models import batches
+from dealwright.models import batches, newton
 from dealwright.models.design import Target
 from dealwright.models.inputs import Factor, Inputs
 from dealwright.models.logistic import fit_logistic, fit_logistic_models
@@ -113,6 +113,23 @@ def test_models_fitted_together_see_only_their_own_rows(table, examples):
         assert chances(fitted, table) == pytest.approx(expected.chances(examples), abs=1e-4)
 
 
+def test_walk_forward_models_share_their_hessians_and_still_reach_their_own_optima(spark, monkeypatch):
+    rows = spark.range(0, 240_000, numPartitions=2).selectExpr(
+        f"DATE'{day(0)}' - int(id % 60) AS snapshot_date",
+        "string(pmod(hash(id), 70)) AS colour",
+        "sin(id) AS size",
+        "int(pmod(hash(id, 1), 100) < 30 + 20 * size + id % 60 / 6) AS label",
+    )
+    inputs, targets = Inputs(["colour"], {"size": "size"}), [Target(through=day(ago)) for ago in (0, 30, 10, 20)]
+    points, passes = newton._points, []
+    monkeypatch.setattr(newton, "_points", lambda searches: passes.append(list(points(searches))) or passes[-1])
+    shared = fit_logistic_models(rows, inputs, targets)
+    assert [[point.borrows for point in one] for one in passes[:3]] == [[False, True, True, True]] * 3
+    monkeypatch.setattr(newton, "MIN_LENDER_ROWS", np.inf)
+    for fitted, alone in zip(shared, fit_logistic_models(rows, inputs, targets), strict=True):
+        assert fitted.effects() == pytest.approx(alone.effects(), abs=newton.ERROR_TOLERANCE)
+
+
 def test_without_both_labels_every_chance_is_the_label_seen(table):
     targets = [Target("1"), Target("0"), Target("1", through=day(999))]
     models = [*fit_logistic_models(table, INPUTS, targets), fit_logistic(table.where("id < 0"), INPUTS)]
