@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dealwright.models import batches, newton
@@ -183,3 +184,12 @@ def test_two_fits_on_the_same_rows_do_not_share_a_cache(spark):
     with batches.cached_batches(rows.toDF("a")) as first, batches.cached_batches(rows.toDF("b")) as second:
         assert first.add_up(lambda batch: batch["a"].to_numpy().sum(keepdims=True), (1,)) == 15
         assert second.add_up(lambda batch: batch["b"].to_numpy().sum(keepdims=True), (1,)) == 15
+
+
+def test_only_cached_batches_are_packed_without_measuring_them_row_by_row(spark):
+    def limit_in_task(_) -> np.ndarray:
+        return np.array([int(TaskContext.get().getLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch") or 0)])
+
+    with batches.cached_batches(spark.newSession().range(1)) as cached:
+        assert cached.add_up(limit_in_task, (1,)) == 2**31 - 1
+    assert spark.sparkContext.parallelize([0], 1).map(limit_in_task).first() == 0
