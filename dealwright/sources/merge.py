@@ -41,9 +41,19 @@ def merge_changed(
 
 
 def with_merge_action(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merged rows with what `merge_changed` did to each; 'unchanged' if nothing."""
-    # Runs of keys compress so well that the size of their files says little about whether they fit in memory.
-    return rows.join(changes.hint("merge"), list(key), "left").fillna({"merge_action": "unchanged"})
+    """Merged rows with what `merge_changed` did to each; 'unchanged' if nothing.
+
+    A join would scatter an entity's rows by their whole key. They are nearly alike, so shuffled side by side they
+    compress to a fraction of that.
+    """
+    action = f"coalesce(max(merge_action) OVER (PARTITION BY {', '.join(reversed(key))}), 'unchanged')"
+    return (
+        union_all([rows, changes])
+        .repartition(key[-1])
+        .selectExpr("*", f"{action} AS _action")
+        .where("merge_action IS NULL")
+        .selectExpr(*key, *(column for column in rows.columns if column not in key), "_action AS merge_action")
+    )
 
 
 def _apply(table: Table, wanted: DataFrame, replaced: DataFrame, kept: DataFrame, key: Sequence[str]) -> DataFrame:

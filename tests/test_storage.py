@@ -113,6 +113,15 @@ def test_a_merge_builds_only_changed_entities_and_rewrites_only_their_partitions
     assert data_files(shelves.table.path) == merged_files
 
 
+def test_an_entitys_rows_stay_together_when_they_meet_their_changes(spark, many_partitions):
+    rows = spark.range(400).selectExpr("id % 40 AS day", "id DIV 40 AS lead", "id AS value")
+    changes = small_table(spark, [(3, 1, "updated"), (99, 1, "deleted")], "day long, lead long, merge_action string")
+    merged = with_merge_action(rows, changes, ["day", "lead"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({(row.lead, row.task) for row in merged}) == 10
+    actions = sorted((row.value, row.merge_action) for row in merged)
+    assert actions == [(value, "updated" if value == 43 else "unchanged") for value in range(400)]
+
+
 def test_a_half_done_merge_is_completed_by_the_next_whatever_the_ledger_says(spark, tmp_path):
     shelves, wanted = Shelves(spark, tmp_path), [("a", 1, 2, 2), ("b", 2, 2, 2), ("c", 3, 2, 2)]
     shelves.merge(wanted)
