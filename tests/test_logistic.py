@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dealwright.models import batches, newton
-from dealwright.models.design import Target
+from dealwright.models.design import Design, Target
 from dealwright.models.inputs import Factor, Inputs
 from dealwright.models.logistic import fit_logistic, fit_logistic_models
 from tests.support.brute_force import Logistic
@@ -193,3 +193,27 @@ def test_only_cached_batches_are_packed_without_measuring_them_row_by_row(spark)
     with batches.cached_batches(spark.newSession().range(1)) as cached:
         assert cached.add_up(limit_in_task, (1,)) == 2**31 - 1
     assert spark.sparkContext.parallelize([0], 1).map(limit_in_task).first() == 0
+
+
+def test_categories_are_encoded_once_per_run_and_give_the_same_sums_in_any_order():
+    random, count = np.random.default_rng(0), 6000
+    columns = {
+        "snapshot_date": [day(59 - number % 60) for number in range(count)],
+        "colour": pa.array([str(number // 60) for number in range(count)]).dictionary_encode(),
+        "size": random.normal(size=count),
+        "weight": np.repeat(random.uniform(size=count // 30), 30),
+        "label": random.integers(2, size=count),
+    }
+    design = Design(Inputs(["colour"], {"size": "size"}), [("colour", str(number)) for number in range(100)])
+    in_runs, targets = pa.record_batch(columns), [Target(through=day(30)), Target()]
+    assert sum(len(block.levels) for block in newton._blocks(design, targets, in_runs)) == 202
+    points = [newton._Point(target, random.normal(size=design.width), False) for target in targets]
+    shuffled = in_runs.take(random.permutation(count))
+    assert newton._derivatives(design, points, in_runs) == pytest.approx(newton._derivatives(design, points, shuffled))
+
+
+def test_small_batches_are_joined_without_losing_rows(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    with batches.cached_batches(spark.range(0, 95, numPartitions=1), min_rows=40) as cached:
+        total = cached.add_up(lambda batch: np.array([1, batch["id"].to_numpy().sum()]), (2,))
+    assert total.tolist() == [3, sum(range(95))]
