@@ -119,3 +119,12 @@ def test_the_forecast_uses_the_kind_that_deal_scoring_stored(spark, awkward_expo
     per_horizon = revenue.close_forecast(analysis).toPandas().groupby("horizon_days").p_won
     assert per_horizon.size().to_dict() == dict.fromkeys((30, 90), deals.open_deals(analysis).count())
     assert per_horizon.nunique().between(2, 2**TREE_DEPTH).all()
+
+
+def test_reports_read_the_boosted_test_chances_without_scoring_them_again(backtest, capsys):
+    comparison = compare_models(backtest, INPUTS, "id", trees=2)
+    comparison.test_chances.explain()
+    assert comparison.choice.kind == BOOSTING
+    assert "UDF" not in capsys.readouterr().out
+    model = fit_boosting(backtest.where("split = 'train'"), INPUTS, "id", trees=2)
+    assert_same_rows(comparison.test_chances, model.score(backtest.where("split = 'test'")))
