@@ -1,5 +1,6 @@
 """Where boosted trees may split their inputs."""
 
+import numpy as np
 import pyarrow as pa
 
 from dealwright.models import boosting
@@ -16,3 +17,14 @@ def test_values_are_counted_within_a_batch_and_unknown_ones_left_out():
         (3, 0, 2.0, 500),
         (3, 1, 5.0, 500),
     ]
+
+
+def test_equal_days_travel_to_their_task_as_one_counted_record():
+    edges, tasks, values = [[1.5]], [2] * 600 + [0] * 400, [1.0] * 500 + [2.0] * 400 + [3.0] * 100
+    same = {"period": [0] * 1000, "labels": [[1]] * 1000, "weight": [0.5] * 1000}
+    batch = pa.record_batch({"task": pa.array(tasks, pa.int32()), "features": [[value] for value in values], **same})
+    layout = boosting._record_type(edges, 1)
+    [packets] = boosting._binned(layout, edges, [batch])
+    records = {packet["task"]: np.frombuffer(packet["payload"], layout) for packet in packets.to_pylist()}
+    runs = {task: [(run["bins"][0], run["length"]) for run in own] for task, own in records.items()}
+    assert runs == {0: [(1, 400)], 2: [(0, 500), (1, 100)]}
