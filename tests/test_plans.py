@@ -105,6 +105,22 @@ def test_a_busy_reps_deals_meet_the_record_in_many_tasks(spark, configure):
     assert largest_share(deal_snapshots.states_with_owner_record(states, deals, deals)) < 0.1
 
 
+def test_no_task_holds_the_histories_of_all_reps(spark, capsys):
+    deals = spark.range(900).selectExpr(
+        "id AS deal_id",
+        "id % 9 AS owner_rep_id",
+        "true AS is_closed",
+        "true AS is_won",
+        *(f"DATE'2025-01-01' + int(id DIV 9) AS {column}" for column in ("change_date", "closed_date", "last_day")),
+    )
+    states = deals.select("deal_id", "change_date", "owner_rep_id")
+    recorded = deal_snapshots.states_with_owner_record(states, deals, deals)
+    wins = {row.deal_id: row.rep_won_deals for row in recorded.collect()}
+    assert wins == {deal: deal // 9 + 1 for deal in range(900)}
+    recorded.explain()
+    assert set(re.findall(r"(\w+Join) .*salt", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
 def test_finished_snapshots_are_shuffled_once_for_the_record_and_the_weights(spark, configure, plan_of):
     configure(AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"})
     snapshots = spark.range(9000).selectExpr(
