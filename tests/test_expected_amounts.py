@@ -1,7 +1,9 @@
 """How the forecast's open deals meet the typical amounts."""
 
+from unittest.mock import patch
+
 from dealwright.operators import forecast
-from dealwright.plans import base, revenue
+from dealwright.plans import base, deals, revenue
 from dealwright.sources.scratch import materialize
 
 
@@ -10,3 +12,11 @@ def test_open_deals_are_not_shuffled_by_tier_and_day(shared_analysis, capsys):
     revenue.expected_amounts(shared_analysis, snapshots, forecast.current_days(shared_analysis.as_of)).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
     assert not [line for line in shuffles if "product_tier" in line]
+
+
+def test_the_current_forecast_reads_its_open_deals_from_the_export_days_table(shared_analysis):
+    with patch.object(forecast, "open_deals", wraps=forecast.open_deals) as open_deals:
+        per_deal = revenue._current_per_deal(shared_analysis)
+    open_now = deals.rows_to_score(shared_analysis)
+    assert set(open_deals.call_args.args[0].inputFiles()) == set(open_now.inputFiles())
+    assert per_deal.count() == 2 * open_now.count() > 0
