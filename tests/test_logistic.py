@@ -212,6 +212,13 @@ def test_categories_are_encoded_once_per_run_and_give_the_same_sums_in_any_order
     assert newton._derivatives(design, points, in_runs) == pytest.approx(newton._derivatives(design, points, shuffled))
 
 
+def test_only_overlong_runs_are_cut():
+    colours = pa.array(["red"] * 1100 + ["blue"] * 500).dictionary_encode()
+    design = Design(Inputs(["colour"], {}), [("colour", "red"), ("colour", "blue")])
+    cuts, _ = newton._runs(design, pa.record_batch({"colour": colours, "weight": np.ones(1600)}), [])
+    assert cuts.tolist() == [0, 512, 1024, 1100, 1600]
+
+
 def test_small_batches_are_joined_without_losing_rows(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     with batches.cached_batches(spark.range(0, 95, numPartitions=1), min_rows=40) as cached:
