@@ -32,7 +32,7 @@ def run(spark: SparkSession, arguments: Namespace) -> int:
     if arguments.writer_url:
         writer = HostedWriter(ChatClient(arguments.writer_url), arguments.writer_models)
     benchmarks = (arguments.lead_benchmark, arguments.deal_benchmark)
-    options = daily.Options(arguments.waive_checks, writer, *benchmarks, arguments.trees)
+    options = daily.Options(arguments.waive_checks, writer, *benchmarks, arguments.trees, arguments.resume)
     only = STEP_NAMES[STEP_NAMES.index(arguments.start_at) :] if arguments.start_at else arguments.only
     reports = daily.run_daily(spark, arguments.export, arguments.output, options, only)
     for report in reports:
@@ -116,6 +116,7 @@ def build_parser() -> ArgumentParser:
     selection = sub.add_mutually_exclusive_group()
     selection.add_argument("--only", nargs="+", choices=STEP_NAMES, metavar="STEP", help=", ".join(STEP_NAMES))
     selection.add_argument("--start-at", choices=STEP_NAMES, metavar="STEP", help="reuse what earlier steps wrote")
+    selection.add_argument("--resume", action="store_true", help="go on where a run on the same export stopped")
     sub.add_argument("--waive-checks", action="store_true", help="let failed data checks warn instead of stopping")
     sub.add_argument("--writer-url", help=f"chat-completions endpoint for briefings; the key is in {KEY_VARIABLE}")
     sub.add_argument("--writer-models", nargs="+", metavar="MODEL", help="the preferred model, then its fallbacks")
