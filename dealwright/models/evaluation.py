@@ -51,23 +51,26 @@ def counted_quality(rows: DataFrame, noun: str) -> DataFrame:
 
 
 def calibration(rows: DataFrame, edges: Sequence[float], noun: str) -> DataFrame:
-    """Mean chance against mean label per band that holds rows. A band includes its upper edge but not its lower."""
+    """Mean chance against mean label per band that holds rows. A band includes its upper edge but not its lower.
+
+    Chances outside all bands are left out after grouping. A filter on the rows would repeat the model for each edge.
+    """
     band = first_match((f"chance <= {literal(edge)}", str(number)) for number, edge in enumerate(edges))
     listed = f"array({', '.join(map(literal, edges))})"
     return (
         rows.selectExpr("*", f"{band} AS band_no")
-        .where("band_no > 0")
         .groupBy("band_no")
         .agg(
             *exprs(
-                f"{listed}[band_no - 1] AS band_low",
-                f"{listed}[band_no] AS band_high",
+                f"get({listed}, band_no - 1) AS band_low",
+                f"get({listed}, band_no) AS band_high",
                 f"count(*) AS {noun}_days",
                 f"sum(weight) AS {noun}s",
                 f"least(greatest({weighted_mean('chance')}, min(chance)), max(chance)) AS predicted",
                 f"{weighted_mean('label')} AS actual",
             )
         )
+        .where(f"predicted > {literal(edges[0])} AND predicted <= {literal(edges[-1])}")
     )
 
 
